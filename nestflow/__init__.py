@@ -17,6 +17,14 @@ Layout:
 * ``streaming``  topic and file-arrival streaming jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from nestflow.session import build_session, scratch_path
 
+# Python functions shipped to executors (Pandas UDFs, guarded maps) are pickled
+# with the library code they call, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "scratch_path"]

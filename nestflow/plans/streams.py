@@ -72,7 +72,10 @@ def _good(outcomes: DataFrame) -> DataFrame:
 
 
 def stream_hourly_team_goals(spark: SparkSession, folder: str) -> DataFrame:
-    """Good messages and goals per team and producer hour, late messages included."""
+    """Good messages and goals per team and producer hour, late messages included.
+
+    A message without a producer time belongs to no hour and is left out.
+    """
     hourly = (_good(_outcome_stream(spark, folder))
               .groupBy("teamName", F.window("produced_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("messages"), F.sum("teamTotalGoals").alias("goals"))
@@ -130,8 +133,11 @@ def stream_failure_counts_by_window(spark: SparkSession, folder: str) -> DataFra
 
 
 def stream_team_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions of each team's good reports by producer time, split at gaps over 30 minutes."""
-    good = _good(read_outcomes(spark, run_topic_stream(spark, folder)))
+    """Sessions of each team's good reports by producer time, split at gaps over 30 minutes.
+
+    Reports without a producer time cannot be placed in time and are left out.
+    """
+    good = _good(read_outcomes(spark, run_topic_stream(spark, folder))).filter(F.col("produced_at").isNotNull())
     return sessions.sessionize(good.withColumnRenamed("teamTotalGoals", "goals"), "teamName",
                                "produced_at", 30 * 60, ["goals"])
 

@@ -42,23 +42,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
               .checkpoint())
     while True:
         new = _propagate(labels, edges)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        # Labels only ever decrease, so the search is done when none moved.
+        done = new.filter(F.col("_moved")).limit(1).count() == 0
+        labels = new.drop("_moved")
+        if done:
             break
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
 
 
 def _propagate(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """One round: take the smallest neighbour label, then the label of that label."""
     neighbour = (edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_l")), "dst")
                  .groupBy("src").agg(F.min("_l").alias("_n")))
     stepped = (labels.join(neighbour, labels["node"] == neighbour["src"], "left")
-               .select("node", _least(F.col("label"), F.col("_n")).alias("label")))
-    jump = stepped.select(F.col("node").alias("_target"), F.col("label").alias("_jl"))
-    jumped = (stepped.join(jump, stepped["label"] == jump["_target"], "left")
-              .select("node", _least(F.col("label"), F.col("_jl")).alias("label")))
-    return jumped.checkpoint()
+               .select("node", F.col("label").alias("_old"), _least(F.col("label"), F.col("_n")).alias("label")))
+    jumped = _jump(stepped)
+    return jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("_moved")).checkpoint()
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    """Each node takes the label of its label, halving the distance to the root."""
+    target = labels.select(F.col("node").alias("_target"), F.col("label").alias("_jl"))
+    return (labels.join(target, labels["label"] == target["_target"], "left")
+            .select("node", _least(F.col("label"), F.col("_jl")).alias("label"), "_old"))
 
 
 def _least(a: Column, b: Column) -> Column:

@@ -71,36 +71,43 @@ def compute_rules() -> list[Rule]:
             Rule(STEP_COMPUTE, EXC_NO_SUCH_ELEMENT, scorers_empty(), None, raw_element())]
 
 
-def top_scorer(scorers: Column) -> Column:
-    p = first_max_by(scorers, "goals")
+def top_scorer(p: Column) -> Column:
+    """Top-scorer struct of the winning scorer element ``p``."""
     return F.struct(p["scorerFirstName"].alias("firstName"), p["scorerLastName"].alias("lastName"),
                     int_or_zero(p["goals"]).alias("goals"), int_or_zero(p["games"]).alias("games"))
 
 
-def best_passer(scorers: Column) -> Column:
-    p = first_max_by(scorers, "goalAssists")
+def best_passer(p: Column) -> Column:
+    """Best-passer struct of the winning scorer element ``p``."""
     return F.struct(p["scorerFirstName"].alias("firstName"), p["scorerLastName"].alias("lastName"),
                     int_or_zero(p["goalAssists"]).alias("goalAssists"),
                     int_or_zero(p["games"]).alias("games"))
 
 
-def stats_struct() -> Column:
-    """The nested stats record of a raw team, slogan still null."""
-    scorers = F.col("scorers")
+def stats_struct(top: Column, best: Column) -> Column:
+    """The nested stats record of a raw team, slogan still null, from its two winners."""
     return F.struct(
         F.col("teamName").alias("teamName"),
         int_or_zero(F.col("teamScore")).alias("teamScore"),
-        array_sum(scorers, "goals").alias("teamTotalGoals"),
+        array_sum(F.col("scorers"), "goals").alias("teamTotalGoals"),
         F.lit(None).cast("string").alias("teamSlogan"),
-        top_scorer(scorers).alias("topScorerStats"),
-        best_passer(scorers).alias("bestPasserStats"),
+        top_scorer(top).alias("topScorerStats"),
+        best_passer(best).alias("bestPasserStats"),
     )
 
 
 def compute_team_stats(raw: DataFrame) -> DataFrame:
-    """Validate and compute: raw columns plus ``failure`` and nested ``stats``."""
+    """Validate and compute: raw columns plus ``failure`` and nested ``stats``.
+
+    Each winner is searched for once, in its own projection; its fields are
+    then read from that one element.
+    """
     df = check(check(raw, validate_rules()), compute_rules())
-    return df.withColumn(STATS, F.when(passed(), stats_struct()))
+    scorers = F.col("scorers")
+    df = (df.withColumn("_top", F.when(passed(), first_max_by(scorers, "goals")))
+            .withColumn("_best", F.when(passed(), first_max_by(scorers, "goalAssists"))))
+    stats = F.when(passed(), stats_struct(F.col("_top"), F.col("_best")))
+    return df.withColumn(STATS, stats).drop("_top", "_best")
 
 
 def slogan_table(slogans: DataFrame) -> DataFrame:

@@ -6,8 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as ``<folder>/<name>.parquet``, spread over the cores."""
+    return spread_small_input(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than there are cores.
+
+    A table stored as one Parquet row group is read by one task, leaving the
+    per-record JSON and array work on a single core. Large tables arrive in
+    many splits and are returned unchanged, so no shuffle is added for them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_path(folder: str, name: str) -> str:

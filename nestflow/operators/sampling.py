@@ -1,9 +1,11 @@
 """Seeded per-group samples without gathering a group into one task.
 
 Each row gets a deterministic pseudo-random rank from a seeded hash of its
-content, so the sample does not depend on partitioning. Rows are first cut to
-the ``k`` best per (group, salt) bucket, spreading a huge group over many
-tasks; only ``k * salts`` rows per group reach the final ranking.
+content, so the sample does not depend on partitioning, and copies of a row
+share a rank. Rows are first cut to the ``k`` best ranks per (group, salt)
+bucket; Spark applies that limit within each input partition before the
+shuffle, so only about ``k`` rows per bucket and partition move. The few
+survivors are deduplicated and ranked once more per group.
 """
 
 from __future__ import annotations
@@ -15,17 +17,15 @@ SALTS = 64
 
 
 def sample_per_group(df: DataFrame, group: str, k: int, seed: int, *, salts: int = SALTS) -> DataFrame:
-    """Up to ``k`` rows per value of ``group``, chosen at random but reproducibly.
-
-    Rows are taken as they are: pass distinct rows for a sample without repeats.
-    """
+    """Up to ``k`` distinct rows per value of ``group``, chosen at random but reproducibly."""
     cols = [F.col(c) for c in df.columns]
     rank_key = F.xxhash64(F.lit(seed), *cols, *[c.isNull() for c in cols])
     keyed = df.withColumn("_r", rank_key).withColumn("_salt", F.pmod(F.col("_r"), F.lit(salts)))
-    # The seeded hash also breaks ties in the rare case of equal hashes.
+    # Copies share a hash, so a dense rank counts each distinct row once.
+    local = (keyed.withColumn("_n", F.dense_rank().over(Window.partitionBy(group, "_salt").orderBy("_r")))
+             .filter(F.col("_n") <= k).drop("_n").distinct())
+    # The content breaks ties in the rare case of equal hashes.
     order = [F.col("_r"), *cols]
-    local = (keyed.withColumn("_n", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order)))
-             .filter(F.col("_n") <= k))
     final = (local.withColumn("_n", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
              .filter(F.col("_n") <= k))
     return final.drop("_r", "_salt", "_n")

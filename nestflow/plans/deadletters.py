@@ -145,9 +145,8 @@ FROM failure_log
 def sample_failures_per_step(spark: SparkSession, folder: str, per_step: int = 50,
                              seed: int = 7) -> DataFrame:
     """A seeded random sample of up to ``per_step`` distinct dead letters per step."""
-    distinct = _failures(spark, folder).filter(F.col("pipelineStep").isNotNull()) \
-        .select(*FAILURE_COLUMNS).distinct()
-    return sampling.sample_per_group(distinct, "pipelineStep", per_step, seed).select(*FAILURE_COLUMNS)
+    rows = _failures(spark, folder).filter(F.col("pipelineStep").isNotNull()).select(*FAILURE_COLUMNS)
+    return sampling.sample_per_group(rows, "pipelineStep", per_step, seed).select(*FAILURE_COLUMNS)
 
 
 def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:

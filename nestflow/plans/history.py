@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.jsoncols import to_compact_json
+from nestflow.operators.duplicates import repeated_digests
 from nestflow.sources.tables import read_table
 
 RESULT_COLUMNS = ["teamName", "teamScore", "teamTotalGoals", "teamSlogan",
@@ -79,8 +80,13 @@ FROM stat_history GROUP BY 1
 
 
 def rerun_load_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Results loaded more than once: copies, first and last load, distinct days."""
-    return (_history(spark, folder).groupBy(*RESULT_COLUMNS)
+    """Results loaded more than once: copies, first and last load, distinct days.
+
+    Only rows whose result digest repeats are grouped on the full result.
+    """
+    history = _history(spark, folder)
+    candidates = repeated_digests(history, [F.col(c) for c in RESULT_COLUMNS])
+    return (candidates.groupBy(*RESULT_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("ingestionDate").alias("first_load"),
                  F.max("ingestionDate").alias("last_load"),
                  F.count_distinct(day_of(F.col("ingestionDate"))).alias("days"))

@@ -12,6 +12,7 @@ from nestflow.functions.arrays import array_sum, first_max_position, has_null_el
 from nestflow.functions.jsoncols import raw_team_struct, to_compact_json
 from nestflow.functions.render import render_raw_team, render_team_stats
 from nestflow.operators import teams as tm
+from nestflow.operators.duplicates import repeated_digests
 from nestflow.operators.lookup import lookup
 from nestflow.operators.routing import FAILURE, failed, passed
 from nestflow.schemas import (EXC_NO_SUCH_ELEMENT, EXC_NULL_POINTER, EXC_VALIDATOR,
@@ -331,25 +332,19 @@ FROM team_records GROUP BY teamName
 def duplicate_team_records(spark: SparkSession, folder: str) -> DataFrame:
     """Contents sent more than once under different record ids."""
     records = _records(spark, folder)
-    # Group on the full content as compact JSON: equal exactly when name, score
-    # and every scorer (order, values, nulls) agree, so the grouping is exact.
+    # The content as compact JSON is equal exactly when name, score and every
+    # scorer (order, values, nulls) agree. Only rows whose content digest
+    # repeats are shuffled with their full content for the exact grouping.
     content = to_compact_json(raw_team_struct())
-    return (records.select("record_id", "teamName", content.alias("_content"))
-            .groupBy("_content")
+    keyed = records.select("record_id", "teamName", content.alias("_content"))
+    candidates = repeated_digests(keyed, [F.col("_content")])
+    return (candidates.groupBy("_content")
             .agg(F.min("record_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                  F.first("teamName").alias("teamName"))
             .filter(F.col("copies") >= 2)
             .select("first_id", "copies", "teamName"))
 
 
-DUPLICATE_TEAM_RECORDS_SQL = """
-SELECT min(record_id) AS first_id, count(*) AS copies, any_value(teamName) AS teamName
-FROM team_records
-GROUP BY teamName, teamScore, to_json(scorers)
-HAVING count(*) >= 2
-"""
-
-
 def _canonical_name(names: pd.Series) -> pd.Series:
     return names.map(lambda n: None if n is None
                      else unicodedata.normalize("NFC", n).strip().casefold())

@@ -147,3 +147,18 @@ def test_replay_covers_every_dead_letter(spark, sf001):
     from nestflow.plans import deadletters
     assert deadletters.replay_dead_letters(spark, sf001).count() == \
         read_table(spark, sf001, "failure_log").count()
+
+
+def test_failure_sample_is_distinct_reproducible_and_complete(spark, odd):
+    from nestflow.plans import deadletters
+    rows = deadletters.sample_failures_per_step(spark, odd).collect()
+    again = deadletters.sample_failures_per_step(spark, odd).collect()
+    src = read_table(spark, odd, "failure_log").filter("pipelineStep is not null").distinct()
+    sizes = {r.pipelineStep: r["count"] for r in src.groupBy("pipelineStep").count().collect()}
+    got = {}
+    for r in rows:
+        got[r.pipelineStep] = got.get(r.pipelineStep, 0) + 1
+    assert got == {step: min(50, n) for step, n in sizes.items()}
+    assert len(set(rows)) == len(rows)
+    assert sorted(map(str, rows)) == sorted(map(str, again))
+    assert spark.createDataFrame(rows, src.schema).exceptAll(src).count() == 0

@@ -20,10 +20,3 @@ def repeated_digests(df: DataFrame, content: list) -> DataFrame:
                 .filter(F.col("_n") >= 2).select("_digest"))
     return keyed.join(repeated, "_digest", "left_semi").drop("_digest")
 
-
-DUPLICATE_TEAM_RECORDS_SQL = """
-SELECT min(record_id) AS first_id, count(*) AS copies, any_value(teamName) AS teamName
-FROM team_records
-GROUP BY teamName, teamScore, to_json(scorers)
-HAVING count(*) >= 2
-"""

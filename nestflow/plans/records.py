@@ -345,6 +345,14 @@ def duplicate_team_records(spark: SparkSession, folder: str) -> DataFrame:
             .select("first_id", "copies", "teamName"))
 
 
+DUPLICATE_TEAM_RECORDS_SQL = """
+SELECT min(record_id) AS first_id, count(*) AS copies, any_value(teamName) AS teamName
+FROM team_records
+GROUP BY teamName, teamScore, to_json(scorers)
+HAVING count(*) >= 2
+"""
+
+
 def _canonical_name(names: pd.Series) -> pd.Series:
     return names.map(lambda n: None if n is None
                      else unicodedata.normalize("NFC", n).strip().casefold())

@@ -27,3 +27,18 @@ def write_error_log(failures: DataFrame, log_dir: str) -> None:
 
 def read_error_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).json(log_dir)
+
+
+def log_on_executors(failures: DataFrame, logger_name: str = "nestflow.failures") -> None:
+    """Send one ERROR record per audit row to the executors' Python logging.
+
+    Each partition logs its own rows where it runs; nothing is gathered on the
+    driver. Use ``write_error_log`` for a log that can be read back as a table.
+    """
+    def emit(rows) -> None:
+        import logging
+        log = logging.getLogger(logger_name)
+        for row in rows:
+            log.error(row["message"])
+
+    log_entries(failures).foreachPartition(emit)

@@ -186,6 +186,32 @@ def stats_for_day(spark: SparkSession, folder: str, day: dt.date | None = None)
     return rows_of_day(history, day).select(*STATS_COLUMNS, "ingestionDay")
 
 
+STATS_FOR_DAY_SQL = """
+SELECT teamName, teamScore, teamTotalGoals, teamSlogan, topScorerStats, bestPasserStats,
+       ingestionDate, CAST(ingestionDate AS DATE) AS ingestionDay
+FROM stat_history
+WHERE CAST(ingestionDate AS DATE) = (SELECT max(CAST(ingestionDate AS DATE)) FROM stat_history)
+"""
+
+LATEST_TEAM_STATS_SQL = """
+SELECT teamName, teamScore, teamTotalGoals, teamSlogan, topScorerStats, bestPasserStats, ingestionDate
+FROM (SELECT *, row_number() OVER (PARTITION BY teamName ORDER BY ingestionDate DESC NULLS LAST,
+                                   teamTotalGoals DESC NULLS LAST, teamScore DESC NULLS LAST) AS rn
+      FROM stat_history WHERE teamName IS NOT NULL)
+WHERE rn = 1
+"""
+
+LEAGUE_GOAL_LEADERBOARD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY teamTotalGoals DESC, teamName) AS INT) AS rank, teamName,
+       teamTotalGoals,
+       CASE WHEN topScorerStats.firstName IS NOT NULL AND topScorerStats.lastName IS NOT NULL
+            THEN topScorerStats.firstName || ' ' || topScorerStats.lastName END AS top_scorer
+FROM (""" + LATEST_TEAM_STATS_SQL + """) l
+WHERE teamTotalGoals IS NOT NULL
+ORDER BY teamTotalGoals DESC, teamName LIMIT 20
+"""
+
+
 def export_stats_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """Every stats row as compact JSON, nulls written, ISO-8601 UTC timestamps."""
     row = F.struct(*[F.col(c) for c in STATS_COLUMNS])

@@ -261,6 +261,57 @@ WHERE r.teamName IS NOT NULL AND sl.teamSlogan IS NULL
 """
 
 
+# SQL text forms of a raw record and of computed stats (null prints as null, ints as numbers).
+_RAW_TEXT_SQL = """'TeamStatsRaw(teamName=' || coalesce(r.teamName, 'null')
+  || ', teamScore=' || CAST(coalesce(r.teamScore, 0) AS VARCHAR)
+  || ', scorers=' || CASE WHEN r.scorers IS NULL THEN 'null' ELSE '[' || array_to_string(
+       list_transform(r.scorers, lambda s: CASE WHEN s IS NULL THEN 'null' ELSE
+         'TeamScorerRaw(scorerFirstName=' || coalesce(s.scorerFirstName, 'null')
+         || ', scorerLastName=' || coalesce(s.scorerLastName, 'null')
+         || ', goals=' || CAST(coalesce(s.goals, 0) AS VARCHAR)
+         || ', goalAssists=' || CAST(coalesce(s.goalAssists, 0) AS VARCHAR)
+         || ', games=' || CAST(coalesce(s.games, 0) AS VARCHAR) || ')' END), ', ') || ']' END
+  || ')'"""
+
+_STATS_TEXT_SQL = """'TeamStats(teamName=' || coalesce(teamName, 'null')
+  || ', teamScore=' || CAST(teamScore AS VARCHAR) || ', teamTotalGoals=' || CAST(total AS VARCHAR)
+  || ', teamSlogan=null, topScorerStats=TeamTopScorerStats(firstName='
+  || coalesce(top.scorerFirstName, 'null') || ', lastName=' || coalesce(top.scorerLastName, 'null')
+  || ', goals=' || CAST(coalesce(top.goals, 0) AS VARCHAR)
+  || ', games=' || CAST(coalesce(top.games, 0) AS VARCHAR)
+  || '), bestPasserStats=TeamBestPasserStats(firstName=' || coalesce(best.scorerFirstName, 'null')
+  || ', lastName=' || coalesce(best.scorerLastName, 'null')
+  || ', goalAssists=' || CAST(coalesce(best.goalAssists, 0) AS VARCHAR)
+  || ', games=' || CAST(coalesce(best.games, 0) AS VARCHAR) || '))'"""
+
+RENDER_INPUT_ELEMENT_SQL = "SELECT r.record_id, " + _RAW_TEXT_SQL + " AS text FROM team_records r"
+
+RENDER_STATS_ELEMENT_SQL = _ROUTED_SQL + """
+SELECT record_id, """ + _STATS_TEXT_SQL + """ AS text FROM stats
+WHERE pipelineStep IS NULL OR pipelineStep = 'Add team slogan'
+"""
+
+FAILED_TEAM_RECORDS_SQL = _ROUTED_SQL + """
+SELECT s.record_id, s.pipelineStep, s.exceptionType,
+  CASE WHEN s.pipelineStep = 'Add team slogan' THEN """ + _STATS_TEXT_SQL.replace("teamName,", "s.teamName,") + """
+       ELSE (SELECT """ + _RAW_TEXT_SQL + """ FROM team_records r WHERE r.record_id = s.record_id) END
+    AS inputElement
+FROM stats s WHERE s.pipelineStep IS NOT NULL
+"""
+
+COMPUTE_TEAM_STATS_SQL = _ROUTED_SQL + """
+SELECT record_id, teamName, CAST(teamScore AS INT) AS teamScore, total AS teamTotalGoals,
+       CAST(NULL AS VARCHAR) AS teamSlogan,
+       struct_pack(firstName := top.scorerFirstName, lastName := top.scorerLastName,
+                   goals := CAST(coalesce(top.goals, 0) AS INT),
+                   games := CAST(coalesce(top.games, 0) AS INT)) AS topScorerStats,
+       struct_pack(firstName := best.scorerFirstName, lastName := best.scorerLastName,
+                   goalAssists := CAST(coalesce(best.goalAssists, 0) AS INT),
+                   games := CAST(coalesce(best.games, 0) AS INT)) AS bestPasserStats
+FROM stats WHERE pipelineStep IS NULL OR pipelineStep = 'Add team slogan'
+"""
+
+
 def render_input_element(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record in its dead-letter text form."""
     return _records(spark, folder).select(

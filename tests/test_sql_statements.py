@@ -38,6 +38,13 @@ CASES = [
     (deadletters.dedupe_failure_rows, deadletters.DEDUPE_FAILURE_ROWS_SQL),
     (deadletters.format_failure_log_text, deadletters.FORMAT_FAILURE_LOG_TEXT_SQL),
     (streams.topic_offset_gaps, streams.TOPIC_OFFSET_GAPS_SQL),
+    (records.render_input_element, records.RENDER_INPUT_ELEMENT_SQL),
+    (records.render_stats_element, records.RENDER_STATS_ELEMENT_SQL),
+    (records.failed_team_records, records.FAILED_TEAM_RECORDS_SQL),
+    (records.compute_team_stats, records.COMPUTE_TEAM_STATS_SQL),
+    (history.stats_for_day, history.STATS_FOR_DAY_SQL),
+    (history.latest_team_stats, history.LATEST_TEAM_STATS_SQL),
+    (history.league_goal_leaderboard, history.LEAGUE_GOAL_LEADERBOARD_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ from nestflow.functions import jsoncols as J
 from nestflow.operators import parsing
 from nestflow.plans import feeds, history, records
 from nestflow.sources.tables import read_table
-from tests import reference_parsers as ref
+from tests import rule_parsers as ref
 
 # Made-up lines for the test: each kind of odd or broken input the reader must handle.
 ODD_LINES = [

@@ -136,7 +136,7 @@ def test_unusable_slogan_source_fails_every_remaining_record(spark):
     assert rows[2].pipelineStep == "Validate fields"
 
 
-def test_flat_columns_have_contract_types(spark):
+def test_flat_columns_have_the_declared_types(spark):
     raw = records_from_literals(spark, [("PSG", 1, PSG)])
     df = tm.team_stats(raw, tm.slogan_table(slogans(spark))).select(*tm.flat_stats(["record_id"]))
     types = dict(df.dtypes)

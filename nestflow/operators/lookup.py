@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup (in rows) that is shipped to every executor.
-MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def latest_per_key(dim: DataFrame, key: str, version: str, values: list[str]) -> DataFrame:

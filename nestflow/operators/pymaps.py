@@ -28,7 +28,8 @@ from nestflow.operators.routing import FAILURE, FAILURE_TYPE
 
 # Tokens of the setup hooks that already ran in this Python process.
 _SETUP_REGISTRY = "_nestflow_setup_tokens"
-MAX_SIDE_ENTRIES = 5_000_000
+# Largest side value (in entries) that is broadcast to every Python worker.
+MAX_SIDE_ENTRIES = 1_000_000
 
 
 def _plain(value: Any) -> Any:

@@ -39,6 +39,27 @@ def read_stored_stream(spark: SparkSession, folder: str, name: str, schema: str,
     return reader.parquet(folder)
 
 
+def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                       starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as a stream in the topic-message layout.
+
+    Needs the Spark Kafka connector on the classpath. Kafka's partition,
+    offset, key and value become ``partition_no``, ``msg_offset``, ``msg_key``
+    and ``value``; its record timestamp is the broker time ``appended_at``.
+    Producers that send their own clock put it in a ``produced_at`` header.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets)
+           .option("includeHeaders", "true").load())
+    produced = F.filter(F.col("headers"), lambda h: h["key"] == "produced_at")
+    return raw.select(
+        F.col("topic"), F.col("partition").alias("partition_no"), F.col("offset").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"),
+        F.coalesce(F.get(produced, 0)["value"].cast("string").cast("timestamp"),
+                   F.col("timestamp")).alias("produced_at"),
+        F.col("timestamp").alias("appended_at"))
+
+
 def read_landing_stream(spark: SparkSession, landing: str, schema: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Files arriving in a landing folder, oldest first, a bounded number per batch."""

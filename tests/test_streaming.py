@@ -52,3 +52,22 @@ def test_redelivery_counts(spark, odd):
     want = read_table(spark, odd, "topic_messages").groupBy(*st.MESSAGE_KEYS).count()
     pairs = got.select(*st.MESSAGE_KEYS, F.col("deliveries").alias("count"))
     assert pairs.exceptAll(want).count() == 0 and want.exceptAll(pairs).count() == 0
+
+
+def test_file_stream_resumes_with_only_new_files(spark, sf0001):
+    from nestflow.operators.failures import RunLabels
+    feed = read_table(spark, sf0001, "team_feed")
+    paths = sorted(r.file_path for r in feed.select("file_path").distinct().collect())
+    landing, out = scratch_path(spark, "landing"), scratch_path(spark, "feed")
+    slogans = tm.slogan_table(read_table(spark, sf0001, "team_slogans"))
+    for i, chunk in enumerate([paths[: len(paths) // 2], paths[len(paths) // 2:]]):
+        feed.filter(F.col("file_path").isin(chunk)).write.parquet(f"{landing}/arrival-{i}")
+        lines = spark.readStream.schema(st.FEED_SCHEMA).option("recursiveFileLookup", "true") \
+            .option("maxFilesPerTrigger", 2).parquet(landing)
+        st.run_feed_file_stream(lines, slogans, out, f"{out}/_ck", labels=RunLabels())
+    got = spark.read.parquet(f"{out}/outcomes").drop("batch_id", "received_at")
+    want = jobs.team_stats_batch(feed.select("line_id", "line"), read_table(spark, sf0001, "team_slogans")) \
+        .drop("ingestionDate").join(feed.select("line_id", "file_path"), "line_id") \
+        .select(*got.columns)
+    assert got.count() == feed.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -102,12 +102,12 @@ def compute_team_stats(raw: DataFrame) -> DataFrame:
     Each winner is searched for once, in its own projection; its fields are
     then read from that one element.
     """
-    df = check(check(raw, validate_rules()), compute_rules())
+    df = check(raw, validate_rules() + compute_rules())
     scorers = F.col("scorers")
-    df = (df.withColumn("_top", F.when(passed(), first_max_by(scorers, "goals")))
-            .withColumn("_best", F.when(passed(), first_max_by(scorers, "goalAssists"))))
+    df = df.withColumns({"_top": F.when(passed(), first_max_by(scorers, "goals")),
+                         "_best": F.when(passed(), first_max_by(scorers, "goalAssists"))})
     stats = F.when(passed(), stats_struct(F.col("_top"), F.col("_best")))
-    return df.withColumn(STATS, stats).drop("_top", "_best")
+    return df.select(*[c for c in df.columns if c not in ("_top", "_best")], stats.alias(STATS))
 
 
 def slogan_table(slogans: DataFrame) -> DataFrame:
@@ -134,8 +134,8 @@ def add_slogan(df: DataFrame, slogan_map: DataFrame | None, *,
         rule = Rule(STEP_SLOGAN, EXC_ILLEGAL_ARGUMENT, F.col(SLOGAN).isNull(),
                     F.concat(F.lit(MSG_NO_SLOGAN), F.col("teamName")), stats_text)
     df = check(df, [rule])
-    return (df.withColumn(STATS, F.when(passed(), F.col(STATS).withField(SLOGAN, F.col(SLOGAN))))
-              .withColumn(SLOGAN, F.when(passed(), F.col(SLOGAN))))
+    return df.withColumns({STATS: F.when(passed(), F.col(STATS).withField(SLOGAN, F.col(SLOGAN))),
+                           SLOGAN: F.when(passed(), F.col(SLOGAN))})
 
 
 def team_stats(raw: DataFrame, slogan_map: DataFrame | None, *,

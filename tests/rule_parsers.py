@@ -84,3 +84,26 @@ def string_map(body):
             return False, None
         out[k] = v
     return True, out
+
+
+def team_array(body):
+    """A document holding one JSON array of teams: None when malformed, else per-element results."""
+    if body is None or not body.strip().startswith("["):
+        return None
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(value, list):
+        return None
+    return [None if e is None else team_object(e) for e in value]
+
+
+def single_line(body):
+    """The body's only line (one final empty piece after a trailing line feed ignored), or None."""
+    if body is None:
+        return None
+    pieces = body.split("\n")
+    if pieces and pieces[-1] == "" and len(pieces) > 1:
+        pieces = pieces[:-1]
+    return pieces[0] if len(pieces) == 1 and pieces[0] != "" else None

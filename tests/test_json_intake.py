@@ -128,3 +128,35 @@ def test_exported_stats_parse_back(spark, odd):
 def test_compact_json_writes_nulls(spark):
     df = spark.createDataFrame([(None, 1)], "a string, b int")
     assert df.select(J.to_compact_json(F.struct("a", "b"))).first()[0] == '{"a":null,"b":1}'
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_stored_slogan_files_match_brute_force(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    files = {r.file_id: r.body for r in read_table(spark, folder, "slogan_files").collect()}
+    for reader, prepare in ((feeds.read_slogan_documents, lambda b: b),
+                            (feeds.read_slogan_singleton, ref.single_line)):
+        rows = reader(spark, folder).collect()
+        for file_id, body in files.items():
+            ok, mapping = ref.string_map(prepare(body))
+            mine = [r for r in rows if r.file_id == file_id]
+            if ok:
+                assert {r.teamName: r.teamSlogan for r in mine} == mapping
+                assert len(mine) == len(mapping) and all(r.ok for r in mine)
+            else:
+                assert [(r.ok, r.teamName) for r in mine] == [(False, None)]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_stored_array_documents_match_brute_force(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    docs = {r.doc_id: r.body for r in read_table(spark, folder, "team_documents").collect()}
+    rows = feeds.read_team_json_arrays(spark, folder).collect()
+    for doc_id, body in docs.items():
+        want = ref.team_array(body)
+        mine = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.element_pos or 0)
+        if want is None:
+            assert [(r.element_pos, r.malformed) for r in mine] == [(None, True)]
+        else:
+            assert [r.element_pos for r in mine] == list(range(1, len(want) + 1))
+            assert [_typed(r) for r in mine] == want

@@ -26,7 +26,7 @@ def null_aware_digest(*cols: Column) -> Column:
     return F.xxhash64(*cols, *[c.isNull() for c in cols])
 
 
-def approx_distinct(df: DataFrame, cols: list[Column], rsd: float = 0.01) -> Column:
+def approx_distinct(cols: list[Column], rsd: float = 0.01) -> Column:
     """Aggregate column: approximate count of distinct tuples (nulls are values)."""
     return F.approx_count_distinct(null_aware_digest(*cols), rsd)
 
@@ -51,8 +51,8 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, *, k: int | None =
     undercount by at most ``rows / (k + 1)``, so a value is reported when its
     merged count reaches ``min_share * rows - rows / (k + 1)``: nothing at or
     above the share is missed. ``k`` defaults to ``20 / min_share``, which
-    bounds the error to 5% of the threshold. Columns: value, records (the
-    estimate), rows (all rows).
+    bounds the error to 5% of the threshold. Columns: the value column and records (the
+    estimate).
     """
     k = k or int(math.ceil(20 / min_share))
     key_type = df.schema[col].dataType

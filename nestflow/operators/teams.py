@@ -34,7 +34,6 @@ from nestflow.schemas import (EXC_ILLEGAL_ARGUMENT, EXC_ILLEGAL_STATE, EXC_NO_SU
 
 STATS = "stats"
 SLOGAN = "teamSlogan"
-_HAS_ROW = "_slogan_row"
 
 
 def raw_element() -> Column:

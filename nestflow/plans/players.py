@@ -97,8 +97,8 @@ def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     records = read_table(spark, folder, "team_records")
     players = (records.select(F.explode("scorers").alias("s"), "teamName")
                .filter(F.col("s").isNotNull())
-               .agg(sketches.approx_distinct(None, [F.col("teamName"), F.col("s.scorerFirstName"),
-                                                    F.col("s.scorerLastName")]).alias("players")))
+               .agg(sketches.approx_distinct([F.col("teamName"), F.col("s.scorerFirstName"),
+                                              F.col("s.scorerLastName")]).alias("players")))
     return players.select(F.col("players").cast("bigint").alias("players"),
                           records.agg(F.count(F.lit(1))).scalar().alias("records"))
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from nestflow.functions.arrays import array_sum, first_max_by, has_null_element, int_or_zero
 from nestflow.functions.render import render_raw_team, render_team_stats
+from nestflow.functions.times import utc_day
 from nestflow.operators import lookup as lk
 from nestflow.operators.routing import FAILURE, Rule, check, passed
 from nestflow.schemas import (EXC_ILLEGAL_ARGUMENT, EXC_ILLEGAL_STATE, EXC_NO_SUCH_ELEMENT,
@@ -183,4 +184,4 @@ def stats_table_row(stats: Column, ingestion_date: Column) -> list[Column]:
                      best["goalAssists"].cast("bigint").alias("goalAssists"),
                      best["games"].cast("bigint").alias("games")).alias("bestPasserStats"),
             ingestion_date.cast("timestamp").alias("ingestionDate"),
-            F.to_date(ingestion_date.cast("timestamp")).alias("ingestionDay")]
+            utc_day(ingestion_date.cast("timestamp")).alias("ingestionDay")]

@@ -34,7 +34,7 @@ def failure_summary_by_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FAILURE_SUMMARY_BY_STEP_SQL = """
-SELECT CAST(dwhCreationDate AS DATE) AS day, jobName, pipelineStep, exceptionType,
+SELECT CAST(timezone('UTC', dwhCreationDate) AS DATE) AS day, jobName, pipelineStep, exceptionType,
        count(*) AS failures, count(DISTINCT inputElement) AS distinct_inputs
 FROM failure_log GROUP BY 1, 2, 3, 4
 """
@@ -53,9 +53,9 @@ def failure_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FAILURE_RATE_BY_DAY_SQL = """
-WITH g AS (SELECT CAST(ingestionDate AS DATE) AS day, count(*) AS good FROM stat_history
+WITH g AS (SELECT CAST(timezone('UTC', ingestionDate) AS DATE) AS day, count(*) AS good FROM stat_history
            WHERE ingestionDate IS NOT NULL GROUP BY 1),
-     f AS (SELECT CAST(dwhCreationDate AS DATE) AS day, count(*) AS failed FROM failure_log
+     f AS (SELECT CAST(timezone('UTC', dwhCreationDate) AS DATE) AS day, count(*) AS failed FROM failure_log
            WHERE dwhCreationDate IS NOT NULL GROUP BY 1)
 SELECT coalesce(g.day, f.day) AS day, CAST(coalesce(good, 0) AS BIGINT) AS good,
        CAST(coalesce(failed, 0) AS BIGINT) AS failed,

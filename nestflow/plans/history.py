@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.jsoncols import to_compact_json
+from nestflow.functions.times import utc_day
 from nestflow.operators.duplicates import repeated_digests
 from nestflow.sources.tables import read_table
 
@@ -27,8 +28,8 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def day_of(ts: Column) -> Column:
-    """UTC date of a timestamp (the session runs in UTC)."""
-    return F.to_date(ts)
+    """UTC date of a timestamp."""
+    return utc_day(ts)
 
 
 def dedupe_results(history: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def stats_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STATS_DAILY_COUNTS_SQL = """
-SELECT CAST(ingestionDate AS DATE) AS ingestionDay, count(*) AS rows,
+SELECT CAST(timezone('UTC', ingestionDate) AS DATE) AS ingestionDay, count(*) AS rows,
        count(DISTINCT teamName) AS teams, CAST(sum(teamTotalGoals) AS BIGINT) AS goals
 FROM stat_history GROUP BY 1
 """
@@ -96,7 +97,7 @@ def rerun_load_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 RERUN_LOAD_DETECTION_SQL = """
 SELECT teamName, teamTotalGoals, count(*) AS copies, min(ingestionDate) AS first_load,
-       max(ingestionDate) AS last_load, count(DISTINCT CAST(ingestionDate AS DATE)) AS days
+       max(ingestionDate) AS last_load, count(DISTINCT CAST(timezone('UTC', ingestionDate) AS DATE)) AS days
 FROM stat_history
 GROUP BY teamName, teamScore, teamTotalGoals, teamSlogan, topScorerStats, bestPasserStats
 HAVING count(*) >= 2
@@ -112,7 +113,7 @@ def team_goal_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TEAM_GOAL_TREND_SQL = """
-SELECT teamName, CAST(ingestionDate AS DATE) AS ingestionDay, count(*) AS reports,
+SELECT teamName, CAST(timezone('UTC', ingestionDate) AS DATE) AS ingestionDay, count(*) AS reports,
        max(teamTotalGoals) AS max_goals, avg(teamTotalGoals) AS avg_goals
 FROM (""" + DEDUPE_STATS_RERUNS_SQL + """) d
 WHERE teamName IS NOT NULL GROUP BY 1, 2
@@ -154,7 +155,7 @@ SELECT teamName, teamScore, teamTotalGoals, teamSlogan,
        topScorerStats.goals AS top_goals, topScorerStats.games AS top_games,
        bestPasserStats.firstName AS best_first_name, bestPasserStats.lastName AS best_last_name,
        bestPasserStats.goalAssists AS best_assists, bestPasserStats.games AS best_games,
-       ingestionDate, CAST(ingestionDate AS DATE) AS ingestionDay
+       ingestionDate, CAST(timezone('UTC', ingestionDate) AS DATE) AS ingestionDay
 FROM stat_history
 """
 
@@ -168,7 +169,7 @@ def rows_of_day(stats: DataFrame, day: dt.date) -> DataFrame:
     """
     if "ingestionDay" in stats.columns:
         return stats.filter(F.col("ingestionDay") == F.lit(day))
-    start = dt.datetime.combine(day, dt.time())
+    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     return (stats.filter((F.col("ingestionDate") >= F.lit(start)) & (F.col("ingestionDate") < F.lit(end)))
             .withColumn("ingestionDay", F.lit(day)))
@@ -188,9 +189,9 @@ def stats_for_day(spark: SparkSession, folder: str, day: dt.date | None = None)
 
 STATS_FOR_DAY_SQL = """
 SELECT teamName, teamScore, teamTotalGoals, teamSlogan, topScorerStats, bestPasserStats,
-       ingestionDate, CAST(ingestionDate AS DATE) AS ingestionDay
+       ingestionDate, CAST(timezone('UTC', ingestionDate) AS DATE) AS ingestionDay
 FROM stat_history
-WHERE CAST(ingestionDate AS DATE) = (SELECT max(CAST(ingestionDate AS DATE)) FROM stat_history)
+WHERE CAST(timezone('UTC', ingestionDate) AS DATE) = (SELECT max(CAST(timezone('UTC', ingestionDate) AS DATE)) FROM stat_history)
 """
 
 LATEST_TEAM_STATS_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.functions.times import utc_day
 from nestflow.operators import sessions
 from nestflow.operators import teams as tm
 from nestflow.session import scratch_path
@@ -107,7 +108,7 @@ def stream_late_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Producer-to-broker lag per partition and broker day; late means over one hour."""
     lag = F.unix_micros("appended_at") - F.unix_micros("produced_at")
     report = (_outcome_stream(spark, folder)
-              .groupBy("partition_no", F.to_date("appended_at").alias("day"))
+              .groupBy("partition_no", utc_day("appended_at").alias("day"))
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.count(F.when(lag > 3_600_000_000, 1)).alias("late"),
                    F.max(F.floor(lag / 1_000_000)).cast("bigint").alias("max_lag_seconds")))
@@ -127,7 +128,7 @@ def stream_running_team_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_failure_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters per broker day and failing step."""
     counts = (_outcome_stream(spark, folder).filter(F.col("pipelineStep").isNotNull())
-              .groupBy(F.to_date("appended_at").alias("day"), "pipelineStep")
+              .groupBy(utc_day("appended_at").alias("day"), "pipelineStep")
               .agg(F.count(F.lit(1)).alias("failures")))
     return _report(spark, counts, ["day", "pipelineStep"], "day DATE, pipelineStep STRING, failures BIGINT")
 

@@ -39,3 +39,17 @@ def test_reports_prune_columns(spark, sf001):
     schemas = [part.split("\n")[0] for part in text.split("ReadSchema:")[1:]]
     assert any("teamName" in s for s in schemas)
     assert not any("scorers" in s for s in schemas)
+
+
+def test_day_reports_use_utc_days_in_any_session_time_zone(spark, sf001):
+    from nestflow.plans import deadletters
+    from tests.helpers import assert_same
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_same(history.stats_daily_counts(spark, sf001), sf001, history.STATS_DAILY_COUNTS_SQL)
+        assert_same(deadletters.failure_rate_by_day(spark, sf001), sf001, deadletters.FAILURE_RATE_BY_DAY_SQL)
+        day = history.latest_load_day(history._history(spark, sf001))
+        assert history.stats_for_day(spark, sf001, day).count() == \
+            history._history(spark, sf001).filter(history.day_of(history.F.col("ingestionDate")) == day).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -78,15 +78,19 @@ def typed_team(parsed: Column, malformed: Column) -> Column:
     return F.when(~malformed, team)
 
 
-def parse_team_array_text(text: Column) -> Column:
-    """A document holding one JSON array of team objects, parsed strictly.
+def team_array_json(text: Column) -> Column:
+    """Parse a document meant to hold one JSON array of team objects.
 
     The body is wrapped in one more array so that trailing text, a second
     value or a bare object all fail the parse instead of being tolerated.
-    Returns ``array<struct<...text fields...>>`` or null when malformed.
+    Project the result into its own column and pass it to ``team_array_elements``.
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(wrapped, f"array<array<struct<{TEXT_TEAM}>>>", _STRICT)
+    return F.from_json(wrapped, f"array<array<struct<{TEXT_TEAM}>>>", _STRICT)
+
+
+def team_array_elements(parsed: Column, text: Column) -> Column:
+    """The array's elements (ints still text), or null when the document is malformed."""
     return F.when((F.size(parsed) == 1) & F.ltrim(text).startswith("["), parsed[0])
 
 
@@ -98,32 +102,40 @@ def element_is_malformed(element: Column) -> Column:
             | F.coalesce(bad_scorer, F.lit(False)))
 
 
-def parse_string_map_text(text: Column) -> Column:
-    """A document holding exactly one JSON object of string (or null) values.
+def string_map_json(text: Column) -> Column:
+    """Parse a document meant to hold exactly one JSON object of string (or null) values.
 
-    Returns ``struct<ok: boolean, entries: array<struct<key, value>>>`` where
-    ``entries`` keeps, per key, the value of its last occurrence in the text,
-    sorted by key. ``ok`` is false for anything but one object whose values are
-    strings or null (truncated text, ``null``, an array, two objects, numbers).
+    Wrapped in one more array, so that truncated text, a second object or
+    trailing text fail the parse. Project the result into its own column.
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(wrapped, "array<map<string, variant>>", _STRICT)
+    return F.from_json(wrapped, "array<map<string, variant>>", _STRICT)
+
+
+def string_map_ok(parsed: Column) -> Column:
+    """True for exactly one object whose values are all strings or null."""
     obj = parsed[0]
     values_ok = F.forall(F.map_values(obj), lambda v: F.schema_of_variant(v).isin("STRING", "VOID"))
-    ok = F.coalesce((F.size(parsed) == 1) & obj.isNotNull() & values_ok, F.lit(False))
-    keyed = F.array_sort(F.transform(
-        F.map_entries(obj),
+    return F.coalesce((F.size(parsed) == 1) & obj.isNotNull() & values_ok, F.lit(False))
+
+
+def string_map_sorted_entries(parsed: Column) -> Column:
+    """The object's entries as (key, position in the text, string value), sorted by key."""
+    return F.array_sort(F.transform(
+        F.map_entries(parsed[0]),
         lambda e, i: F.struct(e["key"].alias("key"), i.alias("pos"),
                               F.try_variant_get(e["value"], "$", "string").alias("value"))))
+
+
+def last_value_per_key(keyed: Column) -> Column:
+    """From key-sorted entries, each key once with the value of its last occurrence."""
     # Pair each entry with the next one in key order; the last of a run of equal
     # keys is the last occurrence in the text.
     following = F.slice(keyed, 2, F.greatest(F.size(keyed) - 1, F.lit(0)))
     pairs = F.arrays_zip(keyed.alias("cur"), following.alias("nxt"))
-    last_per_key = F.filter(pairs, lambda p: p["nxt"].isNull()
-                            | (p["nxt"]["key"] != p["cur"]["key"]))
-    entries = F.transform(last_per_key, lambda p: F.struct(p["cur"]["key"].alias("key"),
-                                                           p["cur"]["value"].alias("value")))
-    return F.struct(ok.alias("ok"), F.when(ok, entries).alias("entries"))
+    last = F.filter(pairs, lambda p: p["nxt"].isNull() | (p["nxt"]["key"] != p["cur"]["key"]))
+    return F.transform(last, lambda p: F.struct(p["cur"]["key"].alias("key"),
+                                                p["cur"]["value"].alias("value")))
 
 
 def to_compact_json(struct_col: Column, timestamp_format: str | None = None) -> Column:

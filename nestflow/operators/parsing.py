@@ -44,16 +44,21 @@ def explode_team_documents(df: DataFrame, body: str) -> DataFrame:
     element or an element with unusable ints is malformed.
     """
     keep = [c for c in df.columns if c != body]
-    parsed = df.withColumn("_arr", J.parse_team_array_text(F.col(body)))
-    exploded = parsed.select(*keep, F.col("_arr"), F.posexplode_outer("_arr").alias("_pos", "_e"))
-    doc_bad = exploded.filter(F.col("_arr").isNull()).select(
-        *keep, F.lit(None).cast("int").alias("element_pos"), F.lit(True).alias("malformed"),
-        F.lit(None).alias("_e"))
-    good = exploded.filter(F.col("_arr").isNotNull() & F.col("_pos").isNotNull()).select(
-        *keep, (F.col("_pos") + 1).cast("int").alias("element_pos"),
-        J.element_is_malformed(F.col("_e")).alias("malformed"), F.col("_e"))
-    both = good.unionByName(doc_bad.withColumn("_e", F.lit(None).cast(good.schema["_e"].dataType)))
-    typed = both.withColumn("_t", J.typed_team(F.col("_e"), F.col("malformed")))
+    # One parse per document, projected on its own, then read from that column.
+    parsed = df.withColumn("_json", J.team_array_json(F.col(body)))
+    parsed = parsed.withColumn("_arr", J.team_array_elements(F.col("_json"), F.col(body)))
+    element_type = parsed.schema["_arr"].dataType.elementType
+    # Each document becomes its list of (position, element); a malformed one
+    # becomes a single item without a position, and `[]` no item at all.
+    marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"),
+                              F.lit(None).cast(element_type).alias("e"), F.lit(True).alias("bad")))
+    items = F.when(F.col("_arr").isNull(), marker).otherwise(F.transform(
+        F.col("_arr"), lambda e, i: F.struct((i + 1).alias("pos"), e.alias("e"), F.lit(False).alias("bad"))))
+    exploded = parsed.select(*keep, F.explode(items).alias("_i"))
+    flagged = exploded.select(*keep, F.col("_i.pos").cast("int").alias("element_pos"),
+                              (F.col("_i.bad") | J.element_is_malformed(F.col("_i.e"))).alias("malformed"),
+                              F.col("_i.e").alias("_e"))
+    typed = flagged.withColumn("_t", J.typed_team(F.col("_e"), F.col("malformed")))
     return typed.select(*keep, "element_pos", "malformed",
                         *[F.col(f"_t.{f}").alias(f) for f in RAW_FIELDS])
 
@@ -77,8 +82,12 @@ def string_map_rows(df: DataFrame, body: Column) -> DataFrame:
     ``{}`` yields no rows.
     """
     keep = df.columns
-    parsed = df.withColumn("_m", J.parse_string_map_text(body))
-    entries = F.when(F.col("_m.ok"), F.col("_m.entries")).otherwise(
-        F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))))
-    return parsed.select(*keep, F.col("_m.ok").alias("ok"), F.explode(entries).alias("_e")) \
+    # Each stage reads the column projected by the one before, so the document
+    # is parsed once and its entries sorted once.
+    parsed = df.withColumn("_json", J.string_map_json(body))
+    staged = parsed.withColumns({"ok": J.string_map_ok(F.col("_json")),
+                                 "_keyed": J.string_map_sorted_entries(F.col("_json"))})
+    none = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    entries = F.when(F.col("ok"), J.last_value_per_key(F.col("_keyed"))).otherwise(none)
+    return staged.select(*keep, "ok", F.explode(entries).alias("_e")) \
         .select(*keep, "ok", F.col("_e.key").alias("teamName"), F.col("_e.value").alias("teamSlogan"))

@@ -21,9 +21,13 @@ def test_flagship_broadcasts_the_lookup_and_keeps_the_team_side_unshuffled(spark
     assert "Exchange hashpartitioning" not in scan_side.split("BroadcastHashJoin")[-1]
 
 
-def test_each_line_is_parsed_once(spark, sf001):
-    optimized = feeds.read_team_ndjson(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("from_json(") == 1
+def test_each_line_and_document_is_parsed_once(spark, sf001):
+    from nestflow.plans import jobs
+    for df in (feeds.read_team_ndjson(spark, sf001), feeds.read_team_json_arrays(spark, sf001),
+               feeds.read_slogan_documents(spark, sf001), feeds.read_slogan_singleton(spark, sf001),
+               jobs.run_reconciliation(spark, sf001), jobs.team_stats_from_documents(spark, sf001)):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("from_json(") == 1
 
 
 def test_day_filter_reaches_the_scan(spark, sf001):

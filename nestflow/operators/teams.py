@@ -96,17 +96,22 @@ def stats_struct(top: Column, best: Column) -> Column:
     )
 
 
-def compute_team_stats(raw: DataFrame) -> DataFrame:
+def compute_team_stats(raw: DataFrame, where: Column | None = None) -> DataFrame:
     """Validate and compute: raw columns plus ``failure`` and nested ``stats``.
 
     Each winner is searched for once, in its own projection; its fields are
-    then read from that one element.
+    then read from that one element. With ``where``, only the rows it selects
+    are validated and computed; the others keep their failure and get no stats.
     """
-    df = check(raw, validate_rules() + compute_rules())
+    rules = validate_rules() + compute_rules()
+    if where is not None:
+        rules = [Rule(r.step, r.exception, where & r.when, r.message, r.element) for r in rules]
+    df = check(raw, rules)
     scorers = F.col("scorers")
     df = df.withColumns({"_top": F.when(passed(), first_max_by(scorers, "goals")),
                          "_best": F.when(passed(), first_max_by(scorers, "goalAssists"))})
-    stats = F.when(passed(), stats_struct(F.col("_top"), F.col("_best")))
+    selected = passed() if where is None else passed() & where
+    stats = F.when(selected, stats_struct(F.col("_top"), F.col("_best")))
     return df.select(*[c for c in df.columns if c not in ("_top", "_best")], stats.alias(STATS))
 
 

@@ -9,7 +9,7 @@ from nestflow.functions.render import failure_log_message
 from nestflow.operators import sampling
 from nestflow.operators import teams as tm
 from nestflow.operators.replay import parse_raw_team_text, parse_team_stats_text
-from nestflow.operators.routing import FAILURE, no_failure
+from nestflow.operators.routing import Rule, check
 from nestflow.plans.history import day_of
 from nestflow.schemas import FAILURE_COLUMNS
 from nestflow.sources.tables import read_table
@@ -156,30 +156,21 @@ def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     the whole transform again; stats-form inputs (``TeamStats(...)``, from the
     slogan step) hold computed stats, so only the slogan step is rerun.
     Inputs in neither form are kept with step ``Replay`` so nothing is lost.
+    Each input is parsed once and all rows go through one pass.
     """
+    keys = ["replay_id", "failed_step", "failed_type"]
     failures = _failures(spark, folder).select(
         F.xxhash64(*FAILURE_COLUMNS).alias("replay_id"),
         F.col("pipelineStep").alias("failed_step"), F.col("exceptionType").alias("failed_type"),
-        "inputElement")
+        parse_raw_team_text(F.col("inputElement")).alias("_raw"),
+        parse_team_stats_text(F.col("inputElement")).alias("_stats"))
+    rows = failures.select(
+        *keys, "_stats", F.col("_raw").isNotNull().alias("_is_raw"),
+        F.coalesce(F.col("_raw.teamName"), F.col("_stats.teamName")).alias("teamName"),
+        F.coalesce(F.col("_raw.teamScore"), F.col("_stats.teamScore")).alias("teamScore"),
+        F.col("_raw.scorers").alias("scorers"))
+    rows = check(rows, [Rule(STEP_REPLAY, EXC_UNREADABLE, ~F.col("_is_raw") & F.col("_stats").isNull())])
+    computed = tm.compute_team_stats(rows, where=F.col("_is_raw"))
+    computed = computed.withColumn(tm.STATS, F.coalesce(F.col(tm.STATS), F.col("_stats")))
     slogans = tm.slogan_table(read_table(spark, folder, "team_slogans"))
-    keys = ["replay_id", "failed_step", "failed_type"]
-
-    raw = failures.withColumn("_raw", parse_raw_team_text(F.col("inputElement")))
-    raw_rows = raw.filter(F.col("_raw").isNotNull()).select(*keys, "_raw.*")
-    rerun = tm.team_stats(raw_rows, slogans).select(*tm.flat_stats(keys))
-
-    stats = failures.withColumn(tm.STATS, parse_team_stats_text(F.col("inputElement")))
-    stats_rows = (stats.filter(F.col(tm.STATS).isNotNull())
-                  .select(*keys, F.col(f"{tm.STATS}.teamName").alias("teamName"),
-                          F.col(f"{tm.STATS}.teamScore").alias("teamScore"), tm.STATS)
-                  .withColumn(FAILURE, no_failure()))
-    reslogan = tm.add_slogan(stats_rows, slogans).select(*tm.flat_stats(keys))
-
-    readable = parse_raw_team_text(F.col("inputElement")).isNotNull() \
-        | parse_team_stats_text(F.col("inputElement")).isNotNull()
-    flat = rerun.columns
-    other = failures.filter(~readable).select(
-        *keys, F.lit(None).cast("string").alias("teamName"),
-        F.lit(STEP_REPLAY).alias("pipelineStep"), F.lit(EXC_UNREADABLE).alias("exceptionType"),
-        *[F.lit(None).cast(rerun.schema[c].dataType).alias(c) for c in flat[len(keys) + 3:]])
-    return rerun.unionByName(reslogan).unionByName(other)
+    return tm.add_slogan(computed, slogans).select(*tm.flat_stats(keys, keep_score_on_failure=False))

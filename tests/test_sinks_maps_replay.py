@@ -162,3 +162,17 @@ def test_failure_sample_is_distinct_reproducible_and_complete(spark, odd):
     assert len(set(rows)) == len(rows)
     assert sorted(map(str, rows)) == sorted(map(str, again))
     assert spark.createDataFrame(rows, src.schema).exceptAll(src).count() == 0
+
+
+def test_replay_reruns_each_form_through_the_right_steps(spark, sf001):
+    from nestflow.plans import deadletters
+    rows = deadletters.replay_dead_letters(spark, sf001).collect()
+    for r in rows:
+        if r.failed_step == "Validate fields":
+            assert r.pipelineStep == "Validate fields"
+        elif r.failed_step == "Compute team stats":
+            assert r.pipelineStep == "Compute team stats"
+        elif r.failed_step == "Add team slogan":
+            assert r.pipelineStep in (None, "Add team slogan", "Replay")
+            if r.pipelineStep is None:
+                assert r.teamSlogan is not None and r.teamTotalGoals is not None

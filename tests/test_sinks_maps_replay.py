@@ -171,7 +171,8 @@ def test_replay_reruns_each_form_through_the_right_steps(spark, sf001):
         if r.failed_step == "Validate fields":
             assert r.pipelineStep == "Validate fields"
         elif r.failed_step == "Compute team stats":
-            assert r.pipelineStep == "Compute team stats"
+            # Stored letters may predate the name rule: such a record now stops earlier.
+            assert r.pipelineStep in ("Validate fields", "Compute team stats")
         elif r.failed_step == "Add team slogan":
             assert r.pipelineStep in (None, "Add team slogan", "Replay")
             if r.pipelineStep is None:

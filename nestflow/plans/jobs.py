@@ -177,3 +177,28 @@ def failure_error_log(spark: SparkSession, folder: str, labels: RunLabels = RunL
     log_dir = scratch_path(spark, "error-log")
     logs.write_error_log(format_failure_rows(spark, folder, labels), log_dir)
     return logs.read_error_log(spark, log_dir)
+
+
+def feed_file_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed file: lines, outcome of each step, and how late the file arrived.
+
+    The file's date is the ``yyyy/MM/dd`` part of its path; ``days_late`` is how
+    many UTC days after that date its first line was received.
+    """
+    from nestflow.functions.times import utc_day
+    feed = read_table(spark, folder, "team_feed").select("line_id", "file_path", "line", "received_at")
+    tagged = line_outcomes(feed, "line", tm.slogan_table(read_table(spark, folder, "team_slogans")))
+    step = F.col(f"{FAILURE}.pipelineStep")
+    per_file = tagged.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(passed(), 1)).alias("good_rows"),
+        *[F.count(F.when(step == s, 1)).alias(n) for s, n in _STEP_COUNTS],
+        F.min("received_at").alias("received_at"))
+    path_day = F.to_date(F.regexp_extract("file_path", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
+    return per_file.select("*", path_day.alias("file_day")).withColumn(
+        "days_late", F.datediff(utc_day("received_at"), F.col("file_day")))
+
+
+FEED_FILE_HEALTH_COUNTS_SQL = """
+SELECT file_path, count(*) AS lines, min(received_at) AS received_at
+FROM team_feed GROUP BY file_path
+"""

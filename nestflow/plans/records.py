@@ -463,6 +463,37 @@ JOIN team_slogans w ON w.slogan_id = s.top_id
 """
 
 
+def slogan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slogan row per exact team name in version order, with what it replaced.
+
+    ``version`` counts a name's rows by slogan_id; ``changed`` is true when the
+    slogan differs from the previous version (nulls compared as values);
+    ``current`` marks the version the lookup uses.
+    """
+    from pyspark.sql import Window
+    slogans = read_table(spark, folder, "team_slogans").filter(F.col("teamName").isNotNull())
+    order = Window.partitionBy("teamName").orderBy("slogan_id")
+    previous = F.lag("teamSlogan").over(order)
+    latest = F.max("slogan_id").over(Window.partitionBy("teamName"))
+    return slogans.select(
+        "teamName", F.row_number().over(order).alias("version"), "slogan_id", "teamSlogan", "updated_at",
+        previous.alias("previous_slogan"),
+        F.when(F.row_number().over(order) == 1, F.lit(False))
+        .otherwise(~previous.eqNullSafe(F.col("teamSlogan"))).alias("changed"),
+        (F.col("slogan_id") == latest).alias("current"))
+
+
+SLOGAN_HISTORY_SQL = """
+SELECT teamName, row_number() OVER w AS version, slogan_id, teamSlogan, updated_at,
+       lag(teamSlogan) OVER w AS previous_slogan,
+       CASE WHEN row_number() OVER w = 1 THEN false
+            ELSE lag(teamSlogan) OVER w IS DISTINCT FROM teamSlogan END AS changed,
+       slogan_id = max(slogan_id) OVER (PARTITION BY teamName) AS current
+FROM team_slogans WHERE teamName IS NOT NULL
+WINDOW w AS (PARTITION BY teamName ORDER BY slogan_id)
+"""
+
+
 def serialize_team_records_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record as compact JSON with all fields present, nulls written."""
     return _records(spark, folder).select("record_id", to_compact_json(raw_team_struct()).alias("json"))

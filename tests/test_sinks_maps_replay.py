@@ -177,3 +177,16 @@ def test_replay_reruns_each_form_through_the_right_steps(spark, sf001):
             assert r.pipelineStep in (None, "Add team slogan", "Replay")
             if r.pipelineStep is None:
                 assert r.teamSlogan is not None and r.teamTotalGoals is not None
+
+
+def test_feed_file_health_adds_up(spark, odd):
+    from nestflow.plans import jobs as plan_jobs
+    from tests.helpers import assert_same
+    health = plan_jobs.feed_file_health(spark, odd)
+    totals = plan_jobs.run_reconciliation(spark, odd).first()
+    sums = health.agg(*[F.sum(c).alias(c) for c in ("lines", "good_rows", "failed_deserialize",
+                                                  "failed_validate", "failed_compute", "failed_slogan")]).first()
+    assert sums.asDict() == {k: v for k, v in totals.asDict().items() if k != "input_lines"} | {
+        "lines": totals.input_lines}
+    assert_same(health.select("file_path", "lines", "received_at"), odd, plan_jobs.FEED_FILE_HEALTH_COUNTS_SQL)
+    assert health.filter(F.col("days_late") < 0).count() == 0

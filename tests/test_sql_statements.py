@@ -45,6 +45,7 @@ CASES = [
     (history.stats_for_day, history.STATS_FOR_DAY_SQL),
     (history.latest_team_stats, history.LATEST_TEAM_STATS_SQL),
     (history.league_goal_leaderboard, history.LEAGUE_GOAL_LEADERBOARD_SQL),
+    (records.slogan_history, records.SLOGAN_HISTORY_SQL),
 ]
 
 

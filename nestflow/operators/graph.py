@@ -2,11 +2,15 @@
 
 Members of one group (for example, the players of one scorer list) are linked
 through the group's smallest member, a star, so a group of n members adds n - 1
-edges instead of n * (n - 1) / 2 pairs. Components are then found by min-label
-propagation with pointer jumping: each round every node takes the smallest
-label among itself and its neighbours, then the label of its label. Rounds
-run until no label changes; the labels are checkpointed each round so lineage
-stays short and a lost executor only costs the current round.
+edges instead of n * (n - 1) / 2 pairs.
+
+Components are found with the alternating large-star / small-star rounds of
+Kiveris et al. (2014, "Connected Components in MapReduce and Beyond"): each
+round re-links nodes towards the smallest node they can see, keeping the
+graph's connectivity, until the edges form a forest of stars whose centres
+are the components' smallest members. Each step is a grouped minimum and a
+join; the edge set is checkpointed after each step, so lineage stays short and
+a lost executor only costs the current step.
 """
 
 from __future__ import annotations
@@ -27,44 +31,52 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """``(node, component)``: component = smallest node reachable from the node.
+    """``(node, component)``: component = the smallest node reachable from the node.
 
-    ``nodes`` has one column ``node`` (distinct); ``edges`` has ``src``, ``dst``
-    in both directions. Node values only need to be orderable (structs work).
+    ``nodes`` has one column ``node`` (distinct); ``edges`` has ``src`` and
+    ``dst`` in either or both directions. Node values only need to be
+    orderable (structs work).
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    initial = edges.groupBy("src").agg(F.min("dst").alias("_m"))
-    labels = (nodes.join(initial, nodes[node] == initial["src"], "left")
-              .select(F.col(node).alias("node"),
-                      _least(F.col(node), F.col("_m")).alias("label"))
-              .checkpoint())
+    ensure_checkpoint_dir(nodes.sparkSession)
+    pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
+    pairs = pairs.checkpoint()
     while True:
-        new = _propagate(labels, edges)
-        # Labels only ever decrease, so the search is done when none moved.
-        done = new.filter(F.col("_moved")).limit(1).count() == 0
-        labels = new.drop("_moved")
-        if done:
+        pairs = _large_star(pairs).checkpoint()
+        pairs = _small_star(pairs).checkpoint()
+        if _is_star_forest(pairs):
             break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    centres = pairs.select(F.col("u").alias("_n"), F.col("v").alias("_c"))
+    return (nodes.join(centres, nodes[node] == centres["_n"], "left")
+            .select(F.col(node), F.coalesce(F.col("_c"), F.col(node)).alias("component")))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("u").alias("src"), F.col("v").alias("dst")).unionByName(
+        pairs.select(F.col("v").alias("src"), F.col("u").alias("dst")))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are re-linked to its smallest neighbour (or itself)."""
+    adj = _both_ways(pairs)
+    smallest = adj.groupBy("src").agg(F.min("dst").alias("_m"))
+    linked = adj.join(smallest, "src").filter(F.col("dst") > F.col("src"))
+    return (linked.select(F.col("dst").alias("u"), _least(F.col("src"), F.col("_m")).alias("v"))
+            .filter(F.col("u") != F.col("v")).distinct())
 
 
-def _propagate(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """One round: take the smallest neighbour label, then the label of that label."""
-    neighbour = (edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_l")), "dst")
-                 .groupBy("src").agg(F.min("_l").alias("_n")))
-    stepped = (labels.join(neighbour, labels["node"] == neighbour["src"], "left")
-               .select("node", F.col("label").alias("_old"), _least(F.col("label"), F.col("_n")).alias("label")))
-    jumped = _jump(stepped)
-    return jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("_moved")).checkpoint()
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are re-linked to the smallest among them."""
+    lower = _both_ways(pairs).filter(F.col("dst") <= F.col("src"))
+    smallest = lower.groupBy("src").agg(F.min("dst").alias("_m"))
+    neighbours = lower.join(smallest, "src").select(F.col("dst").alias("u"), F.col("_m").alias("v"))
+    selves = smallest.select(F.col("src").alias("u"), F.col("_m").alias("v"))
+    return neighbours.unionByName(selves).filter(F.col("u") != F.col("v")).distinct()
 
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Each node takes the label of its label, halving the distance to the root."""
-    target = labels.select(F.col("node").alias("_target"), F.col("label").alias("_jl"))
-    return (labels.join(target, labels["label"] == target["_target"], "left")
-            .select("node", _least(F.col("label"), F.col("_jl")).alias("label"), "_old"))
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """True when no edge points at a node that itself points elsewhere."""
+    sources = pairs.select(F.col("u").alias("v")).distinct()
+    return pairs.join(sources, "v", "left_semi").limit(1).count() == 0
 
 
 def _least(a: Column, b: Column) -> Column:

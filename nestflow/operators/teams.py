@@ -149,6 +149,15 @@ def team_stats(raw: DataFrame, slogan_map: DataFrame | None, *,
     return add_slogan(compute_team_stats(raw), slogan_map, max_broadcast_rows=max_broadcast_rows)
 
 
+def outputs_only(tagged: DataFrame, keys: list[str]) -> DataFrame:
+    """The transform's result without its inputs: what the sinks and flat outputs read.
+
+    Persist this rather than the whole tagged frame, so a cached batch holds
+    no raw JSON text or scorer lists.
+    """
+    return tagged.select(*keys, "teamName", "teamScore", FAILURE, STATS, SLOGAN)
+
+
 def flat_stats(keys: list[str], *, keep_score_on_failure: bool = True) -> list[Column]:
     """Flat output columns of the transform after the given key columns.
 

@@ -70,7 +70,8 @@ def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame, *,
     Both target tables must exist; nothing is written otherwise.
     """
     require_tables(spark, stats_table, failure_table)
-    tagged = line_outcomes(lines, "line", tm.slogan_table(slogans)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tm.outputs_only(line_outcomes(lines, "line", tm.slogan_table(slogans)), ["line_id"]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = split(tagged)
         append_by_name(spark, stats_table, stats_rows(result.output, labels))

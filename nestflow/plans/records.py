@@ -20,6 +20,9 @@ from nestflow.schemas import (EXC_NO_SUCH_ELEMENT, EXC_NULL_POINTER, EXC_VALIDAT
 from nestflow.sources.tables import read_table
 
 
+RAW_COLUMNS = ["teamName", "teamScore", "scorers"]
+
+
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "team_records")
 
@@ -383,13 +386,13 @@ FROM team_records GROUP BY teamName
 def duplicate_team_records(spark: SparkSession, folder: str) -> DataFrame:
     """Contents sent more than once under different record ids."""
     records = _records(spark, folder)
-    # The content as compact JSON is equal exactly when name, score and every
-    # scorer (order, values, nulls) agree. Only rows whose content digest
-    # repeats are shuffled with their full content for the exact grouping.
-    content = to_compact_json(raw_team_struct())
-    keyed = records.select("record_id", "teamName", content.alias("_content"))
-    candidates = repeated_digests(keyed, [F.col("_content")])
-    return (candidates.groupBy("_content")
+    # A digest of the raw columns finds the rows that may repeat; only those are
+    # rendered as compact JSON, which is equal exactly when name, score and every
+    # scorer (order, values, nulls) agree, and grouped on it.
+    candidates = repeated_digests(records.select("record_id", *RAW_COLUMNS),
+                                  [F.col(c) for c in RAW_COLUMNS])
+    return (candidates.select("record_id", "teamName", to_compact_json(raw_team_struct()).alias("_content"))
+            .groupBy("_content")
             .agg(F.min("record_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                  F.first("teamName").alias("teamName"))
             .filter(F.col("copies") >= 2)

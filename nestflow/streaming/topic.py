@@ -1,11 +1,13 @@
 """Structured Streaming jobs over raw team messages and arriving feed files.
 
-The topic job is stateless per message apart from dropping redeliveries:
+The topic job parses and transforms each message as it streams in (the
+slogan lookup is a broadcast stream-static join) and then drops redeliveries:
 ``dropDuplicatesWithinWatermark`` on (topic, partition, offset) keeps state
-only for the watermark delay on broker time. Each micro-batch is handled in
-``foreachBatch`` by the same batch transform; its outputs go to folders named
-after the batch id and are overwritten if the batch is replayed after a
-failure, so a restart neither loses nor repeats a message.
+only for the watermark delay on broker time, and what it shuffles is the slim
+result row, not the message text. Each micro-batch is written in
+``foreachBatch`` to folders named after the batch id, overwritten if the
+batch is replayed after a failure, so a restart neither loses nor repeats a
+message.
 
 Reports that keep state (running totals, hourly goals, lateness) stream over
 the job's outcome folder with one stateful aggregation each, emitted in
@@ -32,11 +34,20 @@ REDELIVERY_WINDOW = "7 days"
 
 def read_stored_stream(spark: SparkSession, folder: str, name: str, schema: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored Parquet table ``<folder>/<name>.parquet`` read as a file stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored Parquet table ``<folder>/<name>.parquet`` read as a file stream.
+
+    The table may be a folder of part files (new files are picked up as they
+    arrive) or a single file, which is then streamed from its parent folder.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -83,9 +94,15 @@ def outcome_columns(keys: list[str], extra: list[str]) -> list:
 
 def write_batch_outputs(tagged: DataFrame, out: str, batch_id: int, keys: list[str],
                         extra: list[str], labels: RunLabels) -> None:
-    """Outcomes, stats rows and dead letters of one micro-batch, replacing a replay."""
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    """Outcomes, stats rows and dead letters of one micro-batch, replacing a replay.
+
+    The batch is computed once and cached for the three writes; a batch with
+    no rows (one that only moves the watermark) writes nothing.
+    """
+    tagged = tm.outputs_only(tagged, keys + extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if tagged.isEmpty():
+            return
         tagged.select(*outcome_columns(keys, extra)).write.mode("overwrite") \
             .parquet(_batch_dir(f"{out}/outcomes", batch_id))
         result = split(tagged)
@@ -106,14 +123,14 @@ def run_topic_job(messages: DataFrame, slogan_map: DataFrame, out: str, checkpoi
     """
     from nestflow.plans.jobs import line_outcomes
 
+    extra = ["msg_key", "produced_at", "appended_at"]
     slogans = slogan_map.persist(StorageLevel.MEMORY_AND_DISK)
+    results = tm.outputs_only(line_outcomes(messages, "value", slogans), MESSAGE_KEYS + extra)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = line_outcomes(batch, "value", slogans)
-        write_batch_outputs(tagged, out, batch_id, MESSAGE_KEYS,
-                            ["msg_key", "produced_at", "appended_at"], labels)
+        write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, labels)
 
-    return _start(drop_redeliveries(messages).writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _start(drop_redeliveries(results).writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def run_feed_file_stream(lines: DataFrame, slogan_map: DataFrame, out: str, checkpoint: str, *,

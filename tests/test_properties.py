@@ -52,3 +52,48 @@ def test_transform_matches_rules(spark, teams):
             assert (row.top_first_name, row.top_last_name, row.top_goals, row.top_games) == top
             assert (row.best_first_name, row.best_last_name, row.best_assists, row.best_games) == best
             assert row.teamSlogan == SLOGANS[name]
+
+
+INT_TEXT = st.one_of(
+    st.integers(min_value=-2**33, max_value=2**33).map(str),
+    st.floats(min_value=-1e10, max_value=1e10, allow_nan=False).map(repr),
+    st.sampled_from(['"12"', '"-7.9"', '" 30 "', '"1e3"', '"x3"', '""', "true", "null", '"NaN"',
+                     '"Infinity"', "1e2", "-0", "2147483647", "2147483648", "-2147483648", "{}", "[]"]))
+
+
+@st.composite
+def team_lines(draw):
+    fields = []
+    if draw(st.booleans()):
+        fields.append('"teamName": ' + draw(st.sampled_from(['"A"', '""', "null", "7", '"\\u00e9"', "{}"])))
+    if draw(st.booleans()):
+        fields.append('"teamScore": ' + draw(INT_TEXT))
+    if draw(st.booleans()):
+        players = []
+        for _ in range(draw(st.integers(min_value=0, max_value=3))):
+            if draw(st.booleans()):
+                players.append("null")
+            else:
+                players.append('{"scorerFirstName": "p", "goals": %s, "games": %s}'
+                               % (draw(INT_TEXT), draw(INT_TEXT)))
+        fields.append('"scorers": [' + ", ".join(players) + "]")
+    if draw(st.booleans()):
+        fields.append('"extra": {"k": [1, 2]}')
+    if fields and draw(st.booleans()):
+        fields.append(fields[0])
+    line = "{" + ", ".join(draw(st.permutations(fields))) + "}"
+    return line + draw(st.sampled_from(["", " ", " trailing", "\t"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(team_lines(), min_size=1, max_size=30))
+def test_json_lines_follow_the_rules(spark, lines):
+    from nestflow.operators import parsing
+    from tests import rule_parsers as ref
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    for row in parsing.parse_team_lines(df, "line").collect():
+        want = ref.team_line(lines[row.line_id])
+        got = None if row.malformed else (
+            row.teamName, row.teamScore,
+            None if row.scorers is None else [None if s is None else tuple(s) for s in row.scorers])
+        assert got == want, lines[row.line_id]

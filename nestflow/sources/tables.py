@@ -11,14 +11,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer splits than there are cores.
+    """Spread a table that arrives as a single split over the cores.
 
     A table stored as one Parquet row group is read by one task, leaving the
-    per-record JSON and array work on a single core. Large tables arrive in
-    many splits and are returned unchanged, so no shuffle is added for them.
+    per-record JSON and array work on a single core. One split is at most one
+    row group or one ``maxPartitionBytes`` chunk, so the added shuffle is
+    small; tables in several splits are returned unchanged and get none.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if cores > 1 and df.rdd.getNumPartitions() == 1:
         return df.repartition(cores)
     return df
 

@@ -1,7 +1,7 @@
 """Shared fixtures: one local Spark session and the stored test tables.
 
 ``TEST_DATA_DIR`` names the folder that holds the sf0.001, sf0.01 and sf0.1
-table folders (and the small ``odd`` folder of dirty rows).
+table folders and the small ``odd`` folder of dirty rows.
 """
 
 from __future__ import annotations
@@ -43,5 +43,5 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """The small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

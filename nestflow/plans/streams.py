@@ -86,18 +86,27 @@ def stream_hourly_team_goals(spark: SparkSession, folder: str) -> DataFrame:
                    "teamName STRING, window_start TIMESTAMP, messages BIGINT, goals BIGINT")
 
 
-def stream_watermarked_goal_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly goals per team, emitted once a window closes under a two-hour watermark.
-
-    Messages produced more than two hours before the latest producer time seen
-    are dropped; each window is written once, when the watermark passes its end.
+def watermarked_hourly_goals(outcomes: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Hourly goals per team of a stream of outcomes, closed by a watermark on producer time.
+
+    Every message within ``delay`` of the latest producer time seen is
+    counted. In append mode each window is emitted once, after the watermark
+    passes its end, and its state is then dropped, so state stays bounded.
+    A message later than the delay is counted only if its window's state is
+    still open; otherwise it may be dropped or emitted alone (Structured
+    Streaming guarantees the delay in one direction only).
     """
-    windows = (_good(_outcome_stream(spark, folder)).withWatermark("produced_at", "2 hours")
-               .groupBy("teamName", F.window("produced_at", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("messages"), F.sum("teamTotalGoals").alias("goals"))
-               .select("teamName", F.col("w.start").alias("window_start"),
-                       F.col("w.end").alias("window_end"), "messages",
-                       F.col("goals").cast("bigint").alias("goals")))
+    return (_good(outcomes).withWatermark("produced_at", delay)
+            .groupBy("teamName", F.window("produced_at", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("teamTotalGoals").alias("goals"))
+            .select("teamName", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "messages",
+                    F.col("goals").cast("bigint").alias("goals")))
+
+
+def stream_watermarked_goal_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly goals per team, emitted once a window closes under a two-hour watermark."""
+    windows = watermarked_hourly_goals(_outcome_stream(spark, folder))
     out = scratch_path(spark, "stream-windows")
     st.run_update_aggregation(windows, f"{out}/state", f"{out}/_checkpoint", output_mode="append")
     schema = "teamName STRING, window_start TIMESTAMP, window_end TIMESTAMP, messages BIGINT, goals BIGINT"

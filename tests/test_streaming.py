@@ -71,3 +71,34 @@ def test_file_stream_resumes_with_only_new_files(spark, sf0001):
         .select(*got.columns)
     assert got.count() == feed.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_watermark_drops_late_messages_and_emits_closed_windows(spark):
+    import datetime as dt
+    import glob
+    import os
+    landing, out = scratch_path(spark, "outcomes"), scratch_path(spark, "windows")
+    schema = "teamName string, pipelineStep string, teamTotalGoals bigint, produced_at timestamp"
+    utc = dt.timezone.utc
+    arrivals = [
+        [("A", None, 1, dt.datetime(2026, 9, 1, 10, 5, tzinfo=utc)),
+         ("A", None, 2, dt.datetime(2026, 9, 1, 12, 30, tzinfo=utc))],
+        # Produced 3.5 hours before the latest time seen: later than the watermark allows.
+        [("A", None, 100, dt.datetime(2026, 9, 1, 9, 0, tzinfo=utc)),
+         ("A", None, 4, dt.datetime(2026, 9, 1, 15, 10, tzinfo=utc))],
+    ]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part-{i}")
+        for f in glob.glob(f"{landing}/part-{i}/*.parquet"):
+            os.utime(f, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(landing)
+    st.run_update_aggregation(streams.watermarked_hourly_goals(stream), f"{out}/state", f"{out}/_ck",
+                              output_mode="append")
+    rows = spark.read.parquet(f"{out}/state").collect()
+    got = {(r.window_start.hour, r.messages, r.goals) for r in rows}
+    assert (10, 1, 1) in got and (12, 1, 2) in got
+    # Each window is written once, and the newest (15:00) is still open: the
+    # watermark is 13:10 after the last message.
+    assert len(rows) == len({r.window_start for r in rows})
+    assert all(r.window_start.hour != 15 for r in rows)

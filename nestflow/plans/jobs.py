@@ -63,14 +63,20 @@ def stats_rows(good: DataFrame, labels: RunLabels) -> DataFrame:
     return good.select(*tm.stats_table_row(F.col(tm.STATS), F.lit(labels.run_time)))
 
 
-def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame, *, stats_table: str,
-                  failure_table: str, log_dir: str, labels: RunLabels = RunLabels()) -> BatchRun:
+def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame | None, *, stats_table: str,
+                  failure_table: str, log_dir: str, labels: RunLabels = RunLabels(),
+                  slogan_map: DataFrame | None = None) -> BatchRun:
     """The whole batch job over ``lines`` (``line_id``, ``line``) and the slogan table.
 
+    Pass ``slogan_map`` (one row per ``teamName``) instead of ``slogans`` when
+    the slogans come from a file; with neither, the slogan source counts as
+    unusable and every record that reaches the slogan step fails there.
     Both target tables must exist; nothing is written otherwise.
     """
     require_tables(spark, stats_table, failure_table)
-    tagged = tm.outputs_only(line_outcomes(lines, "line", tm.slogan_table(slogans)), ["line_id"]) \
+    lookup_map = slogan_map if slogan_map is not None else (
+        tm.slogan_table(slogans) if slogans is not None else None)
+    tagged = tm.outputs_only(line_outcomes(lines, "line", lookup_map), ["line_id"]) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = split(tagged)
@@ -86,6 +92,24 @@ def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame, *,
     return BatchRun(outcomes, counts)
 
 
+def run_batch_job_from_files(spark: SparkSession, lines_path: str, slogan_file: str, *, stats_table: str,
+                             failure_table: str, log_dir: str, labels: RunLabels = RunLabels()) -> BatchRun:
+    """The batch job reading its two inputs from files.
+
+    ``lines_path`` holds JSON-lines team files; a line's id is its position in
+    the read (stable for a given set of files). ``slogan_file`` is the one-line
+    JSON object of team name to slogan; if it is unusable (zero or several
+    lines, not an object of strings), every record reaching the slogan step
+    fails with ``IllegalStateException``.
+    """
+    from nestflow.sources import files
+    lines = files.read_lines(spark, lines_path).withColumn("line_id", F.monotonically_increasing_id())
+    docs = files.read_documents(spark, slogan_file).withColumn("file_id", F.lit(0).cast("bigint"))
+    slogan_map = slogan_file_map(docs.select("file_id", "body"), 0)
+    return run_batch_job(spark, lines.select("line_id", "line"), None, stats_table=stats_table,
+                         failure_table=failure_table, log_dir=log_dir, labels=labels, slogan_map=slogan_map)
+
+
 def outcome_counts(tagged: DataFrame) -> dict[str, int]:
     """Good rows and failures per step, in one aggregation."""
     step = F.col(f"{FAILURE}.pipelineStep")

@@ -55,3 +55,37 @@ def test_executor_logging_gathers_nothing(spark, sf0001):
     audit = jobs.format_failure_rows(spark, sf0001)
     logs.log_on_executors(audit)
     assert audit.count() > 0
+
+
+def test_batch_job_from_files(spark):
+    import uuid
+
+    from nestflow.sinks import tables
+    folder, slogan_dir = scratch_path(spark, "in"), scratch_path(spark, "slogans")
+    # Made-up inputs for the test: two team lines, one malformed, and a one-line slogan file.
+    write(folder, "teams.ndjson", GOOD + "\n" + BAD + "\n" + GOOD.replace('"A"', '"C"') + "\n")
+    write(slogan_dir, "slogans.json", '{"A": "Allez"}\n')
+    stats, fails = f"s_{uuid.uuid4().hex[:8]}", f"f_{uuid.uuid4().hex[:8]}"
+    tables.create_stats_table(spark, stats, scratch_path(spark, stats))
+    tables.create_failure_table(spark, fails, scratch_path(spark, fails))
+    run = jobs.run_batch_job_from_files(spark, folder, f"{slogan_dir}/slogans.json", stats_table=stats,
+                                        failure_table=fails, log_dir=scratch_path(spark, "log"))
+    assert run.counts == {"input_lines": 3, "good_rows": 1, "failed_deserialize": 1, "failed_validate": 0,
+                          "failed_compute": 0, "failed_slogan": 1}
+    assert spark.table(stats).first().teamSlogan == "Allez"
+    assert sorted(r.pipelineStep for r in spark.table(fails).collect()) == ["Add team slogan", "Deserialize"]
+
+
+def test_batch_job_with_an_unusable_slogan_file(spark):
+    import uuid
+
+    from nestflow.sinks import tables
+    folder, slogan_dir = scratch_path(spark, "in"), scratch_path(spark, "slogans")
+    write(folder, "teams.ndjson", GOOD + "\n")
+    write(slogan_dir, "slogans.json", '{"A": "Allez"}\n{"B": "Go"}\n')
+    stats, fails = f"s_{uuid.uuid4().hex[:8]}", f"f_{uuid.uuid4().hex[:8]}"
+    tables.create_stats_table(spark, stats, scratch_path(spark, stats))
+    tables.create_failure_table(spark, fails, scratch_path(spark, fails))
+    jobs.run_batch_job_from_files(spark, folder, f"{slogan_dir}/slogans.json", stats_table=stats,
+                                  failure_table=fails, log_dir=scratch_path(spark, "log"))
+    assert [r.exceptionType for r in spark.table(fails).collect()] == ["IllegalStateException"]

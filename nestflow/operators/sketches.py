@@ -73,7 +73,7 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, *, k: int | None =
     partial = df.select(col).mapInPandas(summarize, schema)
     total = df.agg(F.count(F.lit(1))).scalar()
     merged = partial.groupBy("key", "is_null").agg(F.sum("count").alias("records"))
-    floor = F.lit(min_share) * total - total / F.lit(k + 1)
+    floor = F.lit(min_share - 1 / (k + 1)) * total
     return (merged.filter(F.col("records") >= floor)
             .select(F.when(~F.col("is_null"), F.col("key")).alias(col),
                     F.col("records").cast("bigint").alias("records")))

@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<folder>/<name>.parquet``, spread over the cores."""
-    return spread_small_input(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+# Tables whose rows carry nested scorer lists or JSON text, where per-row work dominates.
+HEAVY_ROW_TABLES = frozenset({"team_records", "team_feed", "topic_messages", "team_documents"})
+
+
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool | None = None) -> DataFrame:
+    """The table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    Tables with heavy rows are spread over the cores when they arrive as one
+    split (see ``spread_small_input``); ``spread`` overrides that choice.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread if spread is not None else name in HEAVY_ROW_TABLES:
+        return spread_small_input(df)
+    return df
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:

@@ -227,3 +227,15 @@ FEED_FILE_HEALTH_COUNTS_SQL = """
 SELECT file_path, count(*) AS lines, min(received_at) AS received_at
 FROM team_feed GROUP BY file_path
 """
+
+
+def json_line_file_outcomes(spark: SparkSession, path: str, slogans: DataFrame) -> DataFrame:
+    """Per line of the JSON-lines files under ``path``: the team columns of the transform.
+
+    Lines are keyed by the file they came from and their 1-based line number,
+    read from the files themselves.
+    """
+    from nestflow.sources import files
+    lines = files.read_numbered_lines(spark, path)
+    tagged = line_outcomes(lines, "line", tm.slogan_table(slogans))
+    return flat_outcomes(tagged, ["file_path", "line_no"])

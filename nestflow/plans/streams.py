@@ -26,12 +26,24 @@ TOPIC_OUTCOME_DDL = ("topic STRING, partition_no INT, msg_offset BIGINT, " + TEA
 TEAM_COLUMNS = [c.split()[0] for c in TEAM_COLUMNS_DDL.split(", ")]
 
 
+# Output folder of the topic job per (application, data folder), reused by later calls.
+_TOPIC_OUTPUTS: dict[tuple[str, str], str] = {}
+
+
 def run_topic_stream(spark: SparkSession, folder: str) -> str:
-    """Run the topic job over everything available; return its output folder."""
-    out = scratch_path(spark, "topic-job")
+    """Bring the topic job up to date with everything available; return its output folder.
+
+    Within one Spark application the job keeps one output folder and
+    checkpoint per data folder: a later call resumes from the checkpoint and
+    processes only messages it has not committed, so the reports below share
+    one run of the job instead of each repeating it.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    out = _TOPIC_OUTPUTS.get(key) or scratch_path(spark, "topic-job")
     messages = st.read_stored_stream(spark, folder, "topic_messages", st.TOPIC_SCHEMA)
     slogans = tm.slogan_table(read_table(spark, folder, "team_slogans"))
     st.run_topic_job(messages, slogans, out, f"{out}/_checkpoint")
+    _TOPIC_OUTPUTS[key] = out
     return out
 
 

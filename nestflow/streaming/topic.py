@@ -62,6 +62,11 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets)
            .option("includeHeaders", "true").load())
+    return kafka_records_as_messages(raw)
+
+
+def kafka_records_as_messages(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (key, value, topic, partition, offset, timestamp, headers) as topic messages."""
     produced = F.filter(F.col("headers"), lambda h: h["key"] == "produced_at")
     return raw.select(
         F.col("topic"), F.col("partition").alias("partition_no"), F.col("offset").alias("msg_offset"),

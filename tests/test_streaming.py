@@ -102,3 +102,29 @@ def test_watermark_drops_late_messages_and_emits_closed_windows(spark):
     # watermark is 13:10 after the last message.
     assert len(rows) == len({r.window_start for r in rows})
     assert all(r.window_start.hour != 15 for r in rows)
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, sf0001):
+    from nestflow.operators.failures import RunLabels
+    msgs = read_table(spark, sf0001, "topic_messages")
+    tagged = jobs.line_outcomes(msgs, "value", tm.slogan_table(read_table(spark, sf0001, "team_slogans")))
+    out = scratch_path(spark, "replay")
+    extra = ["msg_key", "produced_at", "appended_at"]
+    for _ in range(2):
+        st.write_batch_outputs(tagged, out, 7, st.MESSAGE_KEYS, extra, RunLabels())
+    assert spark.read.parquet(f"{out}/outcomes").count() == msgs.count()
+
+
+def test_kafka_rows_map_to_topic_messages(spark):
+    import datetime as dt
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int, headers array<struct<key: string, value: binary>>")
+    t = dt.datetime(2026, 9, 1, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up Kafka records for the test: one with a producer-time header, one without.
+    rows = [(b"A", b'{"teamName": "A"}', "teams", 3, 41, t, 0, [("produced_at", b"2026-09-01 11:00:00")]),
+            (None, b"null", "teams", 3, 42, t, 0, [])]
+    got = st.kafka_records_as_messages(spark.createDataFrame(rows, schema)).orderBy("msg_offset").collect()
+    assert got[0].msg_key == "A" and got[0].value == '{"teamName": "A"}' and got[0].partition_no == 3
+    assert got[0].produced_at.hour == 11 and got[1].produced_at == got[1].appended_at
+    assert [f.name for f in st.kafka_records_as_messages(spark.createDataFrame(rows, schema)).schema] == [
+        c.split()[0] for c in st.TOPIC_SCHEMA.split(", ")]

@@ -7,7 +7,8 @@ exception class, its message and the rendered input. A bad row never fails
 the job.
 
 Hooks: ``on_setup`` runs once per Python worker process (for example, to open
-a client), ``on_batch`` once per Arrow batch (for example, to log progress).
+a client), ``on_partition`` once at the start of each partition's task, and
+``on_batch`` once per Arrow batch (for example, to log progress).
 A side value is broadcast once and handed to the function with every row.
 """
 
@@ -60,6 +61,7 @@ def _setup_once(token: str, on_setup: Callable[[], None] | None) -> None:
 
 def map_guarded(df: DataFrame, fn: Callable[..., Any], result_type: str, step: str, *,
                 on_setup: Callable[[], None] | None = None,
+                on_partition: Callable[[], None] | None = None,
                 on_batch: Callable[[pd.DataFrame], None] | None = None,
                 side_value: Any = None) -> DataFrame:
     """Apply ``fn(row)`` (or ``fn(row, side)``) to every row, capturing exceptions.
@@ -81,6 +83,8 @@ def map_guarded(df: DataFrame, fn: Callable[..., Any], result_type: str, step: s
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         _setup_once(token, on_setup)
+        if on_partition is not None:
+            on_partition()
         shared = side.value if side is not None else None
         for batch in batches:
             if on_batch is not None:

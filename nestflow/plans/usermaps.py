@@ -59,14 +59,18 @@ def _open_client() -> None:
     logging.getLogger("nestflow.usermaps").info("worker setup: client opened")
 
 
+def _start_partition() -> None:
+    logging.getLogger("nestflow.usermaps").info("partition started")
+
+
 def _log_batch(batch) -> None:
     logging.getLogger("nestflow.usermaps").info("processing a batch of %d rows", len(batch))
 
 
 def map_with_setup_hooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The guarded map with a once-per-worker setup action and a per-batch action."""
+    """The guarded map with per-worker setup, per-partition and per-batch actions."""
     mapped = pymaps.map_guarded(_records(spark, folder), top_scorer_share, "double", STEP_USER_MAP,
-                                on_setup=_open_client, on_batch=_log_batch)
+                                on_setup=_open_client, on_partition=_start_partition, on_batch=_log_batch)
     return _flat(mapped)
 
 

@@ -103,21 +103,25 @@ def test_guarded_map_turns_exceptions_into_failures(spark):
     assert rows[4].failure.pipelineStep == "Share"
 
 
-def test_hooks_run_per_worker_and_per_batch(spark):
+def test_hooks_run_per_worker_partition_and_batch(spark):
     setups = spark.sparkContext.accumulator(0)
+    partitions = spark.sparkContext.accumulator(0)
     batches = spark.sparkContext.accumulator(0)
 
     def on_setup():
         setups.add(1)
 
+    def on_partition():
+        partitions.add(1)
+
     def on_batch(batch):
         batches.add(1)
 
     raw = records_from_literals(spark, [("A", 1, [("x", "y", 1, 0, 0)])] * 10).repartition(3)
     out = pymaps.map_guarded(raw, usermaps.top_scorer_share, "double", "Share",
-                             on_setup=on_setup, on_batch=on_batch)
+                             on_setup=on_setup, on_partition=on_partition, on_batch=on_batch)
     assert out.count() == 10
-    assert 1 <= setups.value <= 3 and batches.value >= 1
+    assert 1 <= setups.value <= 3 and partitions.value == 3 and batches.value >= 1
 
 
 def test_side_value_is_visible_to_every_row(spark, sf001):

@@ -143,3 +143,14 @@ def test_flat_columns_have_the_declared_types(spark):
     assert types["teamScore"] == "int" and types["teamTotalGoals"] == "bigint"
     assert types["top_goals"] == "int" and types["best_assists"] == "int"
     assert df.filter(F.col("pipelineStep").isNull()).count() == 1
+
+
+def test_lookup_beyond_the_broadcast_bound_gives_the_same_rows(spark, odd):
+    from nestflow.sources.tables import read_table
+    raw = read_table(spark, odd, "team_records")
+    dim = tm.slogan_table(read_table(spark, odd, "team_slogans"))
+    small = tm.team_stats(raw, dim).select(*tm.flat_stats(["record_id"]))
+    large = tm.team_stats(raw, dim, max_broadcast_rows=0).select(*tm.flat_stats(["record_id"]))
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0

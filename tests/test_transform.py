@@ -149,8 +149,15 @@ def test_lookup_beyond_the_broadcast_bound_gives_the_same_rows(spark, odd):
     from nestflow.sources.tables import read_table
     raw = read_table(spark, odd, "team_records")
     dim = tm.slogan_table(read_table(spark, odd, "team_slogans"))
-    small = tm.team_stats(raw, dim).select(*tm.flat_stats(["record_id"]))
-    large = tm.team_stats(raw, dim, max_broadcast_rows=0).select(*tm.flat_stats(["record_id"]))
-    plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    small = tm.team_stats(raw, dim).select(*tm.flat_stats(["record_id"])).collect()
+    # Without the hint and with Spark's own size threshold off, the lookup is a shuffle join.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = tm.team_stats(raw, dim, max_broadcast_rows=0).select(*tm.flat_stats(["record_id"]))
+        assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+        rows = large.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, small)) == sorted(map(tuple, rows))

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 3600
-
-
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int, sums: list[str],
-               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """One row per session: key, session_start, session_end, messages and the summed columns."""
+               bucket_seconds: int | None = None) -> DataFrame:
+    """One row per session: key, session_start, session_end, messages and the summed columns.
+
+    Buckets (default: the gap length) only decide how the work is spread; any
+    size gives the same sessions. Smaller buckets mean smaller window
+    partitions and more rows in the per-key bucket summary.
+    """
+    bucket_seconds = bucket_seconds or gap_seconds
     micros = F.unix_micros(F.col(ts))
     ev = events.select(key, ts, *sums).withColumn("_b", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
     within = Window.partitionBy(key, "_b").orderBy(ts)

@@ -82,6 +82,8 @@ def test_sessions_match_brute_force(spark):
             events.append((key, t, rnd.randint(0, 9)))
     events.append(("a", events[-1][1], 1))  # a repeated timestamp
     df = spark.createDataFrame(events, "k string, ts timestamp, v long")
-    got = {(r.k, r.session_start): (r.session_end, r.messages, r.v)
-           for r in sessions.sessionize(df, "k", "ts", 30 * 60, ["v"]).collect()}
-    assert got == brute_sessions(events, 30 * 60)
+    want = brute_sessions(events, 30 * 60)
+    for bucket in (None, 60, 7200, 86400):
+        got = {(r.k, r.session_start): (r.session_end, r.messages, r.v)
+               for r in sessions.sessionize(df, "k", "ts", 30 * 60, ["v"], bucket_seconds=bucket).collect()}
+        assert got == want, bucket

@@ -68,3 +68,22 @@ def test_reconciliation_accounts_for_every_line(spark, odd):
     bad = sum(1 for x in read_table(spark, odd, "team_feed").select("line").collect()
               if ref.team_line(x.line) is None)
     assert r.failed_deserialize == bad
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_slogan_file_changes_match_brute_force(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    files = sorted(read_table(spark, folder, "slogan_files").collect(), key=lambda r: (r.written_at, r.file_id))
+    usable = [(f.file_id, ref.string_map(f.body)[1]) for f in files if ref.string_map(f.body)[0]]
+    want = set()
+    for (prev_id, prev), (cur_id, cur) in zip(usable, usable[1:]):
+        for name in set(prev) | set(cur):
+            if name not in prev:
+                want.add((cur_id, prev_id, name, "added"))
+            elif name not in cur:
+                want.add((cur_id, prev_id, name, "removed"))
+            elif prev[name] != cur[name]:
+                want.add((cur_id, prev_id, name, "changed"))
+    got = {(r.file_id, r.previous_file_id, r.teamName, r.change)
+           for r in feeds.slogan_file_changes(spark, folder).collect()}
+    assert got == want

@@ -9,8 +9,8 @@ Kiveris et al. (2014, "Connected Components in MapReduce and Beyond"): each
 round re-links nodes towards the smallest node they can see, keeping the
 graph's connectivity, until the edges form a forest of stars whose centres
 are the components' smallest members. Each step is a grouped minimum and a
-join; the edge set is checkpointed after each step, so lineage stays short and
-a lost executor only costs the current step.
+join; the edge set is checkpointed after each round, so lineage stays short and
+a lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -41,8 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
     pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
     pairs = pairs.checkpoint()
     while True:
-        pairs = _large_star(pairs).checkpoint()
-        pairs = _small_star(pairs).checkpoint()
+        pairs = _small_star(_large_star(pairs)).checkpoint()
         if _is_star_forest(pairs):
             break
     centres = pairs.select(F.col("u").alias("_n"), F.col("v").alias("_c"))

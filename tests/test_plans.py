@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from nestflow.plans import feeds, history, records
 
 
@@ -54,6 +56,24 @@ def test_day_reports_use_utc_days_in_any_session_time_zone(spark, sf001):
         assert_same(deadletters.failure_rate_by_day(spark, sf001), sf001, deadletters.FAILURE_RATE_BY_DAY_SQL)
         day = history.latest_load_day(history._history(spark, sf001))
         assert history.stats_for_day(spark, sf001, day).count() == \
-            history._history(spark, sf001).filter(history.day_of(history.F.col("ingestionDate")) == day).count()
+            history._history(spark, sf001).filter(history.day_of(F.col("ingestionDate")) == day).count()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_day_read_prunes_partitions_of_the_stats_table(spark, sf0001):
+    import uuid
+
+    from nestflow.functions.times import utc_day
+    from nestflow.session import scratch_path
+    from nestflow.sinks import tables
+    from nestflow.sources.tables import read_table
+    name = f"stats_{uuid.uuid4().hex[:8]}"
+    tables.create_stats_table(spark, name, scratch_path(spark, name))
+    old = read_table(spark, sf0001, "stat_history").withColumn("ingestionDay", utc_day("ingestionDate"))
+    tables.append_by_name(spark, name, old)
+    day = history.latest_load_day(old)
+    df = history.rows_of_day(spark.table(name), day)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingestionDay" in text and "ingestionDay#" in text.split("PartitionFilters")[1][:200]
+    assert df.count() == old.filter(F.col("ingestionDay") == day).count()

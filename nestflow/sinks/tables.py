@@ -67,3 +67,19 @@ def overwrite_day(spark: SparkSession, table: str, rows: DataFrame, day: dt.date
                   f"BY NAME SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
+
+
+def compact_day(spark: SparkSession, table: str, day: dt.date, files: int) -> None:
+    """Rewrite one ``ingestionDay`` partition of ``table`` as ``files`` files, keeping every row.
+
+    The partition's rows are checkpointed to the shared checkpoint folder
+    first: that cuts the read from the table, which Spark will not overwrite
+    while reading it.
+    """
+    from pyspark.sql import functions as F
+
+    from nestflow.session import ensure_checkpoint_dir
+    require_tables(spark, table)
+    ensure_checkpoint_dir(spark)
+    rows = spark.table(table).filter(F.col("ingestionDay") == F.lit(day)).checkpoint()
+    overwrite_day(spark, table, rows.repartition(files), day)

@@ -194,3 +194,21 @@ def test_feed_file_health_adds_up(spark, odd):
         "lines": totals.input_lines}
     assert_same(health.select("file_path", "lines", "received_at"), odd, plan_jobs.FEED_FILE_HEALTH_COUNTS_SQL)
     assert health.filter(F.col("days_late") < 0).count() == 0
+
+
+def test_compacting_a_day_keeps_every_row_in_fewer_files(spark, sf0001):
+    import glob
+
+    name = fresh_stats_table(spark)
+    from nestflow.functions.times import utc_day
+    old = read_table(spark, sf0001, "stat_history").withColumn("ingestionDay", utc_day("ingestionDate"))
+    day = old.groupBy("ingestionDay").count().orderBy(F.col("count").desc()).first().ingestionDay
+    for _ in range(3):
+        tables.append_by_name(spark, name, old.repartition(4))
+    before = spark.table(name).collect()
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first().data_type
+    tables.compact_day(spark, name, day, 1)
+    after = spark.table(name).collect()
+    assert sorted(map(str, before)) == sorted(map(str, after))
+    day_files = glob.glob(f"{location.replace('file:', '')}/ingestionDay={day.isoformat()}/*.parquet")
+    assert len(day_files) == 1

@@ -128,3 +128,16 @@ def test_kafka_rows_map_to_topic_messages(spark):
     assert got[0].produced_at.hour == 11 and got[1].produced_at == got[1].appended_at
     assert [f.name for f in st.kafka_records_as_messages(spark.createDataFrame(rows, schema)).schema] == [
         c.split()[0] for c in st.TOPIC_SCHEMA.split(", ")]
+
+
+def test_continuous_topic_job_processes_then_stops(spark, sf0001):
+    out = scratch_path(spark, "continuous")
+    messages = st.read_stored_stream(spark, sf0001, "topic_messages", st.TOPIC_SCHEMA)
+    slogans = tm.slogan_table(read_table(spark, sf0001, "team_slogans"))
+    query = st.run_topic_job(messages, slogans, out, f"{out}/_ck", available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    distinct = read_table(spark, sf0001, "topic_messages").select(*st.MESSAGE_KEYS).distinct().count()
+    assert spark.read.parquet(f"{out}/outcomes").count() == distinct

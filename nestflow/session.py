@@ -41,12 +41,16 @@ def build_session(master: str | None = None, app_name: str = "nestflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
+    """The shared folder for checkpoints and intermediate outputs.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a ``_nestflow_checkpoints`` folder under the session's
+    ``spark.sql.warehouse.dir``, which is shared storage on a cluster.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep intermediate "
-            "state need a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_nestflow_checkpoints"
     return root.rstrip("/")
 
 

@@ -97,3 +97,33 @@ def test_json_lines_follow_the_rules(spark, lines):
             row.teamName, row.teamScore,
             None if row.scorers is None else [None if s is None else tuple(s) for s in row.scorers])
         assert got == want, lines[row.line_id]
+
+
+@st.composite
+def slogan_documents(draw):
+    import json
+    keys = st.sampled_from(["A", "B", "a", " A", "é", ""])
+    values = st.one_of(st.sampled_from(['"x"', '""', "null", '"\\u00e9t\\u00e9"', "5", "[1]"]),
+                       st.text(alphabet="ab cç", max_size=4).map(json.dumps))
+    pairs = draw(st.lists(st.tuples(keys, values), max_size=5))
+    body = "{" + ", ".join(f"{json.dumps(k)}: {v}" for k, v in pairs) + "}"
+    return draw(st.sampled_from(["", "\n", "  ", "\n\n"])) + body + draw(
+        st.sampled_from(["", "\n", " x", "\n{}", "  \n"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(slogan_documents(), min_size=1, max_size=20))
+def test_slogan_documents_follow_the_rules(spark, bodies):
+    from pyspark.sql import functions as F
+
+    from nestflow.operators import parsing
+    from tests import rule_parsers as ref
+    df = spark.createDataFrame(list(enumerate(bodies)), "file_id long, body string")
+    rows = parsing.string_map_rows(df, F.col("body")).collect()
+    for i, body in enumerate(bodies):
+        ok, mapping = ref.string_map(body)
+        mine = [r for r in rows if r.file_id == i]
+        if ok:
+            assert {r.teamName: r.teamSlogan for r in mine} == mapping and len(mine) == len(mapping), body
+        else:
+            assert [(r.ok, r.teamName) for r in mine] == [(False, None)], body

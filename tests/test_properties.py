@@ -127,3 +127,31 @@ def test_slogan_documents_follow_the_rules(spark, bodies):
             assert {r.teamName: r.teamSlogan for r in mine} == mapping and len(mine) == len(mapping), body
         else:
             assert [(r.ok, r.teamName) for r in mine] == [(False, None)], body
+
+
+@st.composite
+def array_documents(draw):
+    elements = draw(st.lists(st.one_of(st.just("null"),
+                                       team_lines().map(lambda line: line[:line.rindex("}") + 1])), max_size=4))
+    sep = draw(st.sampled_from([", ", ",\n  "]))
+    body = "[" + sep.join(elements) + "]"
+    return draw(st.sampled_from([body, "  " + body + "\n", body + " x", body[1:-1] if elements else "{}"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(array_documents(), min_size=1, max_size=15))
+def test_array_documents_follow_the_rules(spark, bodies):
+    from nestflow.operators import parsing
+    from tests import rule_parsers as ref
+    df = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    rows = parsing.explode_team_documents(df, "body").collect()
+    for i, body in enumerate(bodies):
+        want = ref.team_array(body)
+        mine = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.element_pos or 0)
+        if want is None:
+            assert [(r.element_pos, r.malformed) for r in mine] == [(None, True)], body
+        else:
+            got = [None if r.malformed else (r.teamName, r.teamScore, None if r.scorers is None
+                                             else [None if s is None else tuple(s) for s in r.scorers])
+                   for r in mine]
+            assert got == want, body

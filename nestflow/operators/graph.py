@@ -1,82 +1,63 @@
-"""Connected components of an undirected graph held as DataFrames.
+"""Connected components of an undirected graph of 64-bit node ids.
 
-Members of one group (for example, the players of one scorer list) are linked
-through the group's smallest member, a star, so a group of n members adds n - 1
-edges instead of n * (n - 1) / 2 pairs.
-
-Components are found with the alternating large-star / small-star rounds of
-Kiveris et al. (2014, "Connected Components in MapReduce and Beyond"): each
-round re-links nodes towards the smallest node they can see, keeping the
-graph's connectivity, until the edges form a forest of stars whose centres
-are the components' smallest members. Each step is a grouped minimum and a
-join; the edge set is checkpointed after each round, so lineage stays short and
-a lost executor only costs the current round.
+Every task joins the edges it holds into stars around their smallest node, with arrays and
+no further shuffle. A node that several tasks have seen links the centres of its stars; those
+links are a smaller graph, which is solved in the same way until it fits one task. No step
+gathers the neighbours of a node or the members of a component.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-from nestflow.session import ensure_checkpoint_dir
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nestflow.session import store
 
-def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Undirected edges (src, dst) linking each group's members to its smallest member."""
-    hubs = members.groupBy(group).agg(F.min(node).alias("_hub"))
-    linked = members.join(hubs, group).filter(F.col(node) != F.col("_hub"))
-    one_way = linked.select(F.col("_hub").alias("src"), F.col(node).alias("dst"))
-    both = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+# Edges that one task joins in memory: 16 bytes each, and a few times that while it works.
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """``(node, component)``: component = the smallest node reachable from the node.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """``(node, component)`` for every node of ``edges``; the component is its smallest node.
 
-    ``nodes`` has one column ``node`` (distinct); ``edges`` has ``src`` and
-    ``dst`` in either or both directions. Node values only need to be
-    orderable (structs work).
+    ``edges`` has the long columns ``src`` and ``dst``, in either direction and with repeats.
+    An edge from a node to itself makes the node part of the result.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
-    pairs = pairs.checkpoint()
+    edges = store(edges.select("src", "dst"), "edges")
+    tasks = max(1, -(-edges.count() // edges_per_task))
+    stars = edges.repartition(tasks).mapInArrow(_join_edges, "node long, component long")
+    if tasks == 1:
+        return stars
+    stars = store(stars, "stars")
+    nearest = store(stars.groupBy("node").agg(F.min("component").alias("centre")), "centres")
+    links = (stars.join(nearest, "node").filter("component <> centre")
+             .select(F.col("component").alias("src"), F.col("centre").alias("dst")).distinct())
+    joined = store(connected_components(links, edges_per_task), "joined")
+    return (nearest.join(joined.withColumnRenamed("node", "centre"), "centre", "left")
+            .select("node", F.coalesce("component", "centre").alias("component")))
+
+
+def _join_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = [(b["src"].to_numpy(), b["dst"].to_numpy()) for b in batches if len(b)]
+    if not columns:
+        return
+    src, dst = (np.concatenate(c) for c in zip(*columns))
+    nodes, places = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    root = np.arange(len(nodes))
+    a, b = places[:len(src)], places[len(src):]
     while True:
-        pairs = _small_star(_large_star(pairs)).checkpoint()
-        if _is_star_forest(pairs):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        if not apart.any():
             break
-    centres = pairs.select(F.col("u").alias("_n"), F.col("v").alias("_c"))
-    return (nodes.join(centres, nodes[node] == centres["_n"], "left")
-            .select(F.col(node), F.coalesce(F.col("_c"), F.col(node)).alias("component")))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("u").alias("src"), F.col("v").alias("dst")).unionByName(
-        pairs.select(F.col("v").alias("src"), F.col("u").alias("dst")))
-
-
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are re-linked to its smallest neighbour (or itself)."""
-    adj = _both_ways(pairs)
-    smallest = adj.groupBy("src").agg(F.min("dst").alias("_m"))
-    linked = adj.join(smallest, "src").filter(F.col("dst") > F.col("src"))
-    return (linked.select(F.col("dst").alias("u"), _least(F.col("src"), F.col("_m")).alias("v"))
-            .filter(F.col("u") != F.col("v")).distinct())
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours are re-linked to the smallest among them."""
-    lower = _both_ways(pairs).filter(F.col("dst") <= F.col("src"))
-    smallest = lower.groupBy("src").agg(F.min("dst").alias("_m"))
-    neighbours = lower.join(smallest, "src").select(F.col("dst").alias("u"), F.col("_m").alias("v"))
-    selves = smallest.select(F.col("src").alias("u"), F.col("_m").alias("v"))
-    return neighbours.unionByName(selves).filter(F.col("u") != F.col("v")).distinct()
-
-
-def _is_star_forest(pairs: DataFrame) -> bool:
-    """True when no edge points at a node that itself points elsewhere."""
-    sources = pairs.select(F.col("u").alias("v")).distinct()
-    return pairs.join(sources, "v", "left_semi").limit(1).count() == 0
-
-
-def _least(a: Column, b: Column) -> Column:
-    return F.when(b.isNull() | (a <= b), a).otherwise(b)
+        a, b = low[apart], high[apart]
+        np.minimum.at(root, b, a)
+        while not np.array_equal(further := root[root], root):
+            root = further
+    for start in range(0, len(nodes), 100_000):
+        part = slice(start, start + 100_000)
+        yield pa.RecordBatch.from_pydict({"node": nodes[part], "component": nodes[root[part]]})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nestflow.functions.arrays import array_sum
 from nestflow.operators import graph, sketches
 from nestflow.operators import teams as tm
+from nestflow.session import store
 from nestflow.sources.tables import read_table
 
 
@@ -121,14 +122,23 @@ def approx_team_goal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_teammate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Players linked by sharing a scorer list, grouped into connected components."""
-    ap = appearances(spark, folder).filter(F.col("firstName").isNotNull() & F.col("lastName").isNotNull())
-    members = ap.select("record_id", F.struct("lastName", "firstName").alias("node")).distinct()
-    nodes = members.select("node").distinct()
-    edges = graph.star_edges(members, "record_id", "node")
-    comp = graph.connected_components(nodes, edges, "node")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return (comp.join(sizes, "component")
-            .select(F.col("node.firstName").alias("firstName"), F.col("node.lastName").alias("lastName"),
-                    F.col("component.firstName").alias("component_first"),
-                    F.col("component.lastName").alias("component_last"), "size"))
+    """Players linked by sharing a scorer list, grouped into connected components.
+
+    Names are worked on as 64-bit hashes and looked up once at the end.
+    """
+    first, last = F.col("s.scorerFirstName"), F.col("s.scorerLastName")
+    named = F.filter("scorers", lambda s: s["scorerFirstName"].isNotNull() & s["scorerLastName"].isNotNull())
+    listed = (read_table(spark, folder, "team_records").select(named.alias("scorers"))
+              .select(F.explode("scorers").alias("s"), F.col("scorers")[0].alias("mate")))
+    listed = listed.select(
+        F.xxhash64(last, first).alias("src"), last.alias("lastName"), first.alias("firstName"),
+        F.xxhash64("mate.scorerLastName", "mate.scorerFirstName").alias("dst")).distinct()
+    listed = store(listed, "teammates")
+    found = graph.connected_components(listed.select("src", "dst"))
+    names = store(listed.select(F.col("src").alias("node"), "lastName", "firstName").distinct()
+                  .join(found, "node").select("component", "lastName", "firstName"), "players")
+    groups = store(names.groupBy("component").agg(
+        F.min(F.struct("lastName", "firstName")).alias("c"), F.count(F.lit(1)).alias("size")), "components")
+    return (names.join(groups, "component")
+            .select("firstName", "lastName", F.col("c.firstName").alias("component_first"),
+                    F.col("c.lastName").alias("component_last"), "size"))

@@ -48,12 +48,21 @@ def test_teammate_components_match_union_find(spark, sf001):
 
 
 def test_components_on_a_long_chain(spark):
-    # A path 0-1-2-...-199 as pairs: the slowest shape for plain label propagation.
-    members = spark.createDataFrame([(i, i) for i in range(200)] + [(i, i + 1) for i in range(199)],
-                                    "grp long, node long")
-    edges = graph.star_edges(members, "grp", "node")
-    comp = graph.connected_components(members.select("node").distinct(), edges, "node")
-    assert {r.component for r in comp.collect()} == {0}
+    # A path 0-1-2-...-199: the slowest shape for plain label propagation.
+    edges = spark.createDataFrame([(i + 1, i) for i in range(199)], "src long, dst long")
+    assert {(r.node, r.component) for r in graph.connected_components(edges).collect()} == {(i, 0) for i in range(200)}
+
+
+def test_components_over_several_tasks_match_one_task(spark):
+    rng = random.Random(4)
+    # One node with many neighbours, a sparse random graph, a loop and a repeated edge.
+    pairs = [(7, n) for n in range(100, 160)] + [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(110)]
+    pairs += [(5, 5), (7, 100)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    want = union_find_components(pairs)
+    for size in (1000, 20):
+        got = {r.node: r.component for r in graph.connected_components(edges, edges_per_task=size).collect()}
+        assert got == {node: component for node, (component, _) in want.items()}
 
 
 def brute_sessions(events, gap):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from nestflow.llm import prefix_tree
 from nestflow.llm.shingles import shingle_sets
-from nestflow.llm.storage import keep_possible, key_filter, read_table
+from nestflow.llm.storage import keep_possible, key_filter, read_table, without_ids
 from nestflow.operators.graph import connected_components
 from nestflow.session import store
 
@@ -44,6 +44,13 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return similar_text_components(read_table(spark, folder, "documents"))
 
 
+def one_of_each_component(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that link to a smaller id, with all their columns."""
+    found = similar_text_components(docs, id_column, text_column)
+    dropped = store(found.filter(F.col(id_column) != F.col("component_id")).select(id_column).distinct(), "dropped")
+    return without_ids(docs, dropped, id_column)
+
+
 def similar_text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             width: int = 5, percent: int = 80) -> DataFrame:
     """``(id, n_shingles, component_id)``, one row per input row.

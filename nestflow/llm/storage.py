@@ -20,15 +20,29 @@ def key_filter(keys: DataFrame, key: str) -> DataFrame:
             .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
 
 
-def keep_possible(df: DataFrame, bits: DataFrame, key: Column) -> DataFrame:
+def keep_possible(df: DataFrame, bits: DataFrame, key: Column, others: bool = False) -> DataFrame:
     """The rows whose key may be in the bit set: all that are, and a few that are not.
 
     It drops rows where they are read, before a join by the exact key shuffles the rest.
+    With ``others`` all rows stay and a column ``possible`` tells them apart.
     """
     slot = F.xxhash64(key)
-    return (df.withColumn("_word", _word(slot)).withColumn("_bit", _bit(slot))
-            .join(F.broadcast(bits), "_word").filter("getbit(_bits, _bit) = 1")
-            .drop("_word", "_bit", "_bits"))
+    found = (df.withColumn("_word", _word(slot)).withColumn("_bit", _bit(slot))
+             .join(F.broadcast(bits), "_word", "left" if others else "inner")
+             .withColumn("possible", F.expr("coalesce(getbit(_bits, _bit) = 1, false)"))
+             .drop("_word", "_bit", "_bits"))
+    return found if others else found.filter("possible").drop("possible")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """The rows of ``docs`` whose id is not in the one column of ``ids``.
+
+    Only rows whose id may be in it are shuffled. Rows without an id stay.
+    """
+    marked = keep_possible(docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id")),
+                           key_filter(ids.toDF("id"), "id"), F.col("id"), others=True)
+    found = marked.filter("possible").join(ids.toDF("id"), "id", "left_anti")
+    return marked.filter("not possible").select("row.*").unionByName(found.select("row.*"))
 
 
 def _word(slot: Column) -> Column:

@@ -177,34 +177,41 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``(token, size, key, n, sketch)``: the sets that hold each shared rare n-gram.
+    """``(token, size, tokens, key, n, sketch)``: the sets that hold each shared rare n-gram.
 
-    N-grams held by exactly the same sets, as those of one repeated passage, make one bucket.
+    N-grams held by exactly the same sets, as those of one repeated passage, make one bucket
+    of that many ``tokens``.
     """
     held = sets.select("key", F.explode("rare").alias("token"))
-    buckets = (held.groupBy("token").agg(F.count("key").alias("size"), F.bit_xor("key").alias("who"),
-                                         F.bit_xor(F.xxhash64("key")).alias("also"))
-               .filter("size > 1").groupBy("size", "who", "also").agg(F.min("token").alias("token"))
-               .select("token", "size"))
+    buckets = (held.groupBy("token").agg(F.count("key").alias("size"), F.bit_xor("key").alias("who"))
+               .filter("size > 1").groupBy("size", "who").agg(F.min("token").alias("token"), F.count("*").alias("tokens"))
+               .select("token", "size", "tokens"))
     buckets = store(buckets, "buckets")
     rows = keep_possible(sets.select("key", "n", "sketch", F.explode("rare").alias("token")),
                          key_filter(buckets, "token"), F.col("token"))
     return store(rows.join(buckets, "token"), "members")
 
 
+_DIFFERENT_BITS = "(" + " + ".join(f"bit_count(a.sketch[{k}] ^ b.sketch[{k}])" for k in range(SKETCH_LONGS)) + ")"
+
+
 def _may_be_similar(percent: int) -> str:
     """Whether two sets ``a`` and ``b`` can reach the threshold, by sizes and sketches.
 
     The bits that differ between two parity sketches are no more than the members in which
     the sets differ, of which similar sets have at most a fixed part of both sizes.
     """
-    bits = " + ".join(f"bit_count(a.sketch[{k}] ^ b.sketch[{k}])" for k in range(SKETCH_LONGS))
     return (f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) "
-            f"and ({bits}) * {100 + percent} <= {100 - percent} * (a.n + b.n)")
+            f"and {_DIFFERENT_BITS} * {100 + percent} <= {100 - percent} * (a.n + b.n)")
 
 
 def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs that link the sets of large buckets: a few for each set, none for each two."""
+    """Pairs that link the sets of large buckets: a few for each set, none for each two.
+
+    A pair may be left out here, so those whose sketches look unlike are.
+    """
+    half = 32.0 * SKETCH_LONGS
+    likely = f"{_DIFFERENT_BITS} <= {half} * (1 - exp(-{100 - percent} * (a.n + b.n) / {(100 + percent) * half}))"
     chosen = (members.filter(F.col("size") > LARGE_BUCKET).groupBy("key")
               .agg(F.slice(F.array_sort(F.collect_set("token")), 1, STARS_PER_SET).alias("token"))
               .select("key", F.explode("token").alias("token")))
@@ -213,14 +220,15 @@ def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
     centres = stars.groupBy("token", "star").agg(F.min_by(F.struct("key", "n", "sketch"), "key").alias("c"))
     centres = centres.select("token", "star", "c.*")
     return (stars.alias("a").join(centres.alias("b"), ["token", "star"])
-            .filter("a.key <> b.key").filter(_may_be_similar(percent))
+            .filter("a.key <> b.key").filter(_may_be_similar(percent)).filter(likely)
             .select(F.col("b.key").alias("probe"), F.col("a.key").alias("other")).distinct())
 
 
 def _pairs_between(members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a bucket but no component yet.
 
-    In each bucket, only sets outside its largest component look for partners.
+    In each bucket, only sets outside its largest component look for partners. Sets that are
+    similar enough share several of their rare n-grams, the more the longer they are.
     """
     placed = store(members.join(joined.withColumnRenamed("node", "key"), "key", "left")
                    .withColumn("component", F.coalesce("component", "key")), "placed")
@@ -229,10 +237,14 @@ def _pairs_between(members: DataFrame, joined: DataFrame, percent: int) -> DataF
                .filter("kinds > 1").select("token", "main"))
     placed = store(placed.join(store(largest, "largest"), "token")
                    .withColumn("aside", F.col("component") != F.col("main")), "placed")
-    return (placed.filter("aside").alias("a").join(placed.alias("b"), F.expr(
+    pairs = (placed.filter("aside").alias("a").join(placed.alias("b"), F.expr(
         "a.token = b.token and a.component <> b.component and (not b.aside or a.key < b.key) and "
         + _may_be_similar(percent)))
-        .select(F.least("a.key", "b.key").alias("probe"), F.greatest("a.key", "b.key").alias("other")).distinct())
+        .groupBy(F.least("a.key", "b.key").alias("probe"), F.greatest("a.key", "b.key").alias("other"))
+        .agg(F.sum("a.tokens").alias("shared"), F.any_value(F.col("a.n") + F.col("b.n")).alias("both"),
+             F.any_value(F.greatest("a.n", "b.n")).alias("larger")))
+    return pairs.filter(f"shared > ceil({percent} * both / {100 + percent}.0) - ceil({percent} * larger / 100.0)").select(
+        "probe", "other")
 
 
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, order: Broadcast, width: int,
@@ -243,7 +255,7 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, order: Broadc
     read = keep_possible(texts, key_filter(needed.select(F.coalesce("id", F.lit(0)).alias("id")), "id"),
                          F.coalesce("id", F.lit(0)))
     whole = read.mapInArrow(partial(_whole_sets, order, width), "key long, members array<long>")
-    whole = store(whole.join(needed.select("key"), "key", "left_semi").groupBy("key")
+    whole = store(keep_possible(whole, key_filter(needed, "key"), F.col("key")).groupBy("key")
                   .agg(F.any_value("members").alias("members")), "whole")
     both = (pairs.join(whole.select(F.col("key").alias("other"), F.col("members").alias("other_members")), "other")
             .join(whole.select(F.col("key").alias("probe"), F.col("members").alias("probe_members")), "probe"))

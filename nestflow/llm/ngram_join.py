@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.llm import prefix_tree
@@ -31,9 +31,8 @@ from nestflow.session import store
 # Most n-grams whose frequency is told to every task: those above this share of all.
 COMMON_LIMIT = 1 << 20
 SKETCH_LONGS = 8
-# Buckets of more sets than this are linked through stars of about STAR_SIZE sets first.
+# The sets of larger buckets are first linked to one central set; each set takes part in a few.
 LARGE_BUCKET = 16
-STAR_SIZE = 8
 STARS_PER_SET = 4
 # Candidates of one set that share a tree.
 TREE_SETS = 256
@@ -177,10 +176,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``(token, size, tokens, key, n, sketch)``: the sets that hold each shared rare n-gram.
+    """``(token, size, tokens, key, n, sketch, common)``: the sets that hold each shared rare n-gram.
 
     N-grams held by exactly the same sets, as those of one repeated passage, make one bucket
-    of that many ``tokens``.
+    of that many ``tokens``. ``common`` counts the rare n-grams that a set shares with any other.
     """
     held = sets.select("key", F.explode("rare").alias("token"))
     buckets = (held.groupBy("token").agg(F.count("key").alias("size"), F.bit_xor("key").alias("who"))
@@ -189,19 +188,26 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     buckets = store(buckets, "buckets")
     rows = keep_possible(sets.select("key", "n", "sketch", F.explode("rare").alias("token")),
                          key_filter(buckets, "token"), F.col("token"))
-    return store(rows.join(buckets, "token"), "members")
+    members = rows.join(buckets, "token")
+    return store(members.withColumn("common", F.sum("tokens").over(Window.partitionBy("key"))), "members")
 
 
 _DIFFERENT_BITS = "(" + " + ".join(f"bit_count(a.sketch[{k}] ^ b.sketch[{k}])" for k in range(SKETCH_LONGS)) + ")"
 
 
+def _fewest_shared(percent: int, both: str, larger: str) -> str:
+    """How many rare n-grams similar sets share at least, by the sum of their sizes and the larger one."""
+    return f"(ceil({percent} * ({both}) / {100 + percent}.0) - ceil({percent} * {larger} / 100.0) + 1)"
+
+
 def _may_be_similar(percent: int) -> str:
-    """Whether two sets ``a`` and ``b`` can reach the threshold, by sizes and sketches.
+    """Whether two sets ``a`` and ``b`` can reach the threshold, by sizes, shared n-grams and sketches.
 
     The bits that differ between two parity sketches are no more than the members in which
     the sets differ, of which similar sets have at most a fixed part of both sizes.
     """
     return (f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) "
+            f"and least(a.common, b.common) >= {_fewest_shared(percent, 'a.n + b.n', 'greatest(a.n, b.n)')} "
             f"and {_DIFFERENT_BITS} * {100 + percent} <= {100 - percent} * (a.n + b.n)")
 
 
@@ -215,11 +221,12 @@ def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
     chosen = (members.filter(F.col("size") > LARGE_BUCKET).groupBy("key")
               .agg(F.slice(F.array_sort(F.collect_set("token")), 1, STARS_PER_SET).alias("token"))
               .select("key", F.explode("token").alias("token")))
-    stars = (members.join(chosen, ["key", "token"])
-             .withColumn("star", F.pmod(F.xxhash64("key", "token"), F.ceil(F.col("size") / STAR_SIZE))))
-    centres = stars.groupBy("token", "star").agg(F.min_by(F.struct("key", "n", "sketch"), "key").alias("c"))
-    centres = centres.select("token", "star", "c.*")
-    return (stars.alias("a").join(centres.alias("b"), ["token", "star"])
+    stars = store(members.join(chosen, ["key", "token"]), "stars")
+    # The original of a group of near copies has the fewest rare n-grams of its own.
+    own = F.expr(f"n - ceil({percent} * n / 100.0) + 1 - common")
+    centres = store(stars.groupBy("token").agg(
+        F.min_by(F.struct("key", "n", "sketch", "common"), F.struct(own, "key")).alias("c")).select("token", "c.*"), "centres")
+    return (stars.alias("a").join(centres.alias("b"), "token")
             .filter("a.key <> b.key").filter(_may_be_similar(percent)).filter(likely)
             .select(F.col("b.key").alias("probe"), F.col("a.key").alias("other")).distinct())
 
@@ -243,8 +250,7 @@ def _pairs_between(members: DataFrame, joined: DataFrame, percent: int) -> DataF
         .groupBy(F.least("a.key", "b.key").alias("probe"), F.greatest("a.key", "b.key").alias("other"))
         .agg(F.sum("a.tokens").alias("shared"), F.any_value(F.col("a.n") + F.col("b.n")).alias("both"),
              F.any_value(F.greatest("a.n", "b.n")).alias("larger")))
-    return pairs.filter(f"shared > ceil({percent} * both / {100 + percent}.0) - ceil({percent} * larger / 100.0)").select(
-        "probe", "other")
+    return pairs.filter(f"shared >= {_fewest_shared(percent, 'both', 'larger')}").select("probe", "other")
 
 
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, order: Broadcast, width: int,

@@ -39,8 +39,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """``(id, item_id, position, edits)``: each document with each item it holds.
 
-    Letter case and kinds of white space do not count as edits. ``position`` is the byte at
-    which the item would begin if its edits were all at its end. Null texts, and items under
+    Letter case and kinds of white space do not count as edits. ``position`` is the byte
+    at which the item would begin if it ended where it does without edits. Null texts, and items under
     ``MIN_BYTES``, match nothing; repeated rows match each on their own. Other columns are
     ignored.
     """

@@ -34,7 +34,8 @@ _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 def _try_int(text: Column) -> Column:
     """Numeric text to INT, truncating toward zero; null when not a 32-bit number."""
-    return text.try_cast("double").try_cast("int")
+    # A cast alone would also read forms such as 5d, 5f and 0x1p3.
+    return F.when(text.rlike(r"^[\s0-9.eE+-]*$"), text.try_cast("double").try_cast("int"))
 
 
 def _bad_int(text: Column) -> Column:
@@ -78,30 +79,17 @@ def typed_team(parsed: Column, malformed: Column) -> Column:
     return F.when(~malformed, team)
 
 
-def team_array_json(text: Column) -> Column:
-    """Parse a document meant to hold one JSON array of team objects.
+def team_array_texts(text: Column) -> Column:
+    """The JSON texts of the elements of a document that is one JSON array, else null.
 
     The body is wrapped in one more array so that trailing text, a second
     value or a bare object all fail the parse instead of being tolerated.
-    Project the result into its own column and pass it to ``team_array_elements``.
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.from_json(wrapped, f"array<array<struct<{TEXT_TEAM}>>>", _STRICT)
-
-
-def team_array_elements(parsed: Column, text: Column) -> Column:
-    """The array's elements (ints still text), or null when the document is malformed."""
+    parsed = F.from_json(wrapped, "array<array<string>>", _STRICT)
     return F.when((F.size(parsed) == 1) & F.ltrim(text).startswith("["), parsed[0])
 
 
-def element_is_malformed(element: Column) -> Column:
-    """For an array element: null, or an int field that is not a 32-bit number."""
-    bad_scorer = F.exists(element["scorers"], lambda x: x.isNotNull() & (
-        _bad_int(x["goals"]) | _bad_int(x["goalAssists"]) | _bad_int(x["games"])))
-    return (element.isNull() | _bad_int(element["teamScore"])
-            | F.coalesce(bad_scorer, F.lit(False)))
-
-
 def string_map_json(text: Column) -> Column:
     """Parse a document meant to hold exactly one JSON object of string (or null) values.
 
@@ -142,7 +130,7 @@ def to_compact_json(struct_col: Column, timestamp_format: str | None = None) ->
     """Compact JSON text with every field present and nulls written as null."""
     options = {"ignoreNullFields": "false"}
     if timestamp_format:
-        options["timestampFormat"] = timestamp_format
+        options |= {"timestampFormat": timestamp_format, "timeZone": "UTC"}
     return F.to_json(struct_col, options)
 
 

@@ -5,23 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestflow.operators.lookup import MAX_BROADCAST_ROWS
 from nestflow.operators.sketches import null_aware_digest
 
 
-def repeated_digests(df: DataFrame, content: list[Column], *,
-                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def repeated_digests(df: DataFrame, content: list[Column]) -> DataFrame:
     """Rows of ``df`` that may have a copy: those whose 64-bit content digest repeats.
 
-    The digest count shuffles 8 bytes per row. When the repeated digests fit
-    the broadcast bound, they are broadcast and every other row is dropped
-    where it was read, so no wide row crosses the network; otherwise all rows
-    are returned and the caller's exact grouping does the whole work. Equal
-    digests of different content are always separated by that exact grouping.
+    The digest count shuffles 8 bytes per row. Equal digests of different content are always
+    separated by the caller's exact grouping.
     """
     keyed = df.withColumn("_digest", null_aware_digest(*content))
     repeated = (keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= 2).select("_digest"))
-    if repeated.count() > max_broadcast_rows:
-        return df
-    return keyed.join(F.broadcast(repeated), "_digest", "left_semi").drop("_digest")
+    return keyed.join(repeated, "_digest", "left_semi").drop("_digest")

@@ -17,14 +17,14 @@ UTC = dt.timezone.utc
 class RunLabels:
     """Labels stamped on every row a run writes.
 
-    ``run_time`` is one instant per run, so a whole run lands in one day
+    ``run_time`` is one instant per run, by default when the labels are made, so a whole run lands in one day
     partition and its rows can be found again.
     """
 
     feature_name: str = "team_league"
     job_name: str = "team_stats_batch"
     component_type: str = "SPARK"
-    run_time: dt.datetime = field(default=dt.datetime(2027, 7, 1, 6, 0, tzinfo=UTC))
+    run_time: dt.datetime = field(default_factory=lambda: dt.datetime.now(UTC))
 
 
 def failure_rows(failures: DataFrame, labels: RunLabels) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Many-to-one lookups against a small dimension, with a checked broadcast.
+"""Many-to-one lookups against a dimension, safe for hot keys.
 
 A lookup never multiplies rows: the dimension is first reduced to one row per
-key (the row with the greatest version column wins). It is broadcast only when
-its row count is within a bound; beyond that the join falls back to a shuffle
-join, where adaptive execution splits the skewed hot keys.
+key (the row with the greatest version column wins). Spark broadcasts it if its
+size allows; otherwise the rows of each key are spread over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup (in rows) that is shipped to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# Tasks over which a shuffle join spreads the rows of one key.
+SALTS = 16
 
 
 def latest_per_key(dim: DataFrame, key: str, version: str, values: list[str]) -> DataFrame:
@@ -23,22 +23,19 @@ def latest_per_key(dim: DataFrame, key: str, version: str, values: list[str]) ->
             .select(key, *[F.col(f"_w.{v}").alias(v) for v in values]))
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The dimension with a broadcast hint if it has at most ``max_rows`` rows."""
-    rows = dim.count()
-    return F.broadcast(dim) if rows <= max_rows else dim
-
-
-def lookup(df: DataFrame, dim: DataFrame, key: str, *, max_rows: int = MAX_BROADCAST_ROWS,
-           found: str | None = None) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, key: str, *, found: str | None = None) -> DataFrame:
     """Left lookup of a dimension that is unique on ``key``.
 
-    ``found`` names an optional boolean column that is true when the key had
-    a row in the dimension (whatever its values).
+    Each row of the dimension is repeated per salt and each row of ``df`` draws one by a hash
+    of its plain values, so a hot key is not joined in one task. ``found`` names an optional
+    boolean column that is true when the key had a row in the dimension (whatever its values).
     """
     if found:
         dim = dim.withColumn(found, F.lit(True))
-    out = df.join(bounded_broadcast(dim, max_rows), on=key, how="left")
+    plain = [F.col(f"`{f.name}`") for f in df.schema if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType, T.VariantType))]
+    salted = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    out = (df.withColumn("_salt", F.pmod(F.xxhash64(*plain), F.lit(SALTS)).cast("int"))
+           .join(salted, on=[key, "_salt"], how="left").drop("_salt"))
     if found:
         out = out.withColumn(found, F.coalesce(F.col(found), F.lit(False)))
     return out

@@ -40,27 +40,18 @@ def explode_team_documents(df: DataFrame, body: str) -> DataFrame:
     """One row per element of each document's JSON array, in array order.
 
     A document that is not exactly one JSON array yields one row with
-    ``element_pos`` null and ``malformed`` true; ``[]`` yields no rows; a null
-    element or an element with unusable ints is malformed.
+    ``element_pos`` null and ``malformed`` true; ``[]`` yields no rows.
+    Each element is judged as a line would be; a null one is malformed.
     """
     keep = [c for c in df.columns if c != body]
-    # One parse per document, projected on its own, then read from that column.
-    parsed = df.withColumn("_json", J.team_array_json(F.col(body)))
-    parsed = parsed.withColumn("_arr", J.team_array_elements(F.col("_json"), F.col(body)))
-    element_type = parsed.schema["_arr"].dataType.elementType
-    # Each document becomes its list of (position, element); a malformed one
-    # becomes a single item without a position, and `[]` no item at all.
-    marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"),
-                              F.lit(None).cast(element_type).alias("e"), F.lit(True).alias("bad")))
-    items = F.when(F.col("_arr").isNull(), marker).otherwise(F.transform(
-        F.col("_arr"), lambda e, i: F.struct((i + 1).alias("pos"), e.alias("e"), F.lit(False).alias("bad"))))
-    exploded = parsed.select(*keep, F.explode(items).alias("_i"))
-    flagged = exploded.select(*keep, F.col("_i.pos").cast("int").alias("element_pos"),
-                              (F.col("_i.bad") | J.element_is_malformed(F.col("_i.e"))).alias("malformed"),
-                              F.col("_i.e").alias("_e"))
-    typed = flagged.withColumn("_t", J.typed_team(F.col("_e"), F.col("malformed")))
-    return typed.select(*keep, "element_pos", "malformed",
-                        *[F.col(f"_t.{f}").alias(f) for f in RAW_FIELDS])
+    parsed = df.withColumn("_texts", J.team_array_texts(F.col(body)))
+    # A malformed document becomes a single item without a position, and `[]` no item at all.
+    marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("text")))
+    items = F.when(F.col("_texts").isNull(), marker).otherwise(
+        F.transform("_texts", lambda e, i: F.struct((i + 1).alias("pos"), e.alias("text"))))
+    exploded = parsed.select(*keep, F.explode(items).alias("_i")).select(
+        *keep, F.col("_i.pos").alias("element_pos"), F.col("_i.text").alias("_text"))
+    return parse_team_lines(exploded, "_text").drop("_text")
 
 
 def single_line(body: Column) -> Column:

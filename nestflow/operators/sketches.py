@@ -1,8 +1,6 @@
 """Bounded-memory summaries for whole-table questions.
 
-* ``heavy_hitters``: Misra-Gries summaries built per partition with Arrow
-  batches (at most ``k`` counters each), merged by a small keyed aggregation.
-  Every count is an underestimate by at most ``rows / (k + 1)``.
+* ``heavy_hitters``: Spark's frequent-items sketch.
 * ``approx_distinct``: HyperLogLog++ over a null-aware 64-bit row digest.
 * ``approx_quantiles``: Spark's percentile sketch.
 """
@@ -11,10 +9,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def null_aware_digest(*cols: Column) -> Column:
@@ -31,52 +27,17 @@ def approx_distinct(cols: list[Column], rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(null_aware_digest(*cols), rsd)
 
 
-def _summary_schema(key_type: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField("key", key_type), T.StructField("is_null", T.BooleanType()),
-                         T.StructField("count", T.LongType())])
-
-
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Reduce counters to at most k by subtracting the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c - cut > 0}
-
-
-def heavy_hitters(df: DataFrame, col: str, min_share: float, *, k: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
     """Values of ``col`` (null included) making up at least ``min_share`` of the rows.
 
-    One pass: each partition keeps at most ``k`` counters. The merged counts
-    undercount by at most ``rows / (k + 1)``, so a value is reported when its
-    merged count reaches ``min_share * rows - rows / (k + 1)``: nothing at or
-    above the share is missed. ``k`` defaults to ``20 / min_share``, which
-    bounds the error to 5% of the threshold. Columns: the value column and records (the
-    estimate).
+    Spark's frequent-items sketch counts in one pass with bounded memory. A value is reported
+    from 95% of the share on, so that the sketch's error hides none. Columns: the value column
+    and ``records`` (the estimate).
     """
-    k = k or int(math.ceil(20 / min_share))
-    key_type = df.schema[col].dataType
-    schema = _summary_schema(key_type)
-
-    def summarize(batches):
-        counts: dict = {}
-        for batch in batches:
-            values = batch[col]
-            vc = values.value_counts(dropna=False)
-            for key, c in vc.items():
-                key = None if pd.isna(key) else key
-                counts[key] = counts.get(key, 0) + int(c)
-            counts = _misra_gries(counts, k)
-        out = [(key, key is None, c) for key, c in counts.items()]
-        yield pd.DataFrame(out, columns=["key", "is_null", "count"])
-
-    partial = df.select(col).mapInPandas(summarize, schema)
-    total = df.agg(F.count(F.lit(1))).scalar()
-    merged = partial.groupBy("key", "is_null").agg(F.sum("count").alias("records"))
-    floor = F.lit(min_share - 1 / (k + 1)) * total
-    return (merged.filter(F.col("records") >= floor)
-            .select(F.when(~F.col("is_null"), F.col("key")).alias(col),
-                    F.col("records").cast("bigint").alias("records")))
+    kept = math.ceil(2 / min_share)
+    top = df.agg(F.expr(f"approx_top_k({col}, {kept}, {50 * kept})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (top.select(F.explode("top").alias("t"), "total").filter(F.col("t.count") >= 0.95 * min_share * F.col("total"))
+            .select(F.col("t.item").alias(col), F.col("t.count").alias("records")))
 
 
 def approx_quantiles(values: Column, quantiles: list[float], accuracy: int = 10_000) -> Column:

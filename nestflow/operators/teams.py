@@ -120,8 +120,7 @@ def slogan_table(slogans: DataFrame) -> DataFrame:
     return lk.latest_per_key(slogans, "teamName", "slogan_id", [SLOGAN])
 
 
-def add_slogan(df: DataFrame, slogan_map: DataFrame | None, *,
-               max_broadcast_rows: int = lk.MAX_BROADCAST_ROWS) -> DataFrame:
+def add_slogan(df: DataFrame, slogan_map: DataFrame | None) -> DataFrame:
     """The slogan step over the output of ``compute_team_stats``.
 
     ``slogan_map`` has one row per ``teamName`` with ``teamSlogan``. Pass None
@@ -134,8 +133,7 @@ def add_slogan(df: DataFrame, slogan_map: DataFrame | None, *,
         rule = Rule(STEP_SLOGAN, EXC_ILLEGAL_STATE, F.lit(True), F.lit(MSG_BAD_SLOGAN_FILE),
                     stats_text)
     else:
-        df = lk.lookup(df, slogan_map.select("teamName", SLOGAN), "teamName",
-                       max_rows=max_broadcast_rows)
+        df = lk.lookup(df, slogan_map.select("teamName", SLOGAN), "teamName")
         rule = Rule(STEP_SLOGAN, EXC_ILLEGAL_ARGUMENT, F.col(SLOGAN).isNull(),
                     F.concat(F.lit(MSG_NO_SLOGAN), F.col("teamName")), stats_text)
     df = check(df, [rule])
@@ -143,10 +141,9 @@ def add_slogan(df: DataFrame, slogan_map: DataFrame | None, *,
                            SLOGAN: F.when(passed(), F.col(SLOGAN))})
 
 
-def team_stats(raw: DataFrame, slogan_map: DataFrame | None, *,
-               max_broadcast_rows: int = lk.MAX_BROADCAST_ROWS) -> DataFrame:
+def team_stats(raw: DataFrame, slogan_map: DataFrame | None) -> DataFrame:
     """The whole transform: raw columns plus ``failure``, ``stats`` and ``teamSlogan``."""
-    return add_slogan(compute_team_stats(raw), slogan_map, max_broadcast_rows=max_broadcast_rows)
+    return add_slogan(compute_team_stats(raw), slogan_map)
 
 
 def outputs_only(tagged: DataFrame, keys: list[str]) -> DataFrame:

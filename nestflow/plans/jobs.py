@@ -43,8 +43,9 @@ def flat_outcomes(tagged: DataFrame, keys: list[str]) -> DataFrame:
     return tagged.select(*tm.flat_stats(keys, keep_score_on_failure=False))
 
 
-def team_stats_batch(lines: DataFrame, slogans: DataFrame, labels: RunLabels = RunLabels()) -> DataFrame:
+def team_stats_batch(lines: DataFrame, slogans: DataFrame, labels: RunLabels | None = None) -> DataFrame:
     """Per feed line: the team columns of the transform and the run's ``ingestionDate``."""
+    labels = labels or RunLabels()
     tagged = line_outcomes(lines, "line", tm.slogan_table(slogans))
     return flat_outcomes(tagged, ["line_id"]).withColumn(
         "ingestionDate", F.lit(labels.run_time).cast("timestamp"))
@@ -64,7 +65,7 @@ def stats_rows(good: DataFrame, labels: RunLabels) -> DataFrame:
 
 
 def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame | None, *, stats_table: str,
-                  failure_table: str, log_dir: str, labels: RunLabels = RunLabels(),
+                  failure_table: str, log_dir: str, labels: RunLabels | None = None,
                   slogan_map: DataFrame | None = None) -> BatchRun:
     """The whole batch job over ``lines`` (``line_id``, ``line``) and the slogan table.
 
@@ -73,6 +74,7 @@ def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame | No
     unusable and every record that reaches the slogan step fails there.
     Both target tables must exist; nothing is written otherwise.
     """
+    labels = labels or RunLabels()
     require_tables(spark, stats_table, failure_table)
     lookup_map = slogan_map if slogan_map is not None else (
         tm.slogan_table(slogans) if slogans is not None else None)
@@ -93,7 +95,7 @@ def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame | No
 
 
 def run_batch_job_from_files(spark: SparkSession, lines_path: str, slogan_file: str, *, stats_table: str,
-                             failure_table: str, log_dir: str, labels: RunLabels = RunLabels()) -> BatchRun:
+                             failure_table: str, log_dir: str, labels: RunLabels | None = None) -> BatchRun:
     """The batch job reading its two inputs from files.
 
     ``lines_path`` holds JSON-lines team files; a line's id is its position in
@@ -102,6 +104,7 @@ def run_batch_job_from_files(spark: SparkSession, lines_path: str, slogan_file:
     lines, not an object of strings), every record reaching the slogan step
     fails with ``IllegalStateException``.
     """
+    labels = labels or RunLabels()
     from nestflow.sources import files
     lines = files.read_lines(spark, lines_path).withColumn("line_id", F.monotonically_increasing_id())
     docs = files.read_documents(spark, slogan_file).withColumn("file_id", F.lit(0).cast("bigint"))
@@ -190,15 +193,17 @@ def failures_union(spark: SparkSession, folder: str) -> DataFrame:
                                                      F.col("msg_offset").cast("string"))))
 
 
-def format_failure_rows(spark: SparkSession, folder: str, labels: RunLabels = RunLabels()) -> DataFrame:
+def format_failure_rows(spark: SparkSession, folder: str, labels: RunLabels | None = None) -> DataFrame:
     """The dead-letter rows a run over the typed records would append."""
+    labels = labels or RunLabels()
     tagged = tm.team_stats(read_table(spark, folder, "team_records"),
                            tm.slogan_table(read_table(spark, folder, "team_slogans")))
     return failure_rows(split(tagged).failures, labels)
 
 
-def failure_error_log(spark: SparkSession, folder: str, labels: RunLabels = RunLabels()) -> DataFrame:
+def failure_error_log(spark: SparkSession, folder: str, labels: RunLabels | None = None) -> DataFrame:
     """Write the run's error log from the executors, then read it back."""
+    labels = labels or RunLabels()
     log_dir = scratch_path(spark, "error-log")
     logs.write_error_log(format_failure_rows(spark, folder, labels), log_dir)
     return logs.read_error_log(spark, log_dir)

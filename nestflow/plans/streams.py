@@ -39,7 +39,11 @@ def run_topic_stream(spark: SparkSession, folder: str) -> str:
     one run of the job instead of each repeating it.
     """
     key = (spark.sparkContext.applicationId, folder)
-    out = _TOPIC_OUTPUTS.get(key) or scratch_path(spark, "topic-job")
+    out = _TOPIC_OUTPUTS.get(key)
+    if not out:
+        out = scratch_path(spark, "topic-job")
+        # An empty topic has no batch; its readers still need the folder and its columns.
+        spark.createDataFrame([], TOPIC_OUTCOME_DDL).write.parquet(f"{out}/outcomes/batch_id=-1")
     messages = st.read_stored_stream(spark, folder, "topic_messages", st.TOPIC_SCHEMA)
     slogans = tm.slogan_table(read_table(spark, folder, "team_slogans"))
     st.run_topic_job(messages, slogans, out, f"{out}/_checkpoint")
@@ -70,7 +74,7 @@ def _outcome_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic offset once, with how many times it was delivered."""
     messages = st.read_stored_stream(spark, folder, "topic_messages", st.TOPIC_SCHEMA)
-    counted = (messages.withWatermark("appended_at", st.REDELIVERY_WINDOW)
+    counted = (messages
                .groupBy(*st.MESSAGE_KEYS, "appended_at")
                .agg(F.max("msg_key").alias("msg_key"), F.max("value").alias("value"),
                     F.max("produced_at").alias("produced_at"), F.count(F.lit(1)).alias("deliveries")))
@@ -181,37 +185,3 @@ SELECT topic, partition_no, min(msg_offset) AS min_offset, max(msg_offset) AS ma
        count(*) - count(DISTINCT msg_offset) AS redelivered
 FROM topic_messages GROUP BY topic, partition_no
 """
-
-
-# Offsets per bucket when ordering a partition's messages without one task per partition.
-OFFSET_BUCKET = 10_000
-
-
-def watermark_drop_report(spark: SparkSession, folder: str, delay_seconds: int = 2 * 3600,
-                          offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Per partition and broker day: messages a producer-time watermark would leave out.
-
-    Each distinct message is taken in offset order within its topic partition;
-    the watermark before it is the greatest producer time of the partition's
-    earlier offsets minus ``delay_seconds``, and the message counts as left out
-    when it was produced before that. Offsets are cut into buckets so that no
-    task orders a whole partition: each bucket learns the greatest producer
-    time of the earlier buckets from a per-partition summary.
-    """
-    from pyspark.sql import Window
-    keys = st.MESSAGE_KEYS
-    msgs = (read_table(spark, folder, "topic_messages").groupBy(*keys)
-            .agg(F.max("produced_at").alias("produced_at"), F.max("appended_at").alias("appended_at"))
-            .withColumn("_b", F.floor(F.col("msg_offset") / F.lit(offset_bucket))))
-    part = ["topic", "partition_no"]
-    within = Window.partitionBy(*part, "_b").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    msgs = msgs.withColumn("_seen", F.max("produced_at").over(within))
-    buckets = msgs.groupBy(*part, "_b").agg(F.max("produced_at").alias("_bmax"))
-    earlier = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_carried", F.max("_bmax").over(earlier)).drop("_bmax")
-    joined = msgs.join(buckets, [*part, "_b"], "left")
-    seen = F.greatest(F.col("_seen"), F.col("_carried"))
-    late = (F.unix_micros("produced_at") < F.unix_micros(seen) - F.lit(delay_seconds * 1_000_000))
-    return (joined.groupBy("partition_no", utc_day("appended_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count(F.when(F.coalesce(late, F.lit(False)), 1)).alias("left_out")))

@@ -2,8 +2,7 @@
 
 The topic job parses and transforms each message as it streams in (the
 slogan lookup is a broadcast stream-static join) and then drops redeliveries:
-``dropDuplicatesWithinWatermark`` on (topic, partition, offset) keeps state
-only for the watermark delay on broker time, and what it shuffles is the slim
+``dropDuplicates`` on (topic, partition, offset) shuffles the slim
 result row, not the message text. Each micro-batch is written in
 ``foreachBatch`` to folders named after the batch id, overwritten if the
 batch is replayed after a failure, so a restart neither loses nor repeats a
@@ -28,8 +27,6 @@ TOPIC_SCHEMA = ("topic STRING, partition_no INT, msg_offset BIGINT, msg_key STRI
                 "produced_at TIMESTAMP, appended_at TIMESTAMP")
 FEED_SCHEMA = ("line_id BIGINT, file_path STRING, line_no INT, line STRING, received_at TIMESTAMP")
 MESSAGE_KEYS = ["topic", "partition_no", "msg_offset"]
-# How long after a message's broker time a redelivered copy is still recognised.
-REDELIVERY_WINDOW = "7 days"
 
 
 def read_stored_stream(spark: SparkSession, folder: str, name: str, schema: str,
@@ -83,9 +80,13 @@ def read_landing_stream(spark: SparkSession, landing: str, schema: str,
             .option("latestFirst", "false").parquet(landing))
 
 
-def drop_redeliveries(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Each (topic, partition, offset) once, with state bounded by the watermark."""
-    return messages.withWatermark("appended_at", window).dropDuplicatesWithinWatermark(MESSAGE_KEYS)
+def drop_redeliveries(messages: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once, however late it or its copy arrives.
+
+    The state keeps every message key. A time bound would also drop messages that were never
+    seen, when one partition is read ahead of another.
+    """
+    return messages.dropDuplicates(MESSAGE_KEYS)
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -120,7 +121,7 @@ def write_batch_outputs(tagged: DataFrame, out: str, batch_id: int, keys: list[s
 
 
 def run_topic_job(messages: DataFrame, slogan_map: DataFrame, out: str, checkpoint: str, *,
-                  labels: RunLabels = RunLabels(), available_now: bool = True):
+                  labels: RunLabels | None = None, available_now: bool = True):
     """Stats rows and dead letters from a stream of topic messages.
 
     With ``available_now`` the call processes everything available and returns;
@@ -129,17 +130,16 @@ def run_topic_job(messages: DataFrame, slogan_map: DataFrame, out: str, checkpoi
     from nestflow.plans.jobs import line_outcomes
 
     extra = ["msg_key", "produced_at", "appended_at"]
-    slogans = slogan_map.persist(StorageLevel.MEMORY_AND_DISK)
-    results = tm.outputs_only(line_outcomes(messages, "value", slogans), MESSAGE_KEYS + extra)
+    results = tm.outputs_only(line_outcomes(messages, "value", slogan_map), MESSAGE_KEYS + extra)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, labels)
+        write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, labels or RunLabels())
 
     return _start(drop_redeliveries(results).writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def run_feed_file_stream(lines: DataFrame, slogan_map: DataFrame, out: str, checkpoint: str, *,
-                         labels: RunLabels = RunLabels(), available_now: bool = True):
+                         labels: RunLabels | None = None, available_now: bool = True):
     """Stats rows and dead letters from feed files as they arrive, one file batch at a time.
 
     Every line is handled once: the checkpoint records which files were
@@ -147,11 +147,10 @@ def run_feed_file_stream(lines: DataFrame, slogan_map: DataFrame, out: str, chec
     """
     from nestflow.plans.jobs import line_outcomes
 
-    slogans = slogan_map.persist(StorageLevel.MEMORY_AND_DISK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = line_outcomes(batch, "line", slogans)
-        write_batch_outputs(tagged, out, batch_id, ["line_id", "file_path"], ["received_at"], labels)
+        tagged = line_outcomes(batch, "line", slogan_map)
+        write_batch_outputs(tagged, out, batch_id, ["line_id", "file_path"], ["received_at"], labels or RunLabels())
 
     return _start(lines.writeStream.foreachBatch(handle), checkpoint, available_now)
 

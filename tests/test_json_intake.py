@@ -160,3 +160,17 @@ def test_stored_array_documents_match_brute_force(spark, request, tables):
         else:
             assert [r.element_pos for r in mine] == list(range(1, len(want) + 1))
             assert [_typed(r) for r in mine] == want
+
+
+def test_forms_that_only_a_cast_reads_are_malformed(spark):
+    texts = ["5d", "5f", "0x1p3", "NaN", "5", " 12.9 ", "1e1"]
+    lines = spark.createDataFrame([(json.dumps({"teamName": "A", "teamScore": t}),) for t in texts], "line string")
+    got = [(r.malformed, r.teamScore) for r in parsing.parse_team_lines(lines, "line").collect()]
+    assert got == [(True, None)] * 4 + [(False, 5), (False, 12), (False, 10)]
+
+
+def test_one_bad_element_leaves_the_others(spark):
+    body = '[1, {"teamName": "B", "scorers": []}, {"teamName": "C", "scorers": "x"}]'
+    docs = spark.createDataFrame([(1, body)], "doc_id long, body string")
+    got = {r.element_pos: (r.malformed, r.teamName) for r in parsing.explode_team_documents(docs, "body").collect()}
+    assert got == {1: (True, None), 2: (False, "B"), 3: (True, None)}

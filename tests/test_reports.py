@@ -90,28 +90,3 @@ def test_slogan_file_changes_match_brute_force(spark, request, tables):
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_watermark_drop_report_matches_brute_force(spark, request, tables):
-    import datetime as dt
-    from nestflow.plans import streams
-    folder = request.getfixturevalue(tables)
-    msgs = {}
-    for r in read_table(spark, folder, "topic_messages").collect():
-        msgs[(r.topic, r.partition_no, r.msg_offset)] = r
-    want = defaultdict(lambda: [0, 0])
-    seen = {}
-    for key in sorted(msgs, key=lambda k: (k[0], k[1], k[2])):
-        r = msgs[key]
-        part = (r.topic, r.partition_no)
-        top = seen.get(part)
-        late = (r.produced_at is not None and top is not None
-                and r.produced_at < top - dt.timedelta(hours=2))
-        if r.produced_at is not None:
-            seen[part] = r.produced_at if top is None else max(top, r.produced_at)
-        day = r.appended_at.astimezone(dt.timezone.utc).date() if r.appended_at.tzinfo else r.appended_at.date()
-        want[(r.partition_no, day)][0] += 1
-        want[(r.partition_no, day)][1] += int(late)
-    assert sum(v[1] for v in want.values()) > 0
-    for bucket in (streams.OFFSET_BUCKET, 7):
-        got = {(r.partition_no, r.day): [r.messages, r.left_out]
-               for r in streams.watermark_drop_report(spark, folder, offset_bucket=bucket).collect()}
-        assert got == dict(want), bucket

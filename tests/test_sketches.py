@@ -38,12 +38,12 @@ def test_heavy_hitters_meet_the_share_bounds(spark, sf001, odd):
             assert abs(est - counts[name]) <= 0.001 * total
 
 
-def test_heavy_hitters_with_tiny_counter_budget_still_find_the_hot_key(spark):
+def test_heavy_hitters_find_the_hot_key_and_null(spark):
     rows = [("hot",)] * 400 + [(f"k{i}",) for i in range(600)] + [(None,)] * 150
     df = spark.createDataFrame(rows, "name string").repartition(5)
-    got = {r.name: r.records for r in sketches.heavy_hitters(df, "name", 0.1, k=20).collect()}
+    got = {r.name: r.records for r in sketches.heavy_hitters(df, "name", 0.1).collect()}
     assert "hot" in got and None in got
-    assert abs(got["hot"] - 400) <= len(rows) / 21
+    assert abs(got["hot"] - 400) <= 1
 
 
 def test_goal_quantiles_rank_within_one_percent(spark, sf001):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from nestflow.operators import teams as tm
@@ -141,3 +143,23 @@ def test_continuous_topic_job_processes_then_stops(spark, sf0001):
         query.stop()
     distinct = read_table(spark, sf0001, "topic_messages").select(*st.MESSAGE_KEYS).distinct().count()
     assert spark.read.parquet(f"{out}/outcomes").count() == distinct
+
+
+def test_partitions_that_arrive_late_lose_no_message(spark, tmp_path):
+    """The newest partition lands first, the oldest last, with a copy delivered weeks later."""
+    start = dt.datetime(2026, 8, 1)
+    landing, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    slogans = spark.createDataFrame([("A", "Up")], "teamName string, teamSlogan string")
+    line = '{"teamName": "A", "teamScore": 1, "scorers": [{"goals": 1}]}'
+
+    def land(partition, days):
+        rows = [("t", partition, k, "A", line, start + dt.timedelta(days=days), start + dt.timedelta(days=days)) for k in range(5)]
+        spark.createDataFrame(rows, st.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        st.run_topic_job(st.read_landing_stream(spark, landing, st.TOPIC_SCHEMA), slogans, out, f"{out}/_checkpoint")
+
+    land(2, 60)
+    land(1, 30)
+    land(0, 0)
+    land(1, 50)
+    keys = [(r.partition_no, r.msg_offset) for r in spark.read.parquet(f"{out}/outcomes").collect()]
+    assert sorted(keys) == [(p, k) for p in range(3) for k in range(5)]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from nestflow.operators import teams as tm
 from nestflow.operators.routing import split
-from nestflow.sources.literal import DEMO_TEAMS, records_from_literals
+from nestflow.sources.literal import records_from_literals
 
 PSG = [("Kylian", "Mbappe", 15, 6, 13), ("Da Silva", "Neymar", 11, 7, 12),
        ("Angel", "Di Maria", 7, 8, 13), ("Lionel", "Messi", 12, 8, 13), ("Marco", "Verrati", 3, 10, 13)]
-REAL = DEMO_TEAMS[1][2]
+REAL = [("Karim", "Benzema", 14, 7, 13), ("Junior", "Vinicius", 9, 6, 12), ("Luca", "Modric", 5, 9, 11),
+        ("Silva", "Rodrygo", 7, 5, 13), ("Marco", "Asensio", 6, 3, 13)]
 
 
 def slogans(spark, rows=(("PSG", "Paris est magique"), ("Real", "Hala Madrid"))):
@@ -39,7 +40,7 @@ def test_golden_no_error(spark):
 
 
 def test_golden_one_error(spark):
-    raw = records_from_literals(spark)  # demo input: the first team's name is empty
+    raw = records_from_literals(spark, [("", 30, PSG), ("Real", 25, REAL)])
     result = split(tm.team_stats(raw, tm.slogan_table(slogans(spark))))
     good = result.output.select("teamName").collect()
     bad = result.failures.collect()
@@ -145,19 +146,25 @@ def test_flat_columns_have_the_declared_types(spark):
     assert df.filter(F.col("pipelineStep").isNull()).count() == 1
 
 
-def test_lookup_beyond_the_broadcast_bound_gives_the_same_rows(spark, odd):
+def test_lookup_by_shuffle_spreads_the_hot_team_and_gives_the_same_rows(spark, odd):
     from nestflow.sources.tables import read_table
     raw = read_table(spark, odd, "team_records")
     dim = tm.slogan_table(read_table(spark, odd, "team_slogans"))
     small = tm.team_stats(raw, dim).select(*tm.flat_stats(["record_id"])).collect()
-    # Without the hint and with Spark's own size threshold off, the lookup is a shuffle join.
+    # With Spark's size threshold off, the lookup is a shuffle join.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        large = tm.team_stats(raw, dim, max_broadcast_rows=0).select(*tm.flat_stats(["record_id"]))
+        large = tm.team_stats(raw, dim).select(*tm.flat_stats(["record_id"]))
         assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
         rows = large.collect()
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        hot = raw.groupBy("teamName").count().orderBy(F.desc("count")).first()[0]
+        spread = (tm.team_stats(raw.filter(F.col("teamName") == hot), dim)
+                  .groupBy(F.spark_partition_id()).count().count())
+        assert spread > 1
     finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert sorted(map(tuple, small)) == sorted(map(tuple, rows))

@@ -79,14 +79,19 @@ def typed_team(parsed: Column, malformed: Column) -> Column:
     return F.when(~malformed, team)
 
 
-def team_array_texts(text: Column) -> Column:
-    """The JSON texts of the elements of a document that is one JSON array, else null.
+def team_array_json(text: Column) -> Column:
+    """Parse a document meant to hold one JSON array into the JSON texts of its elements.
 
     The body is wrapped in one more array so that trailing text, a second
     value or a bare object all fail the parse instead of being tolerated.
+    Project the result into its own column and pass it to ``team_array_texts``.
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(wrapped, "array<array<string>>", _STRICT)
+    return F.from_json(wrapped, "array<array<string>>", _STRICT)
+
+
+def team_array_texts(parsed: Column, text: Column) -> Column:
+    """The texts of the array's elements, or null when the document is malformed."""
     return F.when((F.size(parsed) == 1) & F.ltrim(text).startswith("["), parsed[0])
 
 

@@ -44,7 +44,9 @@ def explode_team_documents(df: DataFrame, body: str) -> DataFrame:
     Each element is judged as a line would be; a null one is malformed.
     """
     keep = [c for c in df.columns if c != body]
-    parsed = df.withColumn("_texts", J.team_array_texts(F.col(body)))
+    # One parse per document and one per element, each projected on its own.
+    parsed = df.withColumn("_json", J.team_array_json(F.col(body)))
+    parsed = parsed.withColumn("_texts", J.team_array_texts(F.col("_json"), F.col(body)))
     # A malformed document becomes a single item without a position, and `[]` no item at all.
     marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("text")))
     items = F.when(F.col("_texts").isNull(), marker).otherwise(

@@ -25,11 +25,12 @@ def test_flagship_broadcasts_the_lookup_and_keeps_the_team_side_unshuffled(spark
 
 def test_each_line_and_document_is_parsed_once(spark, sf001):
     from nestflow.plans import jobs
-    for df in (feeds.read_team_ndjson(spark, sf001), feeds.read_team_json_arrays(spark, sf001),
-               feeds.read_slogan_documents(spark, sf001), feeds.read_slogan_singleton(spark, sf001),
-               jobs.run_reconciliation(spark, sf001), jobs.team_stats_from_documents(spark, sf001)):
-        optimized = df._jdf.queryExecution().optimizedPlan().toString()
-        assert optimized.count("from_json(") == 1
+    # An array document is cut into the texts of its elements, and each of those is parsed as a line.
+    parses = [(feeds.read_team_ndjson, 1), (feeds.read_slogan_documents, 1), (feeds.read_slogan_singleton, 1),
+              (jobs.run_reconciliation, 1), (feeds.read_team_json_arrays, 2), (jobs.team_stats_from_documents, 2)]
+    for query, count in parses:
+        optimized = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("from_json(") == count
 
 
 def test_day_filter_reaches_the_scan(spark, sf001):

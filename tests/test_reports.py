@@ -87,6 +87,3 @@ def test_slogan_file_changes_match_brute_force(spark, request, tables):
     got = {(r.file_id, r.previous_file_id, r.teamName, r.change)
            for r in feeds.slogan_file_changes(spark, folder).collect()}
     assert got == want
-
-
-@pytest.mark.parametrize("tables", ["sf001", "odd"])

@@ -1,15 +1,16 @@
 """Guarded per-row Python maps: a user's function whose exceptions become failure rows.
 
-The function runs inside ``mapInPandas`` on Arrow batches. Each input row
-yields one output row: the input columns, the function's ``result`` and a
-``failure`` struct that is null on success and otherwise names the step, the
-exception class, its message and the rendered input. A bad row never fails
-the job.
+The function runs inside ``mapInArrow``. Each input row yields one output row:
+the input columns as they came, the function's ``result`` and a ``failure``
+struct that is null on success and otherwise names the step, the exception
+class, its message and the rendered input. A result that does not fit the
+declared type is a failure of its row too. A bad row never fails the job.
 
 Hooks: ``on_setup`` runs once per Python worker process (for example, to open
 a client), ``on_partition`` once at the start of each partition's task, and
 ``on_batch`` once per Arrow batch (for example, to log progress).
-A side value is broadcast once and handed to the function with every row.
+A side value is broadcast once and handed to the function with every row. It is
+meant for one small value; join a table to the rows instead (``lookup``).
 """
 
 from __future__ import annotations
@@ -20,34 +21,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from nestflow.operators.routing import FAILURE, FAILURE_TYPE
 
 # Tokens of the setup hooks that already ran in this Python process.
 _SETUP_REGISTRY = "_nestflow_setup_tokens"
-# Largest side value (in entries) that is broadcast to every Python worker.
-MAX_SIDE_ENTRIES = 1_000_000
-
-
-def _plain(value: Any) -> Any:
-    """Arrow/pandas values as plain Python: lists, dicts, None."""
-    if isinstance(value, np.ndarray):
-        return [_plain(v) for v in value]
-    if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
-    if isinstance(value, (list, tuple)):
-        return [_plain(v) for v in value]
-    if isinstance(value, np.generic):
-        return value.item()
-    if value is pd.NaT:
-        return None
-    if isinstance(value, float) and np.isnan(value):
-        return None
-    return value
 
 
 def _setup_once(token: str, on_setup: Callable[[], None] | None) -> None:
@@ -62,55 +44,42 @@ def _setup_once(token: str, on_setup: Callable[[], None] | None) -> None:
 def map_guarded(df: DataFrame, fn: Callable[..., Any], result_type: str, step: str, *,
                 on_setup: Callable[[], None] | None = None,
                 on_partition: Callable[[], None] | None = None,
-                on_batch: Callable[[pd.DataFrame], None] | None = None,
+                on_batch: Callable[[pa.RecordBatch], None] | None = None,
                 side_value: Any = None) -> DataFrame:
     """Apply ``fn(row)`` (or ``fn(row, side)``) to every row, capturing exceptions.
 
     ``row`` is a dict of the row's columns with nested values as lists and
     dicts. ``result_type`` is the DDL type of the function's result.
     """
-    spark = df.sparkSession
-    side = None
-    if side_value is not None:
-        if hasattr(side_value, "__len__") and len(side_value) > MAX_SIDE_ENTRIES:
-            raise ValueError("side value too large to broadcast")
-        side = spark.sparkContext.broadcast(side_value)
+    side = df.sparkSession.sparkContext.broadcast(side_value) if side_value is not None else None
     token = uuid.uuid4().hex
-    columns = df.columns
-    schema = T.StructType(df.schema.fields + [
-        T.StructField("result", T.DataType.fromDDL(result_type)),
-        T.StructField(FAILURE, T.DataType.fromDDL(FAILURE_TYPE))])
+    result_field = T.StructField("result", T.DataType.fromDDL(result_type))
+    failure_field = T.StructField(FAILURE, T.DataType.fromDDL(FAILURE_TYPE))
+    names = [*df.columns, "result", FAILURE]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _setup_once(token, on_setup)
         if on_partition is not None:
             on_partition()
-        shared = side.value if side is not None else None
+        shared = (side.value,) if side is not None else ()
+        arrow_type = to_arrow_type(result_field.dataType)
         for batch in batches:
             if on_batch is not None:
                 on_batch(batch)
             results, failures = [], []
-            for row in batch.to_dict("records"):
-                row = {k: _plain(v) for k, v in row.items()}
+            for row in batch.to_pylist(maps_as_pydicts="lossy"):
                 try:
-                    results.append(fn(row) if side is None else fn(row, shared))
+                    result = fn(row, *shared)
+                    pa.scalar(result, arrow_type)
+                    results.append(result)
                     failures.append(None)
                 except Exception as exc:
                     results.append(None)
                     failures.append({"pipelineStep": step, "exceptionType": type(exc).__name__,
                                      "message": "".join(traceback.format_exception_only(exc)).strip(),
                                      "inputElement": repr(row)})
-            out = batch[columns].copy()
-            out["result"] = results
-            out[FAILURE] = failures
-            yield out
-
-    return df.mapInPandas(run, schema)
-
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(results, arrow_type), pa.array(failures, to_arrow_type(failure_field.dataType))],
+                names=names)
 
-def lookup_side_value(dim: DataFrame, key: str, value: str, max_entries: int = MAX_SIDE_ENTRIES) -> dict:
-    """A small two-column table as a dict for broadcasting; refuses an oversized table."""
-    rows = dim.select(key, value).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"lookup has more than {max_entries} entries; join it instead")
-    return {r[0]: r[1] for r in rows}
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, result_field, failure_field]))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from nestflow.operators import pymaps
 from nestflow.operators import teams as tm
+from nestflow.operators.lookup import lookup
 from nestflow.operators.routing import FAILURE
 from nestflow.sources.tables import read_table
 
 STEP_USER_MAP = "Top scorer share"
-STEP_SIDE_MAP = "Slogan from side value"
+STEP_SIDE_MAP = "Slogan of team"
 
 
 def top_scorer_share(row: dict) -> float:
@@ -31,12 +32,11 @@ def top_scorer_share(row: dict) -> float:
     return max(goals) / sum(goals)
 
 
-def slogan_of(row: dict, slogans: dict) -> str:
-    """The slogan of the row's exact team name; ``KeyError`` when there is none."""
-    slogan = slogans[row["teamName"]]
-    if slogan is None:
-        raise KeyError(f"null slogan for {row['teamName']!r}")
-    return slogan
+def slogan_of(row: dict, as_of: str) -> str:
+    """The slogan joined to the row; ``KeyError`` when its team has none in the table ``as_of`` a time."""
+    if row["teamSlogan"] is None:
+        raise KeyError(f"no slogan for {row['teamName']!r} as of {as_of}")
+    return row["teamSlogan"]
 
 
 def _flat(df: DataFrame) -> DataFrame:
@@ -75,8 +75,12 @@ def map_with_setup_hooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_with_side_value(spark: SparkSession, folder: str) -> DataFrame:
-    """The guarded map with the slogan lookup broadcast to every worker as a dict."""
-    slogans = pymaps.lookup_side_value(tm.slogan_table(read_table(spark, folder, "team_slogans")),
-                                       "teamName", "teamSlogan")
-    records = read_table(spark, folder, "team_records").select("record_id", "teamName")
-    return _flat(pymaps.map_guarded(records, slogan_of, "string", STEP_SIDE_MAP, side_value=slogans))
+    """The guarded map with one shared value, the time of the last slogan update.
+
+    The slogans themselves are a table of any size, so they are joined to the records first.
+    """
+    slogans = read_table(spark, folder, "team_slogans")
+    as_of = str(slogans.agg(F.max("updated_at").cast("string")).first()[0])
+    records = lookup(read_table(spark, folder, "team_records").select("record_id", "teamName"),
+                     tm.slogan_table(slogans), "teamName")
+    return _flat(pymaps.map_guarded(records, slogan_of, "string", STEP_SIDE_MAP, side_value=as_of))

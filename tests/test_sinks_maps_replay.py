@@ -103,6 +103,22 @@ def test_guarded_map_turns_exceptions_into_failures(spark):
     assert rows[4].failure.pipelineStep == "Share"
 
 
+def test_guarded_map_passes_large_integers_beside_nulls(spark):
+    big = 2**53 + 1
+    rows = spark.createDataFrame([(1, big), (2, None)], "id long, value long").coalesce(1)
+    got = {r.id: r for r in pymaps.map_guarded(rows, lambda row: row["value"], "long", "Same").collect()}
+    assert (got[1].value, got[1].result) == (big, big)
+    assert got[2].value is None and got[2].result is None and got[2].failure is None
+
+
+def test_guarded_map_fails_only_rows_with_results_of_a_wrong_type(spark):
+    rows = spark.createDataFrame([(1,), (2,), (3,)], "id long").coalesce(1)
+    results = {1: 7, 2: "seven", 3: [7]}
+    got = {r.id: r for r in pymaps.map_guarded(rows, lambda row: results[row["id"]], "long", "Typed").collect()}
+    assert got[1].result == 7 and got[1].failure is None
+    assert all(got[k].result is None and got[k].failure.pipelineStep == "Typed" for k in (2, 3))
+
+
 def test_hooks_run_per_worker_partition_and_batch(spark):
     setups = spark.sparkContext.accumulator(0)
     partitions = spark.sparkContext.accumulator(0)

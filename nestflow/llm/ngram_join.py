@@ -34,6 +34,8 @@ SKETCH_LONGS = 8
 # The sets of larger buckets are first linked to one central set; each set takes part in a few.
 LARGE_BUCKET = 16
 STARS_PER_SET = 4
+# Rarer n-grams of its set that each bucket member carries, to tell that a pair was met before.
+BEFORE = 4
 # Candidates of one set that share a tree.
 TREE_SETS = 256
 
@@ -64,13 +66,14 @@ def similar_text_components(docs: DataFrame, id_column: str = "doc_id", text_col
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     order = _common_shingles(texts, width)
     signed = store(texts.mapInArrow(partial(_sign, order, width, percent),
-                                    "id long, n int, key long, rare array<long>, sketch array<long>"), "signed")
+                                    "id long, n int, key long, rare array<long>, sketch array<long>, outline array<long>"), "signed")
     sets = store(signed.filter("n > 0").groupBy("key").agg(
-        F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "rare", "sketch")]), "sets")
+        F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "rare", "sketch", "outline")]), "sets")
     members = _bucket_members(sets)
 
     def links(pairs: DataFrame) -> DataFrame:
-        return store(_verified(texts, sets, store(pairs, "pairs"), order, width, percent), "links")
+        alike = store(_alike_in_outline(store(pairs, "pairs"), sets, percent), "alike")
+        return store(_verified(texts, sets, alike, order, width, percent), "links")
 
     near = links(_star_pairs(members, percent))
     joined = store(connected_components(near), "joined")
@@ -155,7 +158,7 @@ def _set_key(found: np.ndarray) -> int:
 
 def _sign(order: Broadcast, width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, rare, sketches = [], [], [], []
+        sizes, keys, rare, sketches, outlines = [], [], [], [], []
         for found in shingle_sets(batch["text"].to_pylist(), width):
             size = len(found)
             # Similar sets share at least one of this many of their last members.
@@ -163,11 +166,20 @@ def _sign(order: Broadcast, width: int, percent: int, batches: Iterator[pa.Recor
             sizes.append(size)
             keys.append(_set_key(found) if size else None)
             rare.append(_rarest_last(order.value, found)[size - reach:].view(np.int64))
-            odd = np.bincount((found & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            outlines.append(_parities(found, max(SKETCH_LONGS, 1 << (size // 32).bit_length())))
+            sketches.append(np.bitwise_xor.reduce(outlines[-1].reshape(-1, SKETCH_LONGS)))
         yield pa.RecordBatch.from_pydict({
             "id": batch["id"], "n": pa.array(sizes, pa.int32()), "key": pa.array(keys, pa.int64()),
-            "rare": _lists(rare), "sketch": _lists(sketches)})
+            "rare": _lists(rare), "sketch": _lists(sketches), "outline": _lists(outlines)})
+
+
+def _parities(found: np.ndarray, longs: int) -> np.ndarray:
+    """A bit for each slot of the hash range: whether it holds an odd number of members.
+
+    The exclusive or of both halves is the same for half as many slots.
+    """
+    odd = np.bincount((found & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -176,10 +188,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``(token, size, tokens, key, n, sketch, common)``: the sets that hold each shared rare n-gram.
+    """``(token, size, key, n, sketch, common, onward, before)``: the sets that hold each shared rare n-gram.
 
-    N-grams held by exactly the same sets, as those of one repeated passage, make one bucket
-    of that many ``tokens``. ``common`` counts the rare n-grams that a set shares with any other.
+    N-grams held by exactly the same sets, as those of one repeated passage, make one bucket.
+    ``common`` counts the rare n-grams that a set shares with any other, ``onward`` those from
+    this bucket on, with the smallest buckets first. ``before`` has the buckets just before it.
     """
     held = sets.select("key", F.explode("rare").alias("token"))
     buckets = (held.groupBy("token").agg(F.count("key").alias("size"), F.bit_xor("key").alias("who"))
@@ -189,7 +202,12 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     rows = keep_possible(sets.select("key", "n", "sketch", F.explode("rare").alias("token")),
                          key_filter(buckets, "token"), F.col("token"))
     members = rows.join(buckets, "token")
-    return store(members.withColumn("common", F.sum("tokens").over(Window.partitionBy("key"))), "members")
+    order = Window.partitionBy("key").orderBy("size", "token")
+    return store(members.select(
+        "token", "size", "key", "n", "sketch",
+        F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("common"),
+        F.sum("tokens").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("onward"),
+        F.collect_list("token").over(order.rowsBetween(-BEFORE, -1)).alias("before")), "members")
 
 
 _DIFFERENT_BITS = "(" + " + ".join(f"bit_count(a.sketch[{k}] ^ b.sketch[{k}])" for k in range(SKETCH_LONGS)) + ")"
@@ -200,14 +218,14 @@ def _fewest_shared(percent: int, both: str, larger: str) -> str:
     return f"(ceil({percent} * ({both}) / {100 + percent}.0) - ceil({percent} * {larger} / 100.0) + 1)"
 
 
-def _may_be_similar(percent: int) -> str:
-    """Whether two sets ``a`` and ``b`` can reach the threshold, by sizes, shared n-grams and sketches.
+def _may_be_similar(percent: int, shared: str) -> str:
+    """Whether two sets ``a`` and ``b`` can reach the threshold, by sizes, sketches and a bound on shared n-grams.
 
     The bits that differ between two parity sketches are no more than the members in which
     the sets differ, of which similar sets have at most a fixed part of both sizes.
     """
     return (f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) "
-            f"and least(a.common, b.common) >= {_fewest_shared(percent, 'a.n + b.n', 'greatest(a.n, b.n)')} "
+            f"and least(a.{shared}, b.{shared}) >= {_fewest_shared(percent, 'a.n + b.n', 'greatest(a.n, b.n)')} "
             f"and {_DIFFERENT_BITS} * {100 + percent} <= {100 - percent} * (a.n + b.n)")
 
 
@@ -227,15 +245,16 @@ def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
     centres = store(stars.groupBy("token").agg(
         F.min_by(F.struct("key", "n", "sketch", "common"), F.struct(own, "key")).alias("c")).select("token", "c.*"), "centres")
     return (stars.alias("a").join(centres.alias("b"), "token")
-            .filter("a.key <> b.key").filter(_may_be_similar(percent)).filter(likely)
+            .filter("a.key <> b.key").filter(_may_be_similar(percent, "common")).filter(likely)
             .select(F.col("b.key").alias("probe"), F.col("a.key").alias("other")).distinct())
 
 
 def _pairs_between(members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a bucket but no component yet.
 
-    In each bucket, only sets outside its largest component look for partners. Sets that are
-    similar enough share several of their rare n-grams, the more the longer they are.
+    In each bucket, only sets outside its largest component look for partners. A pair is met
+    in the smallest bucket that both share, where enough n-grams must lie ahead of it. Most of
+    their other buckets are left out, as one just before it is shared too.
     """
     placed = store(members.join(joined.withColumnRenamed("node", "key"), "key", "left")
                    .withColumn("component", F.coalesce("component", "key")), "placed")
@@ -245,12 +264,21 @@ def _pairs_between(members: DataFrame, joined: DataFrame, percent: int) -> DataF
     placed = store(placed.join(store(largest, "largest"), "token")
                    .withColumn("aside", F.col("component") != F.col("main")), "placed")
     pairs = (placed.filter("aside").alias("a").join(placed.alias("b"), F.expr(
-        "a.token = b.token and a.component <> b.component and (not b.aside or a.key < b.key) and "
-        + _may_be_similar(percent)))
-        .groupBy(F.least("a.key", "b.key").alias("probe"), F.greatest("a.key", "b.key").alias("other"))
-        .agg(F.sum("a.tokens").alias("shared"), F.any_value(F.col("a.n") + F.col("b.n")).alias("both"),
-             F.any_value(F.greatest("a.n", "b.n")).alias("larger")))
-    return pairs.filter(f"shared >= {_fewest_shared(percent, 'both', 'larger')}").select("probe", "other")
+        "a.token = b.token and a.component <> b.component and (not b.aside or a.key < b.key) "
+        "and not arrays_overlap(a.before, b.before) and " + _may_be_similar(percent, "onward"))))
+    return pairs.select(F.least("a.key", "b.key").alias("probe"), F.greatest("a.key", "b.key").alias("other")).distinct()
+
+
+def _alike_in_outline(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose outlines, sketches as long as the sets need, differ in few enough bits."""
+    outlines = sets.select("key", "n", "outline")
+    both = (pairs.join(outlines.toDF("probe", "n", "a"), "probe")
+            .join(outlines.toDF("other", "m", "b"), "other"))
+    # Of two lengths, the longer outline is folded to the shorter.
+    half = "zip_with(slice({0}, 1, size({1})), slice({0}, size({1}) + 1, size({1})), (x, y) -> x ^ y)"
+    a, b = (f"if(size({x}) > size({y}), {half.format(x, y)}, {x})" for x, y in ("ab", "ba"))
+    different = f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+    return both.filter(f"{different} * {100 + percent} <= {100 - percent} * (n + m)").select("probe", "other")
 
 
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, order: Broadcast, width: int,

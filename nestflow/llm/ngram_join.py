@@ -199,15 +199,15 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
                .filter("size > 1").groupBy("size", "who").agg(F.min("token").alias("token"), F.count("*").alias("tokens"))
                .select("token", "size", "tokens"))
     buckets = store(buckets, "buckets")
-    rows = keep_possible(sets.select("key", "n", "sketch", F.explode("rare").alias("token")),
-                         key_filter(buckets, "token"), F.col("token"))
-    members = rows.join(buckets, "token")
+    members = keep_possible(held, key_filter(buckets, "token"), F.col("token")).join(buckets, "token")
     order = Window.partitionBy("key").orderBy("size", "token")
-    return store(members.select(
-        "token", "size", "key", "n", "sketch",
+    placed = members.select(
+        "token", "size", "key",
         F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("common"),
         F.sum("tokens").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("onward"),
-        F.collect_list("token").over(order.rowsBetween(-BEFORE, -1)).alias("before")), "members")
+        F.collect_list("token").over(order.rowsBetween(-BEFORE, -1)).alias("before"))
+    # Sketches come last, so that only sets are shuffled with them.
+    return store(placed.join(sets.select("key", "n", "sketch"), "key"), "members")
 
 
 _DIFFERENT_BITS = "(" + " + ".join(f"bit_count(a.sketch[{k}] ^ b.sketch[{k}])" for k in range(SKETCH_LONGS)) + ")"

@@ -1,15 +1,18 @@
-"""License notices in texts, found by conditional compression.
+"""License notices in texts, found by their wording.
 
-A block that speaks of rights is encoded with zstandard alone and with each license notice as
-a raw dictionary. The notices are ranked by how much smaller they make the block; the best is
-confirmed, or not, by the exact differences in wording.
+The words of a text that speaks of rights are compared with each known wording. A notice is
+confirmed if the text has most of its words in the same order. Where none is, conditional
+compression names the most similar notice: each notice serves as a raw dictionary, and the one
+that makes the passage smallest is the guess.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -36,12 +39,12 @@ NOTICES = {
 }
 CUE = re.compile(r"licen[cs]|copyright|public domain|all rights reserved", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-# A block is cut from its line at this distance around the cue.
+# A passage without a confirmed notice is cut from its line at this distance around the cue.
 AROUND_CHARS = 400
-# The best notice must save this part of the block's own size, and this part of its words
-# must occur in the block, in order. Names and numbers in it must all occur.
-MIN_SAVING = 0.15
-MIN_WORDS = 0.8
+# One word in this many may be missing from a notice.
+WORDS_PER_MISSING = 5
+# Shorter wordings are looked for from each word that may begin them.
+SHORT_WORDS = 20
 LEVEL = 12
 
 
@@ -52,17 +55,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """``(id, position, license, saving, missing, confirmed)``, one row per block with a cue.
+    """``(id, position, license, saving, missing, confirmed)``, one row per confirmed notice.
 
-    ``position`` is the character at which the block starts, ``saving`` the part of its
-    compressed size that the best notice saves, and ``missing`` the words of that notice that
-    the block lacks. Of notices that save alike, the one with the fewest missing words, then
-    the first by name, is best. A block that no notice makes smaller has a null license.
-    Texts without a cue, as empty and null ones, give no row. Other columns are ignored.
+    ``position`` is the character at which the notice starts, ``missing`` the words of its known
+    wording that the text lacks, and ``saving`` the part of its compressed size that this wording
+    saves. A passage with a cue but no confirmed notice gives one row that is not confirmed, with
+    the notice that saves most, or a null license if none makes it smaller. Texts without a cue,
+    as empty and null ones, give no row. Other columns are ignored.
     """
+    notices = notices or NOTICES
     id_type = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        partial(_scan, notices or NOTICES),
+        partial(_scan, notices, sorted(notices.items())),
         f"id {id_type}, position long, license string, saving double, missing array<string>, confirmed boolean",
     ).withColumnRenamed("id", id_column)
 
@@ -77,12 +81,123 @@ def blocks(text: str) -> Iterator[tuple[int, str]]:
         yield start, text[start:done]
 
 
-def missing_words(notice: str, block: str) -> list[str]:
-    """The words of a notice that a block does not have in the same order."""
-    wanted, found = WORD.findall(notice.lower()), WORD.findall(block.lower())
-    kept = difflib.SequenceMatcher(None, wanted, found, autojunk=False).get_matching_blocks()
-    have = {i for m in kept for i in range(m.a, m.a + m.size)}
-    return [w for i, w in enumerate(wanted) if i not in have]
+@dataclass
+class Match:
+    """A wording found in the words from ``start`` to ``end``."""
+
+    wording: Wording
+    start: int
+    end: int
+    # The place in the text of each word of the wording that was found.
+    places: dict[int, int]
+
+    def missing(self) -> list[str]:
+        return [w for i, w in enumerate(self.wording.words) if i not in self.places]
+
+    def telling(self) -> list[int]:
+        """The places of the words that name the license, or of all words if it has no name."""
+        words, names = self.wording.words, self.wording.names
+        return [place for i, place in self.places.items() if not names or words[i] in names]
+
+
+class Wording:
+    """A known text of a license, and the search for it among the words of another text."""
+
+    def __init__(self, license: str, text: str, notice: str) -> None:
+        self.license, self.text = license, text
+        self.words = [w.lower() for w in WORD.findall(text)]
+        self.spare = len(self.words) // WORDS_PER_MISSING
+        self.distinct = set(self.words)
+        self.names = _names(text if len(self.words) < SHORT_WORDS else notice) & self.distinct
+        self.forward, self.backward = _places(self.words), _places(self.words[::-1])
+
+    def search(self, words: list[str], present: set[str]) -> Iterator[Match]:
+        """Every place that has the wording, some of them more than once.
+
+        Between its words there may be as many others.
+        """
+        if not self.names <= present or len(self.distinct - present) > self.spare:
+            return
+        size = len(self.words)
+        if size < SHORT_WORDS:
+            # No more words than may be missing come before the first that is there.
+            first = set(self.words[:self.spare + 1])
+            windows = [(k, k + 2 * size) for k, w in enumerate(words) if w in first]
+        else:
+            windows = [(k, k + 2 * size + size // 2) for k in range(0, len(words), size // 2)]
+        for start, end in windows:
+            yield from self.within(words, start, min(end, len(words)))
+
+    def within(self, words: list[str], start: int, end: int) -> Iterator[Match]:
+        """The best match between two places, then those before and after it."""
+        size = len(self.words)
+        if end - start < size - self.spare:
+            return
+        rows = _common(self.forward, size, words[start:end])
+        if rows[-1].bit_count() > self.spare:
+            return
+        last = start + bisect_left(rows, -rows[-1].bit_count(), key=lambda row: -row.bit_count()) + 1
+        rows = _common(self.backward, size, words[start:last][::-1])
+        places, i, j = {}, size - 1, len(rows) - 1
+        while i >= 0 and j >= 0:
+            if rows[j] >> i & 1:
+                i -= 1
+            elif j and not rows[j - 1] >> i & 1:
+                j -= 1
+            else:
+                places[size - 1 - i] = last - 1 - j
+                i, j = i - 1, j - 1
+        first = min(places.values())
+        if self.names <= {self.words[i] for i in places}:
+            yield Match(self, first, last, places)
+        yield from self.within(words, start, first)
+        yield from self.within(words, last, end)
+
+
+def notices_in(wordings: list[Wording], words: list[str]) -> list[Match]:
+    """The notices among the words of a text, in their order.
+
+    Similar wordings match the same words; the one that explains them best is kept. A notice
+    that names its license with words of its own is kept beside others.
+    """
+    present = set(words)
+    found = {(m.wording.license, m.wording.text, m.start, m.end): m for w in wordings for m in w.search(words, present)}
+    kept: list[Match] = []
+    taken: set[int] = set()
+    covered: dict[str, set[int]] = defaultdict(set)
+    for _, m in sorted(found.items(), key=lambda f: (len(f[1].wording.words) - 2 * len(f[1].places), f[1].end - f[1].start, f[0])):
+        telling = m.telling()
+        free = len(telling) - len(taken.intersection(telling))
+        own = free > 0 if m.wording.names else 2 * free > len(telling)
+        if own and covered[m.wording.license].isdisjoint(range(m.start, m.end)):
+            kept.append(m)
+            taken.update(m.places.values())
+            covered[m.wording.license].update(range(m.start, m.end))
+    return sorted(kept, key=lambda m: (m.start, m.end))
+
+
+def _places(words: list[str]) -> dict[str, int]:
+    """For each word the bits of the places it has."""
+    bits: dict[str, int] = defaultdict(int)
+    for k, word in enumerate(words):
+        bits[word] |= 1 << k
+    return dict(bits)
+
+
+def _common(places: dict[str, int], size: int, words: list[str]) -> list[int]:
+    """The longest common subsequence with each beginning of ``words``, by bit-parallel steps.
+
+    The zeros among the first k bits of a row count the words that the first k words of the
+    wording have in common with that beginning.
+    """
+    row = full = (1 << size) - 1
+    rows = []
+    for word in words:
+        if word in places:
+            hit = row & places[word]
+            row = ((row + hit) | (row - hit)) & full
+        rows.append(row)
+    return rows
 
 
 def _names(notice: str) -> set[str]:
@@ -90,27 +205,47 @@ def _names(notice: str) -> set[str]:
     return {w.lower() for w in WORD.findall(notice)[1:] if not w.islower()}
 
 
-def _scan(notices: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
-    encoders = {name: zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in sorted(notices.items())}
+def _encoder(text: str) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+
+class Scanner:
+    def __init__(self, notices: dict[str, str], texts: list[tuple[str, str]]) -> None:
+        self.wordings = [Wording(name, text, notices.get(name, "")) for name, text in texts]
+        self.plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+        self.encoders = {text: _encoder(text) for _, text in texts}
+        self.notices = sorted(notices.items())
+
+    def saving(self, text: str, passage: str) -> float:
+        data = passage.encode("utf-8", "surrogatepass")
+        return 1 - len(self.encoders[text].compress(data)) / len(self.plain.compress(data))
+
+    def rows(self, text: str) -> Iterator[tuple[int, str | None, float, list[str], bool]]:
+        if not CUE.search(text):
+            return
+        spans = [w.span() for w in WORD.finditer(text)]
+        known = bytearray(len(text))
+        for m in notices_in(self.wordings, [text[a:b].lower() for a, b in spans]):
+            start, end = spans[m.start][0], spans[m.end - 1][1]
+            known[start:end] = b"\1" * (end - start)
+            yield start, m.wording.license, self.saving(m.wording.text, text[start:end]), m.missing(), True
+        for start, block in blocks(text):
+            if known.find(1, start, start + len(block)) < 0:
+                saving, name = max((self.saving(notice, block), name) for name, notice in self.notices)
+                have = {w.lower() for w in WORD.findall(block)}
+                lacks = [w for w in WORD.findall(dict(self.notices)[name].lower()) if w not in have]
+                yield start, name if saving > 0 else None, saving, lacks, False
+
+
+def _scan(notices: dict[str, str], texts: list[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    scanner = Scanner(notices, texts)
     for batch in batches:
         rows, found = [], []
         for k, text in enumerate(batch["text"].to_pylist()):
-            for position, block in blocks(text or ""):
-                data = block.encode("utf-8", "surrogatepass")
-                alone = len(plain.compress(data))
-                savings = {name: 1 - len(e.compress(data)) / alone for name, e in encoders.items()}
-                top = max(savings.values())
-                # A few bytes cannot tell versions of a license apart; their wording does.
-                close = [name for name in savings if savings[name] >= top - 3 / alone]
-                lacks = {name: missing_words(notices[name], block) for name in close}
-                name = min(close, key=lambda n: (len(lacks[n]), -savings[n], n))
-                words = len(WORD.findall(notices[name]))
-                confirmed = (savings[name] >= MIN_SAVING or not lacks[name]) and len(lacks[name]) <= (1 - MIN_WORDS) * words \
-                    and not _names(notices[name]) & set(lacks[name])
+            for row in scanner.rows(text or ""):
                 rows.append(k)
-                found.append((position, name if top > 0 else None, savings[name], lacks[name], confirmed))
+                found.append(row)
         columns = zip(*found) if found else ((),) * 5
         kinds = (pa.int64(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.bool_())
         yield pa.RecordBatch.from_arrays(

@@ -68,3 +68,13 @@ def test_license_notices(spark):
     got = {r.doc_id: (r.license, r.confirmed, r.position) for r in licenses.find_licenses(docs).collect()}
     assert got[0] == ("Apache-2.0", True, 7) and got[1] == ("CC-BY-NC-4.0", True, 0) and got[5] == ("GPL-2.0", True, 0)
     assert got.keys() == {0, 1, 2, 5} and not got[2][1]
+
+
+def test_every_license_notice_of_a_line(spark):
+    apache, mit = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
+    texts = [f"{apache} {mit}", "Copyright 2020. " + "word " * 79 + apache, "Licensed under the MIT License or the Apache License, Version 2.0.",
+             "This work is licensed under the GNU Lesser General Public License, version 3.", f"{mit} {mit}", "Licensed under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.position, r.license) for r in licenses.find_licenses(docs).filter("confirmed").collect())
+    assert got == [(0, 0, "Apache-2.0"), (0, 48, "MIT"), (1, 411, "Apache-2.0"), (2, 0, "Apache-2.0"), (2, 9, "MIT"), (3, 0, "LGPL-3.0"),
+                   (4, 0, "MIT"), (4, 32, "MIT"), (5, 9, "MIT")]

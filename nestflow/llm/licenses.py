@@ -1,7 +1,8 @@
 """License notices in texts, found by their wording.
 
-The words of a text that speaks of rights are compared with each known wording. A notice is
-confirmed if the text has most of its words in the same order. Where none is, conditional
+The words of a text that speaks of rights are compared with each known wording: short notices,
+the usual file headers and whole license texts. A notice is confirmed if the text has most of its
+words in the same order. SPDX tags name their licenses themselves. Where nothing is confirmed, conditional
 compression names the most similar notice: each notice serves as a raw dictionary, and the one
 that makes the passage smallest is the guess.
 """
@@ -14,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from importlib.resources import files
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +30,8 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -39,6 +43,10 @@ NOTICES = {
 }
 CUE = re.compile(r"licen[cs]|copyright|public domain|all rights reserved", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+# A tag with its expression, such as "(MIT OR GPL-2.0-only WITH Classpath-exception-2.0)".
+SPDX_ID = r"\w(?:[\w.-]*\w)?\+?"
+SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}(?:\)*[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID})*)", re.IGNORECASE)
+SPDX_LICENSE = re.compile(rf"(?:\b(WITH)[ \t]+)?(?<![\w.+-])(?!(?:AND|OR|WITH|NONE|NOASSERTION)\b(?!-))({SPDX_ID})", re.IGNORECASE)
 # A passage without a confirmed notice is cut from its line at this distance around the cue.
 AROUND_CHARS = 400
 # One word in this many may be missing from a notice.
@@ -59,18 +67,40 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col
 
     ``position`` is the character at which the notice starts, ``missing`` the words of its known
     wording that the text lacks, and ``saving`` the part of its compressed size that this wording
-    saves. A passage with a cue but no confirmed notice gives one row that is not confirmed, with
+    saves, null for an SPDX tag. A passage with a cue but no confirmed notice gives one row that is not confirmed, with
     the notice that saves most, or a null license if none makes it smaller. Texts without a cue,
     as empty and null ones, give no row. Other columns are ignored.
     """
+    texts = sorted(notices.items()) if notices else known_texts()
     notices = notices or NOTICES
     id_type = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        partial(_scan, notices, sorted(notices.items())),
+        partial(_scan, notices, texts),
         f"id {id_type}, position long, license string, saving double, missing array<string>, confirmed boolean",
     ).withColumnRenamed("id", id_column)
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """Each license with each of its wordings: notices, file headers and whole texts."""
+    stored = sorted((f.name, f.read_text("utf-8")) for f in files("nestflow.llm").joinpath("license_texts").iterdir()
+                    if f.name.endswith(".txt"))
+    texts = [(name.removesuffix(".txt").split("~")[0], text) for name, text in stored]
+    # The Affero license repeats the GPL under its own name, but for one section.
+    affero = re.sub(r"GNU(\s+)General", r"GNU Affero\1General", dict(stored)["GPL-3.0.txt"], flags=re.IGNORECASE)
+    return [*sorted(NOTICES.items()), *texts, ("AGPL-3.0", affero)]
+
+
+def tagged(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and license of each identifier in the SPDX tags of a text.
+
+    Whether later versions are allowed is left out of the name.
+    """
+    for tag in SPDX_TAG.finditer(text):
+        for found in SPDX_LICENSE.finditer(text, *tag.span(1)):
+            if not found[1]:
+                yield *found.span(2), re.sub(r"(-only|-or-later|\+)$", "", found[2], flags=re.IGNORECASE)
+
+
 def blocks(text: str) -> Iterator[tuple[int, str]]:
     """The parts of a text that speak of rights, each cue once."""
     done = 0
@@ -216,12 +246,13 @@ class Scanner:
         self.plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
         self.encoders = {text: _encoder(text) for _, text in texts}
         self.notices = sorted(notices.items())
+        self.spelling = {name.lower(): name for name, _ in texts}
 
     def saving(self, text: str, passage: str) -> float:
         data = passage.encode("utf-8", "surrogatepass")
         return 1 - len(self.encoders[text].compress(data)) / len(self.plain.compress(data))
 
-    def rows(self, text: str) -> Iterator[tuple[int, str | None, float, list[str], bool]]:
+    def rows(self, text: str) -> Iterator[tuple[int, str | None, float | None, list[str], bool]]:
         if not CUE.search(text):
             return
         spans = [w.span() for w in WORD.finditer(text)]
@@ -230,6 +261,9 @@ class Scanner:
             start, end = spans[m.start][0], spans[m.end - 1][1]
             known[start:end] = b"\1" * (end - start)
             yield start, m.wording.license, self.saving(m.wording.text, text[start:end]), m.missing(), True
+        for start, end, name in tagged(text):
+            known[start:end] = b"\1" * (end - start)
+            yield start, self.spelling.get(name.lower(), name), None, [], True
         for start, block in blocks(text):
             if known.find(1, start, start + len(block)) < 0:
                 saving, name = max((self.saving(notice, block), name) for name, notice in self.notices)

@@ -78,3 +78,17 @@ def test_every_license_notice_of_a_line(spark):
     got = sorted((r.doc_id, r.position, r.license) for r in licenses.find_licenses(docs).filter("confirmed").collect())
     assert got == [(0, 0, "Apache-2.0"), (0, 48, "MIT"), (1, 411, "Apache-2.0"), (2, 0, "Apache-2.0"), (2, 9, "MIT"), (3, 0, "LGPL-3.0"),
                    (4, 0, "MIT"), (4, 32, "MIT"), (5, 9, "MIT")]
+
+
+def test_license_texts_headers_and_tags(spark):
+    known = licenses.known_texts()
+    # Each wording as a comment in a source file, its lines marked and one word in twenty changed.
+    texts = ["int a;\n" + "\n".join(f" * {line}" for line in text.splitlines()) + "\nint b;" for _, text in known]
+    texts += [" ".join("other" if k % 20 == 19 and w.islower() else w for k, w in enumerate(text.split())) for _, text in known]
+    tags = {"// SPDX-License-Identifier: MIT": {"MIT"}, "SPDX-License-Identifier: (Apache-2.0 OR mit) AND Zlib.": {"Apache-2.0", "MIT", "Zlib"},
+            "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */": {"GPL-2.0"}}
+    docs = spark.createDataFrame(list(enumerate([*texts, *tags])), "doc_id long, text string")
+    got = {k: set() for k in range(len(texts) + len(tags))}
+    for r in licenses.find_licenses(docs).filter("confirmed").collect():
+        got[r.doc_id].add(r.license)
+    assert list(got.values()) == [{name} for name, _ in known] * 2 + list(tags.values())

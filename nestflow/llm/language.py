@@ -46,14 +46,17 @@ def is_held_out(id_column: Column, parts: int, part: int) -> Column:
 def learn_dictionaries(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> dict[str, bytes]:
     """A dictionary per language, from a bounded sample chosen by a hash of the texts.
 
-    Rows without a text or a language teach nothing.
+    Copies of a text teach once. Rows without a text or a language teach nothing.
     """
     start = F.lower(F.left(text_column, F.lit(SAMPLE_CHARS)))
     rows = (labelled.select(F.col(language_column).alias("language"), start.alias("start"))
             .filter("language is not null and trim(start) <> ''").withColumn("draw", F.xxhash64("start")))
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    # Only hashes are shuffled to find the copies, not texts.
+    chosen = (rows.select("language", "draw").distinct().withColumn("place", place)
+              .filter(F.col("place") <= SAMPLE_TEXTS).drop("place"))
     texts: dict[str, list[str]] = {}
-    for row in rows.withColumn("place", place).filter(F.col("place") <= SAMPLE_TEXTS).orderBy("language", "draw").collect():
+    for row in rows.join(F.broadcast(chosen), ["language", "draw"]).dropDuplicates(["language", "draw"]).orderBy("language", "draw").collect():
         texts.setdefault(row["language"], []).append(row["start"])
     return {language: "\n".join(t).encode()[-DICTIONARY_BYTES:] for language, t in texts.items()}
 

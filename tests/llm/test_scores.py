@@ -26,6 +26,14 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"}
 
 
+def test_copies_of_a_text_teach_its_language_once(spark):
+    rng = random.Random(4)
+    texts = [sentences(rng, "xa", 5) for _ in range(20)]
+    rows = [(text, "xa") for text in texts for _ in range(language.SAMPLE_TEXTS)]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(learned["xa"].decode().split("\n")) == sorted(text.lower() for text in texts)
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     rows = [(i, sentences(rng, "xa", rng.randrange(20, 200)) if i % 3 else " ".join(f"{w.upper()}!!" for w in sentences(rng, "xa").split()))

@@ -38,12 +38,12 @@ def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray
     """
     for block in _blocks(texts):
         words, bounds = word_hashes(block)
-        full = _rolling(words, width)
+        full = rolling_hashes(words, width)
         for start, end in zip(bounds[:-1], bounds[1:]):
             if end - start >= width:
                 yield distinct(full[start:end - width + 1])
             else:
-                yield _rolling(words[start:end], end - start) if end > start else words[:0]
+                yield rolling_hashes(words[start:end], end - start) if end > start else words[:0]
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
@@ -76,7 +76,7 @@ def _blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield block
 
 
-def _rolling(words: np.ndarray, width: int) -> np.ndarray:
+def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of each run of ``width`` words."""
     count = max(0, len(words) - width + 1)
     mixed = np.full(count, width, np.uint64)

@@ -5,29 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words of 64 bits in a key filter: at most this many small rows are broadcast.
+# Words of 64 bits in a key filter: as many small rows are broadcast.
 FILTER_WORDS = 1 << 18
+MOST_FILTER_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def key_filter(keys: DataFrame, key: str) -> DataFrame:
-    """A bit set of the values of a long column, of at most ``FILTER_WORDS`` rows."""
+def filter_words(keys: int) -> int:
+    """The size of a filter that lets one in sixteen other keys pass, within a bound on what is broadcast.
+
+    Beyond the bound more rows pass, which the exact join that follows drops.
+    """
+    return min(MOST_FILTER_WORDS, max(1 << 10, keys // 4))
+
+
+def key_filter(keys: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """A bit set of the values of a long column, of at most ``words`` rows."""
     slot = F.xxhash64(key)
-    return (keys.select(_word(slot).alias("_word"), _bit(slot).alias("_bit"))
+    return (keys.select(_word(slot, words).alias("_word"), _bit(slot).alias("_bit"))
             .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
 
 
-def keep_possible(df: DataFrame, bits: DataFrame, key: Column, others: bool = False) -> DataFrame:
+def keep_possible(df: DataFrame, bits: DataFrame, key: Column, others: bool = False,
+                  words: int = FILTER_WORDS) -> DataFrame:
     """The rows whose key may be in the bit set: all that are, and a few that are not.
 
     It drops rows where they are read, before a join by the exact key shuffles the rest.
-    With ``others`` all rows stay and a column ``possible`` tells them apart.
+    With ``others`` all rows stay and a column ``possible`` tells them apart. ``words`` is the
+    size that the bit set was made with.
     """
     slot = F.xxhash64(key)
-    found = (df.withColumn("_word", _word(slot)).withColumn("_bit", _bit(slot))
+    found = (df.withColumn("_word", _word(slot, words)).withColumn("_bit", _bit(slot))
              .join(F.broadcast(bits), "_word", "left" if others else "inner")
              .withColumn("possible", F.expr("coalesce(getbit(_bits, _bit) = 1, false)"))
              .drop("_word", "_bit", "_bits"))
@@ -45,8 +56,8 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     return marked.filter("not possible").select("row.*").unionByName(found.select("row.*"))
 
 
-def _word(slot: Column) -> Column:
-    return F.pmod(F.shiftright(slot, 6), F.lit(FILTER_WORDS)).cast("int")
+def _word(slot: Column, words: int) -> Column:
+    return F.pmod(F.shiftright(slot, 6), F.lit(words)).cast("int")
 
 
 def _bit(slot: Column) -> Column:

@@ -11,23 +11,25 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from nestflow.llm.storage import read_table
+from nestflow.llm.storage import in_slices, read_table
 
 Q = 12
 # Edits that an item may have had, as a share of its length.
 MAX_EDITS = 0.06
-# Shorter items are too common to prove a leak.
-MIN_BYTES = 30
+# Shorter items must occur as they are, between word boundaries.
+SHORT_BYTES = 30
 # Benchmarks are searched for in blocks of about this size, so each task's table is bounded.
 BLOCK_BYTES = 8 << 20
 _BLANK_TO_SPACE = bytes.maketrans(b"\t\n\r\x0b\x0c", b"     ")
 _TABLE_BITS = 22
+_FIRST_BAND = 1 << 39
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +42,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """``(id, item_id, position, edits)``: each document with each item it holds.
 
     Letter case and kinds of white space do not count as edits. ``position`` is the byte
-    at which the item would begin if it ended where it does without edits. Null texts, and items under
-    ``MIN_BYTES``, match nothing; repeated rows match each on their own. Other columns are
-    ignored.
+    at which the item would begin if it ended where it does without edits. Edits may be ``MAX_EDITS`` of
+    the item's length, and fewer if they could change all its q-grams, as in a repetitive one. Items under
+    ``SHORT_BYTES`` match without edits, as whole words. Null texts and null or blank items match
+    nothing; repeated rows match each on their own. Other columns are ignored.
     """
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).filter(
-        F.octet_length("text") >= MIN_BYTES)
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).filter("text is not null")
     id_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, id_column), (items, "item")))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     parts = [texts.mapInArrow(partial(_search, block, to_arrow_type(items.schema["item"].dataType)),
@@ -56,8 +58,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no item, with all their columns."""
-    items = benchmark.select(F.lit(0).alias("item"), F.col(item_text_column).alias("text")).filter(
-        F.octet_length("text") >= MIN_BYTES)
+    items = benchmark.select(F.lit(0).alias("item"), F.col(item_text_column).alias("text")).filter("text is not null")
     for block in _item_blocks(items):
         docs = docs.mapInArrow(partial(_keep_clean, block, text_column), docs.schema)
     return docs
@@ -88,55 +89,87 @@ def gram_hashes(data: bytes) -> np.ndarray:
 
 @dataclass
 class Items:
-    """The q-grams of all items: sorted hashes, with the item and the position of each."""
+    """The distinct q-grams of all longer items, sorted by hash, and an automaton of the short ones."""
 
     texts: list[bytes]
+    edits: np.ndarray
+    needed: np.ndarray
     hashes: np.ndarray
     item: np.ndarray
     position: np.ndarray
     possible: np.ndarray
+    short: ahocorasick.Automaton
 
     @classmethod
     def of(cls, texts: list[bytes]) -> Items:
-        each = [gram_hashes(t) for t in texts]
-        hashes = np.concatenate([np.empty(0, np.uint64), *each])
-        item = np.repeat(np.arange(len(texts)), [len(h) for h in each])
-        position = np.concatenate([np.empty(0, np.int64), *[np.arange(len(h)) for h in each]])
+        each = [np.unique(gram_hashes(t) if len(t) >= SHORT_BYTES else np.empty(0, np.uint64), return_index=True) for t in texts]
+        distinct = np.array([len(h) for h, _ in each], np.int64)
+        # As many edits as leave at least one q-gram, so that no allowed match goes without a vote.
+        edits = np.minimum(np.array([int(len(t) * MAX_EDITS) for t in texts], np.int64), np.maximum(distinct - 1, 0) // Q)
+        hashes = np.concatenate([np.empty(0, np.uint64), *[h for h, _ in each]])
         order = np.argsort(hashes, kind="stable")
         possible = np.zeros(1 << _TABLE_BITS, bool)
         possible[hashes & np.uint64((1 << _TABLE_BITS) - 1)] = True
-        return cls(texts, hashes[order], item[order], position[order], possible)
+        short = ahocorasick.Automaton()
+        for k, text in enumerate(texts):
+            if text.strip() and len(text) < SHORT_BYTES:
+                word = text.strip().decode("latin-1")
+                short.add_word(word, (len(word), [*short.get(word, (0, []))[1], k]))
+        short.make_automaton()
+        return cls(texts, edits, distinct - edits * Q, hashes[order], np.repeat(np.arange(len(texts)), distinct)[order],
+                   np.concatenate([np.empty(0, np.int64), *[p for _, p in each]])[order], possible, short)
 
     def matches(self, data: bytes) -> Iterator[tuple[int, int, int]]:
         """Item, position and edits of each item in a text."""
+        if len(self.short):
+            yield from self._short_matches(data)
         grams = gram_hashes(data)
         at = np.flatnonzero(self.possible[grams & np.uint64((1 << _TABLE_BITS) - 1)])
-        if not len(at):
-            return
         low = np.searchsorted(self.hashes, grams[at])
         count = np.searchsorted(self.hashes, grams[at], side="right") - low
+        if not count.any():
+            return
         at = np.repeat(at, count)
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         item, diagonal = self.item[entry], at - self.position[entry]
-        sizes = np.array([len(t) for t in self.texts])
-        edits = (sizes * MAX_EDITS).astype(np.int64)
         # Each gram counts in the two bands that cover its diagonal.
-        width = edits[item] + 1
-        band = np.concatenate([diagonal // width, diagonal // width - 1])
-        pairs, votes = np.unique(np.stack([np.tile(item, 2), band]), axis=1, return_counts=True)
-        needed = sizes[pairs[0]] - Q + 1 - edits[pairs[0]] * Q
+        width = self.edits[item] + 1
+        band = np.concatenate([diagonal // width, diagonal // width - 1]) + _FIRST_BAND
+        places, votes = np.unique(np.tile(item, 2) << 40 | band, return_counts=True)
+        places = places[votes >= self.needed[places >> 40]]
+        # Neighbouring bands of an item are one region, aligned once.
+        opens = np.flatnonzero(np.diff(places, prepend=-2) != 1)
         best: dict[int, tuple[int, int]] = {}
-        for k, b in pairs[:, votes >= np.maximum(needed, 1)].T.tolist():
+        for place, bands in zip(places[opens].tolist(), np.diff(opens, append=len(places)).tolist()):
+            k, limit = place >> 40, int(self.edits[place >> 40])
             if best.get(k, (1, 0))[0] == 0:
                 continue
-            limit = int(edits[k])
-            start = b * (limit + 1)
-            found = align(self.texts[k], data, start, 2 * (limit + 1), limit)
-            if found and (k not in best or found < best[k]):
-                best[k] = found
+            start, span = ((place & (1 << 40) - 1) - _FIRST_BAND) * (limit + 1), (bands + 1) * (limit + 1)
+            if may_hold(self.texts[k], data, start, span, limit):
+                found = align(self.texts[k], data, start, span, limit)
+                if found and (k not in best or found < best[k]):
+                    best[k] = found
         for k, (distance, position) in best.items():
             yield k, position, distance
 
+    def _short_matches(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """The first exact occurrence of each short item between word boundaries."""
+        seen = set()
+        for end, (size, items) in self.short.iter(data.decode("latin-1")):
+            around = data[max(end - size, 0):end - size + 1] if end >= size else b"", data[end + 1:end + 2]
+            if items[0] not in seen and not any(c.isalnum() or c >= b"\x80" for c in around):
+                seen.add(items[0])
+                yield from ((k, end - size + 1, 0) for k in items)
+
+
+def may_hold(item: bytes, data: bytes, start: int, width: int, limit: int) -> bool:
+    """Whether enough of the item's shorter q-grams lie in the region: the same lemma, with a closer bound."""
+    region = data[max(start - limit, 0):max(start + width + limit + len(item), 0)]
+    if len(region) < 4:
+        return False
+    parts, whole = (np.ndarray((len(t) - 3,), "<u4", t, strides=(1,)) for t in (item, region))
+    return np.isin(parts, whole).sum() >= len(parts) - 4 * limit
+
 
 def align(item: bytes, data: bytes, start: int, width: int, limit: int) -> tuple[int, int] | None:
     """The fewest edits with which ``item`` lies in ``data`` on diagonals from ``start``, and where.
@@ -165,14 +198,14 @@ def align(item: bytes, data: bytes, start: int, width: int, limit: int) -> tuple
 
 def _keep_clean(items: list[tuple[object, str]], text_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = Items.of([normalised(text) for _, text in items])
-    for batch in batches:
+    for batch in in_slices(batches):
         yield batch.filter(pa.array([not text or next(table.matches(normalised(text)), None) is None
                                      for text in batch[text_column].to_pylist()], pa.bool_()))
 
 
 def _search(items: list[tuple[object, str]], item_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = Items.of([normalised(text) for _, text in items])
-    for batch in batches:
+    for batch in in_slices(batches):
         rows, found = [], []
         for k, text in enumerate(batch["text"].to_pylist()):
             for match in table.matches(normalised(text)) if text else ():

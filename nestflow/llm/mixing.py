@@ -80,11 +80,12 @@ def take_mix(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id", tex
              source_column: str = "source") -> DataFrame:
     """The rows of ``docs`` that the mix takes, with all their columns and ``mix_taken``, the words taken.
 
-    Rows that share an id are taken alike.
+    Rows that share an id are taken alike. A column ``mix_taken`` of ``docs`` is replaced.
     """
     mix = mix_sources(docs, weights, id_column, text_column, source_column).filter("taken > 0")
-    taken = store(mix.groupBy(F.col(id_column).alias("_id")).agg(F.max("taken").alias("mix_taken")), "taken")
-    return docs.join(taken, F.col(id_column).eqNullSafe(F.col("_id"))).drop("_id")
+    taken = store(mix.groupBy(F.col(id_column).alias("id")).agg(F.max("taken").alias("mix_taken")), "taken")
+    rows = docs.drop("mix_taken").select(F.struct("*").alias("row"))
+    return rows.join(taken, F.col(f"row.{id_column}").eqNullSafe(F.col("id"))).select("row.*", "mix_taken")
 
 
 def _never_null(source: str) -> Column:

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from nestflow.llm import prefix_tree
 from nestflow.llm.shingles import shingle_sets
-from nestflow.llm.storage import keep_possible, key_filter, read_table, without_ids
+from nestflow.llm.storage import in_slices, keep_possible, key_filter, read_table, without_ids
 from nestflow.operators.graph import connected_components
 from nestflow.session import store
 
 # Most n-grams whose frequency is told to every task: those above this share of all.
-COMMON_LIMIT = 1 << 20
+COMMON_LIMIT = 1 << 17
 SKETCH_LONGS = 8
 # The sets of larger buckets are first linked to one central set; each set takes part in a few.
 LARGE_BUCKET = 16
@@ -122,7 +122,7 @@ def _count_frequent(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             weights = weights - np.partition(weights, -COMMON_LIMIT - 1)[-COMMON_LIMIT - 1]
         return every[weights > 0], weights[weights > 0]
 
-    for batch in batches:
+    for batch in in_slices(batches):
         for found in shingle_sets(batch["text"].to_pylist(), width):
             waiting.append(found)
             size += len(found)
@@ -157,7 +157,7 @@ def _set_key(found: np.ndarray) -> int:
 
 
 def _sign(order: Broadcast, width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sizes, keys, rare, sketches, outlines = [], [], [], [], []
         for found in shingle_sets(batch["text"].to_pylist(), width):
             size = len(found)
@@ -298,7 +298,7 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, order: Broadc
 
 
 def _whole_sets(order: Broadcast, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         found = [s for s in shingle_sets(batch["text"].to_pylist(), width) if len(s)]
         yield pa.RecordBatch.from_pydict({
             "key": pa.array([_set_key(s) for s in found], pa.int64()),
@@ -307,7 +307,7 @@ def _whole_sets(order: Broadcast, width: int, batches: Iterator[pa.RecordBatch])
 
 def _search_trees(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stores the candidates of each set in a tree and searches it with that set."""
-    for batch in batches:
+    for batch in in_slices(batches):
         probes = batch["probe"].to_numpy()
         others = batch["other"].to_numpy()
         members, wholes = batch["other_members"], batch["probe_members"]

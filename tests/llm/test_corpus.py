@@ -82,3 +82,11 @@ def test_events_fold_into_final_messages(spark):
     assert (got[1].loss_chars, got[1].loss_sha256) == (len(control), hashlib.sha256(control.encode()).hexdigest())
     assert (got[2].n_turns, got[2].loss_chars) == (1, 0)
     assert chat.formatted_digests(chat.format_events(log.filter("false"))).count() == 0
+
+
+def test_mix_keeps_columns_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s", 5, 6, 7), (2, "d e", None, 8, 9, 10)],
+                                 "doc_id long, text string, source string, _id int, id int, mix_taken int")
+    got = mixing.take_mix(docs, mixing.cycled_weights(docs))
+    assert got.columns == ["doc_id", "text", "source", "_id", "id", "mix_taken"]
+    assert {(r.doc_id, r["_id"], r["id"]) for r in got.collect()} <= {(1, 5, 6), (2, 8, 9)}

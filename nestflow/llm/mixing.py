@@ -49,43 +49,54 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id",
     source's target is taken up to it. A null text has size 0, a null source is a source.
     Repeated rows are documents of their own. The same input and seed give the same mix.
     """
+    sized = store(_sized(docs, id_column, text_column, source_column, seed).drop("row"), "sized")
+    return _taken(sized, _slice_plan(sized, weights)).select(F.col("id").alias(id_column), "size", "source_size", "target", "taken")
+
+
+def take_mix(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+             source_column: str = "source", seed: int = 1) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with all their columns and ``mix_taken``, the words taken.
+
+    A column ``mix_taken`` of ``docs`` is replaced.
+    """
+    sized = _sized(docs.drop("mix_taken"), id_column, text_column, source_column, seed)
+    plan = _slice_plan(store(sized.select("source", "slice", "size"), "sizes"), weights)
+    return _taken(sized, plan).filter("taken > 0").select("row.*", F.col("taken").alias("mix_taken"))
+
+
+def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str, seed: int) -> DataFrame:
+    """``(row, id, source, size, key, slice)``: each document with its words, its draw and the slice of that."""
     text = F.col(text_column)
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     # A number of 53 random bits, strictly between 0 and 1.
     draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), F.length(text)), F.lit(2**53)) + 0.5) / 2.0**53
-    sized = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"),
-                        (-F.log(draw) / text_quality(text)).alias("key"))
-    sized = sized.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * KEY_SLICES).cast("int"))
-    sized = store(sized.withColumn("source", _never_null("source")), "sized")
+    return docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), _never_null(source_column).alias("source"),
+                       size.alias("size"), (-F.log(draw) / text_quality(text)).alias("key")).withColumn(
+        "slice", F.floor((1 - F.exp(-F.col("key"))) * KEY_SLICES).cast("int"))
+
 
-    slices = store(sized.groupBy("source", "slice").agg(F.sum("size").alias("size")), "slices")
-    targets = _targets(slices.groupBy("source").agg(F.sum("size").alias("source_size")),
+def _slice_plan(sized: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per slice of a source: the words before it and in it, and what the source gives beyond whole epochs."""
+    slices = store(sized.groupBy("source", "slice").agg(F.sum("size").alias("within")), "slices")
+    targets = _targets(slices.groupBy("source").agg(F.sum("within").alias("source_size")),
                        weights.select(_never_null("source").alias("source"), "weight"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    plan = store(slices.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).drop("size")
-                 .join(targets, "source"), "plan")
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    return store(slices.withColumn("before", F.coalesce(F.sum("within").over(earlier), F.lit(0)))
+                 .join(targets, "source").withColumn("epochs", epochs)
+                 .withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")), "plan")
+
 
+def _taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows with ``taken``. Only the slice in which a source's sum reaches its target is put in order."""
+    rows = sized.join(plan, ["source", "slice"])
+    reached = F.expr("before < rest and rest < before + within")
     so_far = Window.partitionBy("source", "slice").orderBy("key", "id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     start = F.col("before") + F.sum("size").over(so_far) - F.col("size")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
-    return (sized.join(plan, ["source", "slice"])
-            .select(F.col("id").alias(id_column), "size", "source_size", "target",
-                    (epochs * F.col("size") + part).cast("long").alias("taken")))
-
-
-def take_mix(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-             source_column: str = "source") -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with all their columns and ``mix_taken``, the words taken.
-
-    Rows that share an id are taken alike. A column ``mix_taken`` of ``docs`` is replaced.
-    """
-    mix = mix_sources(docs, weights, id_column, text_column, source_column).filter("taken > 0")
-    taken = store(mix.groupBy(F.col(id_column).alias("id")).agg(F.max("taken").alias("mix_taken")), "taken")
-    rows = docs.drop("mix_taken").select(F.struct("*").alias("row"))
-    return rows.join(taken, F.col(f"row.{id_column}").eqNullSafe(F.col("id"))).select("row.*", "mix_taken")
+    ordered = rows.filter(reached).withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - start)))
+    others = rows.filter(~reached).withColumn("part", F.expr("if(before < rest, size, 0L)"))
+    return ordered.unionByName(others).withColumn("taken", (F.col("epochs") * F.col("size") + F.col("part")).cast("long"))
 
 
 def _never_null(source: str) -> Column:

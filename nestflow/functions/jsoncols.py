@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from nestflow.schemas import RAW_TEAM
 
 _CORRUPT = "_corrupt"
+# A code point that no text may hold.
+STRING_MARK = "\uffff"
 _TEXT_SCORER = ("struct<scorerFirstName: string, scorerLastName: string, "
                 "goals: string, goalAssists: string, games: string>")
 TEXT_TEAM = f"teamName string, teamScore string, scorers array<{_TEXT_SCORER}>"
@@ -84,15 +86,21 @@ def team_array_json(text: Column) -> Column:
 
     The body is wrapped in one more array so that trailing text, a second
     value or a bare object all fail the parse instead of being tolerated.
+    Strings that begin like an object are marked, as an element's text no longer tells them apart.
     Project the result into its own column and pass it to ``team_array_texts``.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    marked = F.regexp_replace(text, r'"(\s*\{)', f'"{STRING_MARK}$1')
+    wrapped = F.concat(F.lit("["), marked, F.lit("]"))
     return F.from_json(wrapped, "array<array<string>>", _STRICT)
 
 
 def team_array_texts(parsed: Column, text: Column) -> Column:
-    """The texts of the array's elements, or null when the document is malformed."""
-    return F.when((F.size(parsed) == 1) & F.ltrim(text).startswith("["), parsed[0])
+    """The texts of the array's elements, or null when the document is malformed.
+
+    A string element that holds an object keeps its mark, so that it is malformed as it would be on a line.
+    """
+    texts = F.transform(parsed[0], lambda t: F.when(t.startswith(STRING_MARK), t).otherwise(F.replace(t, F.lit(STRING_MARK), F.lit(""))))
+    return F.when((F.size(parsed) == 1) & text.rlike(r"^\s*\["), texts)
 
 
 def string_map_json(text: Column) -> Column:

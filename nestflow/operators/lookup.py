@@ -1,18 +1,15 @@
 """Many-to-one lookups against a dimension, safe for hot keys.
 
 A lookup never multiplies rows: the dimension is first reduced to one row per
-key (the row with the greatest version column wins). Spark broadcasts it if its
-size allows; otherwise the rows of each key are spread over several tasks.
+key (the row with the greatest version column wins). Spark broadcasts one copy of it if its
+size allows. Otherwise adaptive execution splits the partitions of frequent keys by their
+measured sizes (``spark.sql.adaptive.skewJoin.enabled``), and only those.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Tasks over which a shuffle join spreads the rows of one key.
-SALTS = 16
 
 
 def latest_per_key(dim: DataFrame, key: str, version: str, values: list[str]) -> DataFrame:
@@ -26,16 +23,12 @@ def latest_per_key(dim: DataFrame, key: str, version: str, values: list[str]) ->
 def lookup(df: DataFrame, dim: DataFrame, key: str, *, found: str | None = None) -> DataFrame:
     """Left lookup of a dimension that is unique on ``key``.
 
-    Each row of the dimension is repeated per salt and each row of ``df`` draws one by a hash
-    of its plain values, so a hot key is not joined in one task. ``found`` names an optional
-    boolean column that is true when the key had a row in the dimension (whatever its values).
+    ``found`` names an optional boolean column that is true when the key had a row in the
+    dimension (whatever its values).
     """
     if found:
         dim = dim.withColumn(found, F.lit(True))
-    plain = [F.col(f"`{f.name}`") for f in df.schema if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType, T.VariantType))]
-    salted = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    out = (df.withColumn("_salt", F.pmod(F.xxhash64(*plain), F.lit(SALTS)).cast("int"))
-           .join(salted, on=[key, "_salt"], how="left").drop("_salt"))
+    out = df.join(dim, on=key, how="left")
     if found:
         out = out.withColumn(found, F.coalesce(F.col(found), F.lit(False)))
     return out

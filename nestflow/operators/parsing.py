@@ -36,12 +36,14 @@ def deserialize_rule(text: str) -> Rule:
                 F.coalesce(F.col(text), F.lit("null")))
 
 
-def explode_team_documents(df: DataFrame, body: str) -> DataFrame:
+def explode_team_documents(df: DataFrame, body: str, *, keep_empty: bool = False,
+                           text: str | None = None) -> DataFrame:
     """One row per element of each document's JSON array, in array order.
 
     A document that is not exactly one JSON array yields one row with
-    ``element_pos`` null and ``malformed`` true; ``[]`` yields no rows.
-    Each element is judged as a line would be; a null one is malformed.
+    ``element_pos`` null and ``malformed`` true; ``[]`` yields no rows, or such a row with ``keep_empty``.
+    Each element is judged as a line would be; a null one is malformed. ``text`` names an optional
+    column for the element's JSON text, or the whole body of such a document.
     """
     keep = [c for c in df.columns if c != body]
     # One parse per document and one per element, each projected on its own.
@@ -49,11 +51,15 @@ def explode_team_documents(df: DataFrame, body: str) -> DataFrame:
     parsed = parsed.withColumn("_texts", J.team_array_texts(F.col("_json"), F.col(body)))
     # A malformed document becomes a single item without a position, and `[]` no item at all.
     marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("text")))
-    items = F.when(F.col("_texts").isNull(), marker).otherwise(
+    unusable = F.col("_texts").isNull() | (F.lit(keep_empty) & (F.size("_texts") == 0))
+    items = F.when(unusable, marker).otherwise(
         F.transform("_texts", lambda e, i: F.struct((i + 1).alias("pos"), e.alias("text"))))
-    exploded = parsed.select(*keep, F.explode(items).alias("_i")).select(
-        *keep, F.col("_i.pos").alias("element_pos"), F.col("_i.text").alias("_text"))
-    return parse_team_lines(exploded, "_text").drop("_text")
+    exploded = parsed.select(*keep, F.when(unusable, F.col(body)).alias("_body"), F.explode(items).alias("_i")).select(
+        *keep, F.col("_i.pos").alias("element_pos"), F.col("_i.text").alias("_text"), "_body")
+    rows = parse_team_lines(exploded, "_text")
+    if text:
+        rows = rows.withColumn(text, F.coalesce(F.translate("_text", J.STRING_MARK, ""), "_body"))
+    return rows.drop("_text", "_body")
 
 
 def single_line(body: Column) -> Column:

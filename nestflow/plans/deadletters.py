@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nestflow.functions.render import failure_log_message
 from nestflow.operators import sampling
 from nestflow.operators import teams as tm
+from nestflow.operators.asof import next_later
 from nestflow.operators.replay import parse_raw_team_text, parse_team_stats_text
 from nestflow.operators.routing import Rule, check
 from nestflow.plans.history import day_of
@@ -115,6 +116,42 @@ WHERE team IS NOT NULL GROUP BY team
 """
 
 
+def failure_recovery_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team, how many dead letters a later load followed, the longest wait, and what is still open.
+
+    A missing name (the text ``null`` or an empty one) never recovers.
+    """
+    team = failed_team_name(F.col("inputElement"))
+    failures = (_failures(spark, folder).select(team.alias("team"), F.col("dwhCreationDate").alias("time"))
+                .filter(F.col("team").isNotNull()).groupBy("team", "time").agg(F.count(F.lit(1)).alias("copies")))
+    loads = read_table(spark, folder, "stat_history").select(F.col("teamName").alias("team"), F.col("ingestionDate").alias("time"))
+    found = next_later(failures, loads.filter(~F.col("team").isin("null", "")), "team", "time")
+    recovered = F.col("next_time").isNotNull()
+    wait = F.unix_micros("next_time") - F.unix_micros("time")
+    copies = F.col("copies")
+    return found.groupBy("team").agg(
+        F.sum(copies).alias("failures"), F.sum(F.when(recovered, copies).otherwise(0)).alias("recovered"),
+        F.sum(F.when(recovered, 0).otherwise(copies)).alias("still_open"),
+        F.floor(F.max(wait) / 1_000_000).cast("bigint").alias("longest_wait_seconds"),
+        F.min(F.when(~recovered, F.col("time"))).alias("oldest_open"))
+
+
+FAILURE_RECOVERY_BY_TEAM_SQL = """
+WITH named AS (
+  SELECT dwhCreationDate AS t, substr(inputElement, strpos(inputElement, 'teamName=') + 9) AS rest
+  FROM failure_log WHERE strpos(inputElement, 'teamName=') > 0),
+failures AS (SELECT t, substr(rest, 1, strpos(rest, ', teamScore=') - 1) AS team FROM named WHERE strpos(rest, ', teamScore=') > 0),
+waits AS (
+  SELECT team, t, (SELECT min(ingestionDate) FROM stat_history h WHERE h.teamName = f.team AND h.ingestionDate > f.t
+                   AND f.team NOT IN ('null', '')) AS next
+  FROM failures f)
+SELECT team, count(*) AS failures, count(next) AS recovered, count(*) - count(next) AS still_open,
+       CAST(floor(max(epoch_us(next) - epoch_us(t)) / 1000000) AS BIGINT) AS longest_wait_seconds,
+       min(CASE WHEN next IS NULL THEN t END) AS oldest_open
+FROM waits GROUP BY team
+"""
+
+
 def dedupe_failure_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct dead-letter row once, with how often it occurs."""
     return _failures(spark, folder).groupBy(*FAILURE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -2,15 +2,14 @@
 
 ``run_batch_job`` is the whole job: it parses the lines, runs the guarded
 chain once, and fans the single tagged result out to three sinks (stats
-table, dead-letter table, error log). The tagged frame is persisted so that
-the three writes and the outcome counts share one pass over the input.
+table, dead-letter table, error log). The result is written once to the shared
+folder; the three sinks, the counts and the returned outcomes read it from there.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from nestflow.operators.routing import FAILURE, Rule, check, failed, passed, spl
 from nestflow.plans.feeds import slogan_singleton_rows
 from nestflow.schemas import (EXC_MALFORMED, MSG_MALFORMED, STEP_COMPUTE, STEP_DESERIALIZE,
                               STEP_SLOGAN, STEP_VALIDATE)
-from nestflow.session import scratch_path
+from nestflow.session import scratch_path, store
 from nestflow.sinks import logs
 from nestflow.sinks.tables import append_by_name, require_tables
 from nestflow.sources.tables import read_table
@@ -78,17 +77,13 @@ def run_batch_job(spark: SparkSession, lines: DataFrame, slogans: DataFrame | No
     require_tables(spark, stats_table, failure_table)
     lookup_map = slogan_map if slogan_map is not None else (
         tm.slogan_table(slogans) if slogans is not None else None)
-    tagged = tm.outputs_only(line_outcomes(lines, "line", lookup_map), ["line_id"]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = split(tagged)
-        append_by_name(spark, stats_table, stats_rows(result.output, labels))
-        audit = failure_rows(result.failures, labels)
-        append_by_name(spark, failure_table, audit)
-        logs.write_error_log(audit, log_dir)
-        counts = outcome_counts(tagged)
-    finally:
-        tagged.unpersist()
+    tagged = store(tm.outputs_only(line_outcomes(lines, "line", lookup_map), ["line_id"]), "outcomes")
+    result = split(tagged)
+    append_by_name(spark, stats_table, stats_rows(result.output, labels))
+    audit = failure_rows(result.failures, labels)
+    append_by_name(spark, failure_table, audit)
+    logs.write_error_log(audit, log_dir)
+    counts = outcome_counts(tagged)
     outcomes = flat_outcomes(tagged, ["line_id"]).withColumn(
         "ingestionDate", F.lit(labels.run_time).cast("timestamp"))
     return BatchRun(outcomes, counts)

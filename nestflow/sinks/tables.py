@@ -12,7 +12,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nestflow.session import store
 from nestflow.schemas import FAILURE_TABLE_DDL, STATS_TABLE_DDL
 
 
@@ -69,6 +71,57 @@ def overwrite_day(spark: SparkSession, table: str, rows: DataFrame, day: dt.date
         spark.catalog.dropTempView(view)
 
 
+def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: list[dt.date | None]) -> None:
+    """Replace the ``ingestionDay`` partitions ``days`` of ``table`` with ``rows``, in one write.
+
+    Every row must belong to one of the days (None is the partition without a day). A day without
+    rows ends up empty, and all other days keep their files. The rows are written to the shared
+    folder first, so they may come from the table itself; a run that stops halfway is repaired by
+    running it again.
+    """
+    require_tables(spark, table)
+    rows = store(rows, "days")
+    filled = {r[0] for r in rows.select("ingestionDay").distinct().collect()}
+    view, mode = _view(rows), "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    try:
+        spark.conf.set(mode, "dynamic")
+        spark.sql(f"INSERT OVERWRITE {table} BY NAME SELECT * FROM {view}")
+    finally:
+        spark.conf.set(mode, before)
+        spark.catalog.dropTempView(view)
+    stored = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in days:
+        if day not in filled and f"ingestionDay={day}" in stored:
+            overwrite_day(spark, table, rows.filter("false"), day)
+
+
+def update_days(spark: SparkSession, table: str, updated: DataFrame, changed: str) -> list[dt.date | None]:
+    """Write updated rows back to ``table``, rewriting only the days that hold a changed one.
+
+    ``updated`` has every row of the table with its new values and a boolean column ``changed``.
+    Returns the rewritten days.
+    """
+    days = [r[0] for r in updated.filter(changed).select("ingestionDay").distinct().collect()]
+    if days:
+        day = F.col("ingestionDay")
+        touched = day.isin([d for d in days if d]) | (day.isNull() if None in days else F.lit(False))
+        replace_days(spark, table, updated.filter(touched).drop(changed), days)
+    return days
+
+
+def append_missing(spark: SparkSession, table: str, rows: DataFrame, stamp: str) -> None:
+    """Append the rows that ``table`` lacks: what an earlier, interrupted append of them left out.
+
+    Rows are told from others by their time ``stamp``, which all rows of one append share and no
+    other append uses. Equal rows are counted, not merged.
+    """
+    require_tables(spark, table)
+    keys = [c for c in (stamp, "ingestionDay") if c in rows.columns]
+    present = spark.table(table).join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+    append_by_name(spark, table, store(rows.exceptAll(present.select(*rows.columns)), "missing"))
+
+
 def compact_day(spark: SparkSession, table: str, day: dt.date, files: int) -> None:
     """Rewrite one ``ingestionDay`` partition of ``table`` as ``files`` files, keeping every row.
 
@@ -76,8 +129,6 @@ def compact_day(spark: SparkSession, table: str, day: dt.date, files: int) -> No
     first: that cuts the read from the table, which Spark will not overwrite
     while reading it.
     """
-    from pyspark.sql import functions as F
-
     from nestflow.session import ensure_checkpoint_dir
     require_tables(spark, table)
     ensure_checkpoint_dir(spark)

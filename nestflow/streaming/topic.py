@@ -15,6 +15,8 @@ update mode; ``final_state`` reads their latest value per key.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from nestflow.operators import teams as tm
 from nestflow.operators.failures import RunLabels, failure_rows
 from nestflow.operators.routing import split
+from nestflow.session import path_exists
+from nestflow.sinks.tables import append_by_name, append_missing, require_tables
 
 TOPIC_SCHEMA = ("topic STRING, partition_no INT, msg_offset BIGINT, msg_key STRING, value STRING, "
                 "produced_at TIMESTAMP, appended_at TIMESTAMP")
@@ -120,10 +124,31 @@ def write_batch_outputs(tagged: DataFrame, out: str, batch_id: int, keys: list[s
         tagged.unpersist()
 
 
+def publish_batch(spark: SparkSession, out: str, batch_id: int, tables: dict[str, str | None], repeated: bool) -> None:
+    """Append a written batch to its tables.
+
+    All rows of a batch carry its own time of processing. When the batch is ``repeated``, that time
+    finds the rows that an interrupted append already left in the table, and only the rest is added.
+    """
+    for kind, stamp in (("stats", "ingestionDate"), ("failures", "dwhCreationDate")):
+        folder = _batch_dir(f"{out}/{kind}", batch_id)
+        if tables[kind] and path_exists(spark, folder):
+            rows = spark.read.parquet(folder)
+            if repeated:
+                append_missing(spark, tables[kind], rows, stamp)
+            else:
+                append_by_name(spark, tables[kind], rows)
+
+
 def run_topic_job(messages: DataFrame, slogan_map: DataFrame, out: str, checkpoint: str, *,
-                  labels: RunLabels | None = None, available_now: bool = True):
+                  labels: RunLabels | None = None, available_now: bool = True,
+                  stats_table: str | None = None, failure_table: str | None = None):
     """Stats rows and dead letters from a stream of topic messages.
 
+    ``stats_table`` and ``failure_table`` name existing tables to append them to; nothing starts
+    if one is missing. Each batch is first written to its own folders, then appended, so that a
+    batch repeated after a crash adds exactly the rows that are missing (see ``publish_batch``).
+
     With ``available_now`` the call processes everything available and returns;
     otherwise it returns the running query.
     """
@@ -132,8 +157,21 @@ def run_topic_job(messages: DataFrame, slogan_map: DataFrame, out: str, checkpoi
     extra = ["msg_key", "produced_at", "appended_at"]
     results = tm.outputs_only(line_outcomes(messages, "value", slogan_map), MESSAGE_KEYS + extra)
 
+    tables = {"stats": stats_table, "failures": failure_table}
+    require_tables(messages.sparkSession, *filter(None, tables.values()))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, labels or RunLabels())
+        if not any(tables.values()):
+            write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, labels or RunLabels())
+            return
+        repeated = path_exists(batch.sparkSession, _batch_dir(f"{out}/outcomes", batch_id))
+        # The failures are written last, so their mark shows that the whole batch is there.
+        if path_exists(batch.sparkSession, _batch_dir(f"{out}/failures", batch_id) + "/_SUCCESS"):
+            # Its rows are taken as written, but the stream's state needs the batch to run through.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, replace(labels or RunLabels(), run_time=RunLabels().run_time))
+        publish_batch(batch.sparkSession, out, batch_id, tables, repeated)
 
     return _start(drop_redeliveries(results).writeStream.foreachBatch(handle), checkpoint, available_now)
 

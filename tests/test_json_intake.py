@@ -174,3 +174,12 @@ def test_one_bad_element_leaves_the_others(spark):
     docs = spark.createDataFrame([(1, body)], "doc_id long, body string")
     got = {r.element_pos: (r.malformed, r.teamName) for r in parsing.explode_team_documents(docs, "body").collect()}
     assert got == {1: (True, None), 2: (False, "B"), 3: (True, None)}
+
+
+def test_a_string_that_holds_an_object_is_malformed_everywhere(spark):
+    team = '{"teamName": "{\\"X\\"}"}'
+    text = json.dumps(team)
+    df = spark.createDataFrame([(1, text, f"[{text}, {team}]")], "id long, line string, body string")
+    assert [r.malformed for r in parsing.parse_team_lines(df, "line").collect()] == [True]
+    got = {r.element_pos: (r.malformed, r.teamName) for r in parsing.explode_team_documents(df, "body").collect()}
+    assert got == {1: (True, None), 2: (False, '{"X"}')}

@@ -37,6 +37,7 @@ CASES = [
     (deadletters.failing_team_ranking, deadletters.FAILING_TEAM_RANKING_SQL),
     (deadletters.dedupe_failure_rows, deadletters.DEDUPE_FAILURE_ROWS_SQL),
     (deadletters.format_failure_log_text, deadletters.FORMAT_FAILURE_LOG_TEXT_SQL),
+    (deadletters.failure_recovery_by_team, deadletters.FAILURE_RECOVERY_BY_TEAM_SQL),
     (streams.topic_offset_gaps, streams.TOPIC_OFFSET_GAPS_SQL),
     (records.render_input_element, records.RENDER_INPUT_ELEMENT_SQL),
     (records.render_stats_element, records.RENDER_STATS_ELEMENT_SQL),

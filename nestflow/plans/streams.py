@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.functions.times import utc_day
-from nestflow.operators import sessions
 from nestflow.operators import teams as tm
-from nestflow.session import scratch_path
+from nestflow.session import path_exists, scratch_path
 from nestflow.sources.tables import read_table
 from nestflow.streaming import topic as st
 
@@ -30,24 +29,26 @@ TEAM_COLUMNS = [c.split()[0] for c in TEAM_COLUMNS_DDL.split(", ")]
 _TOPIC_OUTPUTS: dict[tuple[str, str], str] = {}
 
 
-def run_topic_stream(spark: SparkSession, folder: str) -> str:
+def run_topic_stream(spark: SparkSession, folder: str, state: str | None = None) -> str:
     """Bring the topic job up to date with everything available; return its output folder.
 
-    Within one Spark application the job keeps one output folder and
+    ``state`` names a shared folder that keeps the job's output and progress, also for later applications.
+
+    Without it, the job keeps within one Spark application one output folder and
     checkpoint per data folder: a later call resumes from the checkpoint and
     processes only messages it has not committed, so the reports below share
     one run of the job instead of each repeating it.
     """
     key = (spark.sparkContext.applicationId, folder)
-    out = _TOPIC_OUTPUTS.get(key)
-    if not out:
-        out = scratch_path(spark, "topic-job")
+    out = f"{state}/topic" if state else _TOPIC_OUTPUTS.get(key) or scratch_path(spark, "topic-job")
+    if not path_exists(spark, f"{out}/outcomes"):
         # An empty topic has no batch; its readers still need the folder and its columns.
         spark.createDataFrame([], TOPIC_OUTCOME_DDL).write.parquet(f"{out}/outcomes/batch_id=-1")
     messages = st.read_stored_stream(spark, folder, "topic_messages", st.TOPIC_SCHEMA)
     slogans = tm.slogan_table(read_table(spark, folder, "team_slogans"))
     st.run_topic_job(messages, slogans, out, f"{out}/_checkpoint")
-    _TOPIC_OUTPUTS[key] = out
+    if not state:
+        _TOPIC_OUTPUTS[key] = out
     return out
 
 
@@ -61,18 +62,21 @@ def team_stats_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_outcomes(spark, out).select(*st.MESSAGE_KEYS, *TEAM_COLUMNS)
 
 
-def _report(spark: SparkSession, aggregated: DataFrame, keys: list[str], schema: str) -> DataFrame:
-    out = scratch_path(spark, "stream-report")
+def _report(spark: SparkSession, aggregated: DataFrame, keys: list[str], schema: str, state: str | None = None) -> DataFrame:
+    out = f"{state}/report" if state else scratch_path(spark, "stream-report")
     st.run_update_aggregation(aggregated, f"{out}/state", f"{out}/_checkpoint")
     return st.final_state(spark, f"{out}/state", keys, schema)
 
 
-def _outcome_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return st.stream_outcomes(spark, run_topic_stream(spark, folder), TOPIC_OUTCOME_DDL)
+def _outcome_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return st.stream_outcomes(spark, run_topic_stream(spark, folder, state), TOPIC_OUTCOME_DDL)
+
 
+def stream_dedupe_redeliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Each topic offset once, with how many times it was delivered.
 
-def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic offset once, with how many times it was delivered."""
+    A later call with the same ``state`` folder goes on from where the last one stopped.
+    """
     messages = st.read_stored_stream(spark, folder, "topic_messages", st.TOPIC_SCHEMA)
     counted = (messages
                .groupBy(*st.MESSAGE_KEYS, "appended_at")
@@ -80,8 +84,8 @@ def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
                     F.max("produced_at").alias("produced_at"), F.count(F.lit(1)).alias("deliveries")))
     schema = ("topic STRING, partition_no INT, msg_offset BIGINT, appended_at TIMESTAMP, msg_key STRING, "
               "value STRING, produced_at TIMESTAMP, deliveries BIGINT")
-    state = _report(spark, counted, [*st.MESSAGE_KEYS, "appended_at"], schema)
-    return state.select(*st.MESSAGE_KEYS, "msg_key", "value", "produced_at", "appended_at", "deliveries")
+    found = _report(spark, counted, [*st.MESSAGE_KEYS, "appended_at"], schema, state)
+    return found.select(*st.MESSAGE_KEYS, "msg_key", "value", "produced_at", "appended_at", "deliveries")
 
 
 def _good(outcomes: DataFrame) -> DataFrame:
@@ -141,13 +145,16 @@ def stream_late_message_report(spark: SparkSession, folder: str) -> DataFrame:
                    "partition_no INT, day DATE, messages BIGINT, late BIGINT, max_lag_seconds BIGINT")
 
 
-def stream_running_team_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-team running totals of good reports and goals: the final state."""
-    totals = (_good(_outcome_stream(spark, folder)).groupBy("teamName")
+def stream_running_team_totals(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Per-team running totals of good reports and goals: the final state.
+
+    A later call with the same ``state`` folder goes on from where the last one stopped.
+    """
+    totals = (_good(_outcome_stream(spark, folder, state)).groupBy("teamName")
               .agg(F.count(F.lit(1)).alias("reports"), F.sum("teamTotalGoals").cast("bigint").alias("goals"),
                    F.max("produced_at").alias("last_produced")))
     return _report(spark, totals, ["teamName"],
-                   "teamName STRING, reports BIGINT, goals BIGINT, last_produced TIMESTAMP")
+                   "teamName STRING, reports BIGINT, goals BIGINT, last_produced TIMESTAMP", state)
 
 
 def stream_failure_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,14 +165,41 @@ def stream_failure_counts_by_window(spark: SparkSession, folder: str) -> DataFra
     return _report(spark, counts, ["day", "pipelineStep"], "day DATE, pipelineStep STRING, failures BIGINT")
 
 
-def stream_team_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions of each team's good reports by producer time, split at gaps over 30 minutes.
+def live_sessions(outcomes: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of each team's good reports in a stream of outcomes, split at longer gaps than ``gap``.
+
+    Spark keeps the sessions in state, not their messages, and merges two when a late message
+    joins them. Reports without a producer time cannot be placed in time and are left out.
+    """
+    # A session window ends before its gap is over, a session only after it.
+    window = F.session_window("produced_at", f"{gap} 1 microsecond")
+    return (_good(outcomes).filter(F.col("produced_at").isNotNull()).groupBy("teamName", window.alias("w"))
+            .agg(F.max("produced_at").alias("session_end"), F.count(F.lit(1)).alias("messages"),
+                 F.sum("teamTotalGoals").cast("bigint").alias("goals"))
+            .select("teamName", F.col("w.start").alias("session_start"), "session_end", "messages", "goals"))
+
+
+def run_sessions(spark: SparkSession, outcomes: DataFrame, out: str) -> DataFrame:
+    """Bring the sessions kept under ``out`` up to date with a stream of outcomes and return them all.
+
+    A merged session replaces others, so every batch writes the whole state; the last one holds.
+    """
+    st.run_update_aggregation(live_sessions(outcomes), f"{out}/state", f"{out}/_checkpoint", output_mode="complete")
+    schema = "teamName STRING, session_start TIMESTAMP, session_end TIMESTAMP, messages BIGINT, goals BIGINT, batch_id BIGINT"
+    if not path_exists(spark, f"{out}/state"):
+        return spark.createDataFrame([], schema).drop("batch_id")
+    batches = spark.read.schema(schema).parquet(f"{out}/state")
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return batches.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def stream_team_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Live sessions of each team's good reports by producer time, split at gaps over 30 minutes.
 
-    Reports without a producer time cannot be placed in time and are left out.
+    A later call with the same ``state`` folder goes on from where the last one stopped.
     """
-    good = _good(read_outcomes(spark, run_topic_stream(spark, folder))).filter(F.col("produced_at").isNotNull())
-    return sessions.sessionize(good.withColumnRenamed("teamTotalGoals", "goals"), "teamName",
-                               "produced_at", 30 * 60, ["goals"])
+    out = f"{state}/sessions" if state else scratch_path(spark, "sessions")
+    return run_sessions(spark, _outcome_stream(spark, folder, state), out)
 
 
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:

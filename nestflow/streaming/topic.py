@@ -58,7 +58,8 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     Needs the Spark Kafka connector on the classpath. Kafka's partition,
     offset, key and value become ``partition_no``, ``msg_offset``, ``msg_key``
     and ``value``; its record timestamp is the broker time ``appended_at``.
-    Producers that send their own clock put it in a ``produced_at`` header.
+    Producers that send their own clock put it in a ``produced_at`` header; without a readable one
+    the producer time is null.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets)
@@ -72,8 +73,7 @@ def kafka_records_as_messages(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("topic"), F.col("partition").alias("partition_no"), F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"),
-        F.coalesce(F.get(produced, 0)["value"].cast("string").cast("timestamp"),
-                   F.col("timestamp")).alias("produced_at"),
+        F.get(produced, 0)["value"].cast("string").try_cast("timestamp").alias("produced_at"),
         F.col("timestamp").alias("appended_at"))
 
 

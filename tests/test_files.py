@@ -51,6 +51,23 @@ def test_numbered_lines_and_documents(spark):
     assert docs["two.json"] == "x\ny"
 
 
+def test_one_file_is_numbered_by_several_tasks(spark):
+    folder = scratch_path(spark, "long")
+    texts = {name: ["é" * (k * 7 % 23) + str(k) for k in range(count)] for name, count in (("a.txt", 300), ("b.txt", 1), ("c.txt", 90))}
+    for name, lines in texts.items():
+        write(folder, name, ("\r\n" if name == "c.txt" else "\n").join(lines) + "\n" * (name != "b.txt"))
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "700b")
+        assert spark.read.text(f"{folder}/a.txt").rdd.getNumPartitions() > 3
+        rows = files.read_numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in rows) == [
+        (name, k + 1, line) for name, lines in texts.items() for k, line in enumerate(lines)]
+
+
 def test_executor_logging_gathers_nothing(spark, sf0001):
     audit = jobs.format_failure_rows(spark, sf0001)
     logs.log_on_executors(audit)

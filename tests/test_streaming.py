@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 
 from pyspark.sql import functions as F
 
 from nestflow.operators import teams as tm
+from nestflow.operators.sessions import sessionize
 from nestflow.plans import jobs, streams
 from nestflow.session import scratch_path
 from nestflow.sources.tables import read_table
@@ -127,7 +130,7 @@ def test_kafka_rows_map_to_topic_messages(spark):
             (None, b"null", "teams", 3, 42, t, 0, [])]
     got = st.kafka_records_as_messages(spark.createDataFrame(rows, schema)).orderBy("msg_offset").collect()
     assert got[0].msg_key == "A" and got[0].value == '{"teamName": "A"}' and got[0].partition_no == 3
-    assert got[0].produced_at.hour == 11 and got[1].produced_at == got[1].appended_at
+    assert got[0].produced_at.hour == 11 and got[1].produced_at is None
     assert [f.name for f in st.kafka_records_as_messages(spark.createDataFrame(rows, schema)).schema] == [
         c.split()[0] for c in st.TOPIC_SCHEMA.split(", ")]
 
@@ -163,3 +166,33 @@ def test_partitions_that_arrive_late_lose_no_message(spark, tmp_path):
     land(1, 50)
     keys = [(r.partition_no, r.msg_offset) for r in spark.read.parquet(f"{out}/outcomes").collect()]
     assert sorted(keys) == [(p, k) for p in range(3) for k in range(5)]
+
+
+def test_live_sessions_equal_batch_in_any_order_and_across_restarts(spark, tmp_path):
+    """Made-up messages land out of order over several runs; some join two sessions that were apart."""
+    rng = random.Random(4)
+    start = dt.datetime(2026, 8, 1)
+    minutes = [0, 30, 61, 90, 200, 231, 232, 215] + [rng.randrange(0, 4000) for _ in range(60)]
+    events = [(rng.choice(["A", "A", "B"]), None, k, start + dt.timedelta(minutes=m)) for k, m in enumerate(minutes)]
+    events += [("A", "Validate fields", 5, start), ("A", None, 7, None)]
+    rng.shuffle(events)
+    schema = "teamName string, pipelineStep string, teamTotalGoals bigint, produced_at timestamp"
+    landing, out = str(tmp_path / "outcomes"), str(tmp_path / "sessions")
+    for k in range(0, len(events), 24):
+        spark.createDataFrame(events[k:k + 24], schema).coalesce(2).write.mode("append").parquet(landing)
+        got = streams.run_sessions(spark, spark.readStream.schema(schema).parquet(landing), out)
+    good = spark.createDataFrame(events, schema).filter("pipelineStep is null and produced_at is not null")
+    want = sessionize(good.withColumnRenamed("teamTotalGoals", "goals"), "teamName", "produced_at", 30 * 60, ["goals"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_reports_go_on_from_their_state(spark, sf0001, tmp_path):
+    folder, state = str(tmp_path), str(tmp_path / "kept")
+    messages = read_table(spark, sf0001, "topic_messages", spread=False)
+    read_table(spark, sf0001, "team_slogans").write.parquet(f"{folder}/team_slogans.parquet")
+    for part in (0, 1):
+        messages.filter(F.col("msg_offset") % 2 == part).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+        got = streams.stream_running_team_totals(spark, folder, state)
+    assert sorted(os.listdir(f"{state}/report/_checkpoint/commits"))[-1] != "0"
+    want = streams.stream_running_team_totals(spark, sf0001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -1,9 +1,9 @@
 """Structured Streaming jobs over raw team messages and arriving feed files.
 
 The topic job parses and transforms each message as it streams in (the
-slogan lookup is a broadcast stream-static join) and then drops redeliveries:
-``dropDuplicates`` on (topic, partition, offset) shuffles the slim
-result row, not the message text. Each micro-batch is written in
+slogan lookup is a broadcast stream-static join) and then drops redeliveries
+by (topic, partition, offset), shuffling slim result rows instead of message
+texts; processed offsets are kept as intervals. Each micro-batch is written in
 ``foreachBatch`` to folders named after the batch id, overwritten if the
 batch is replayed after a failure, so a restart neither loses nor repeats a
 message.
@@ -26,6 +26,7 @@ from nestflow.operators.failures import RunLabels, failure_rows
 from nestflow.operators.routing import split
 from nestflow.session import path_exists
 from nestflow.sinks.tables import append_by_name, append_missing, require_tables
+from nestflow.streaming import delivered
 
 TOPIC_SCHEMA = ("topic STRING, partition_no INT, msg_offset BIGINT, msg_key STRING, value STRING, "
                 "produced_at TIMESTAMP, appended_at TIMESTAMP")
@@ -84,15 +85,6 @@ def read_landing_stream(spark: SparkSession, landing: str, schema: str,
             .option("latestFirst", "false").parquet(landing))
 
 
-def drop_redeliveries(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once, however late it or its copy arrives.
-
-    The state keeps every message key. A time bound would also drop messages that were never
-    seen, when one partition is read ahead of another.
-    """
-    return messages.dropDuplicates(MESSAGE_KEYS)
-
-
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -161,19 +153,20 @@ def run_topic_job(messages: DataFrame, slogan_map: DataFrame, out: str, checkpoi
     require_tables(messages.sparkSession, *filter(None, tables.values()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not any(tables.values()):
-            write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, labels or RunLabels())
-            return
-        repeated = path_exists(batch.sparkSession, _batch_dir(f"{out}/outcomes", batch_id))
+        session = batch.sparkSession
+        outcomes = _batch_dir(f"{out}/outcomes", batch_id)
+        repeated = path_exists(session, outcomes)
+        seen = delivered.read_seen(session, f"{out}/_delivered", batch_id)
         # The failures are written last, so their mark shows that the whole batch is there.
-        if path_exists(batch.sparkSession, _batch_dir(f"{out}/failures", batch_id) + "/_SUCCESS"):
-            # Its rows are taken as written, but the stream's state needs the batch to run through.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            write_batch_outputs(batch, out, batch_id, MESSAGE_KEYS, extra, replace(labels or RunLabels(), run_time=RunLabels().run_time))
-        publish_batch(batch.sparkSession, out, batch_id, tables, repeated)
-
-    return _start(drop_redeliveries(results).writeStream.foreachBatch(handle), checkpoint, available_now)
+        if not path_exists(session, _batch_dir(f"{out}/failures", batch_id) + "/_SUCCESS"):
+            stamped = replace(labels, run_time=RunLabels().run_time) if labels and any(tables.values()) else labels or RunLabels()
+            write_batch_outputs(delivered.unseen(batch, seen), out, batch_id, MESSAGE_KEYS, extra, stamped)
+        if path_exists(session, outcomes):
+            seen = delivered.with_offsets(seen, session.read.parquet(outcomes))
+        delivered.write_seen(seen, f"{out}/_delivered", batch_id)
+        publish_batch(session, out, batch_id, tables, repeated)
+
+    return _start(results.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def run_feed_file_stream(lines: DataFrame, slogan_map: DataFrame, out: str, checkpoint: str, *,

@@ -18,10 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of a few rows, so that a task holds few texts as Python objects at a time."""
+    """The batches in parts of a few rows, so that a task holds few texts as Python objects at a time.
+
+    Memory of finished batches goes back to the system, as Spark keeps its Python workers for later tasks.
+    """
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def filter_words(keys: int) -> int:

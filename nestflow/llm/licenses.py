@@ -1,18 +1,19 @@
-"""License notices in texts, found by their wording.
-
-The words of a text that speaks of rights are compared with each known wording: short notices,
-the usual file headers and whole license texts. A notice is confirmed if the text has most of its
-words in the same order. SPDX tags name their licenses themselves. Where nothing is confirmed, conditional
-compression names the most similar notice: each notice serves as a raw dictionary, and the one
-that makes the passage smallest is the guess.
+"""License notices in texts, found by conditional compression.
+
+Candidate blocks are the stretches of a text around words that speak of rights. Each known wording
+(short notices, the usual file headers and whole license texts) serves as a raw dictionary, and the
+wordings are ranked by how much smaller they make a block. In that order their words are compared
+with those of the block: a notice is confirmed if the block has most of its words in the same
+order. Between wordings that save about as much, the fewest differences decide. SPDX tags name
+their licenses themselves. Where nothing is confirmed, the notice that saves most is the guess.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from importlib.resources import files
@@ -41,7 +42,7 @@ NOTICES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
     "All-Rights-Reserved": "All rights reserved.",
 }
-CUE = re.compile(r"licen[cs]|copyright|public domain|all rights reserved", re.IGNORECASE)
+CUE = re.compile(r"licen[cs]|copyright|public domain|all rights reserved|\bcc[ -]by\b", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 # A tag with its expression, such as "(MIT OR GPL-2.0-only WITH Classpath-exception-2.0)".
 SPDX_ID = r"\w(?:[\w.-]*\w)?\+?"
@@ -53,6 +54,8 @@ AROUND_CHARS = 400
 WORDS_PER_MISSING = 5
 # Shorter wordings are looked for from each word that may begin them.
 SHORT_WORDS = 20
+# Wordings that save at least this part of what the best one saves are told apart by their differences.
+NEAR_BEST = 0.9
 LEVEL = 12
 
 
@@ -141,22 +144,23 @@ class Wording:
         self.names = _names(text if len(self.words) < SHORT_WORDS else notice) & self.distinct
         self.forward, self.backward = _places(self.words), _places(self.words[::-1])
 
-    def search(self, words: list[str], present: set[str]) -> Iterator[Match]:
-        """Every place that has the wording, some of them more than once.
+    def search(self, words: list[str], start: int, end: int) -> Iterator[Match]:
+        """Every place from ``start`` to ``end`` that has the wording, some of them more than once.
 
         Between its words there may be as many others.
         """
-        if not self.names <= present or len(self.distinct - present) > self.spare:
+        present = self.distinct.intersection(words[start:end])
+        if not self.names <= present or len(self.distinct) - len(present) > self.spare:
             return
         size = len(self.words)
         if size < SHORT_WORDS:
             # No more words than may be missing come before the first that is there.
             first = set(self.words[:self.spare + 1])
-            windows = [(k, k + 2 * size) for k, w in enumerate(words) if w in first]
+            windows = [(k, k + 2 * size) for k in range(start, end) if words[k] in first]
         else:
-            windows = [(k, k + 2 * size + size // 2) for k in range(0, len(words), size // 2)]
-        for start, end in windows:
-            yield from self.within(words, start, min(end, len(words)))
+            windows = [(k, k + 2 * size + size // 2) for k in range(start, end, size // 2)]
+        for left, right in windows:
+            yield from self.within(words, left, min(right, end))
 
     def within(self, words: list[str], start: int, end: int) -> Iterator[Match]:
         """The best match between two places, then those before and after it."""
@@ -184,26 +188,42 @@ class Wording:
         yield from self.within(words, last, end)
 
 
-def notices_in(wordings: list[Wording], words: list[str]) -> list[Match]:
-    """The notices among the words of a text, in their order.
+class Notices:
+    """The notices confirmed in a text, each part of it explained once."""
 
-    Similar wordings match the same words; the one that explains them best is kept. A notice
-    that names its license with words of its own is kept beside others.
-    """
-    present = set(words)
-    found = {(m.wording.license, m.wording.text, m.start, m.end): m for w in wordings for m in w.search(words, present)}
-    kept: list[Match] = []
-    taken: set[int] = set()
-    covered: dict[str, set[int]] = defaultdict(set)
-    for _, m in sorted(found.items(), key=lambda f: (len(f[1].wording.words) - 2 * len(f[1].places), f[1].end - f[1].start, f[0])):
-        telling = m.telling()
-        free = len(telling) - len(taken.intersection(telling))
-        own = free > 0 if m.wording.names else 2 * free > len(telling)
-        if own and covered[m.wording.license].isdisjoint(range(m.start, m.end)):
-            kept.append(m)
-            taken.update(m.places.values())
-            covered[m.wording.license].update(range(m.start, m.end))
-    return sorted(kept, key=lambda m: (m.start, m.end))
+    def __init__(self) -> None:
+        self.kept: list[Match] = []
+        self.taken: set[int] = set()
+        self.covered: dict[str, set[int]] = defaultdict(set)
+
+    def add(self, matches: Iterable[Match]) -> None:
+        """Keeps those of the matches that explain words which no notice explains yet.
+
+        Similar wordings match the same words; the one with the fewest differences is kept. A
+        notice that names its license with words of its own is kept beside others.
+        """
+        found = {(m.wording.license, m.wording.text, m.start, m.end): m for m in matches}
+        for _, m in sorted(found.items(), key=lambda f: (len(f[1].wording.words) - 2 * len(f[1].places), f[1].end - f[1].start, f[0])):
+            telling = m.telling()
+            free = len(telling) - len(self.taken.intersection(telling))
+            own = free > 0 if m.wording.names else 2 * free > len(telling)
+            if own and self.covered[m.wording.license].isdisjoint(range(m.start, m.end)):
+                self.kept.append(m)
+                self.taken.update(m.places.values())
+                self.covered[m.wording.license].update(range(m.start, m.end))
+
+
+def around(cues: list[int], reach: int, size: int) -> Iterator[tuple[int, int]]:
+    """The stretches of ``size`` words that lie within ``reach`` words of a cue."""
+    start = end = 0
+    for cue in cues:
+        if cue - reach > end:
+            if end:
+                yield start, end
+            start = cue - reach
+        end = min(size, cue + reach + 1)
+    if end:
+        yield start, end
 
 
 def _places(words: list[str]) -> dict[str, int]:
@@ -252,12 +272,46 @@ class Scanner:
         data = passage.encode("utf-8", "surrogatepass")
         return 1 - len(self.encoders[text].compress(data)) / len(self.plain.compress(data))
 
+    def ranked(self, text: str, spans: list[tuple[int, int]]) -> list[tuple[int, Wording, int, int]]:
+        """The bytes that each wording saves in each candidate block, most first.
+
+        A block reaches as far around its cues as a match of the wording can.
+        """
+        starts = [start for start, _ in spans]
+        cues = sorted({bisect_right(starts, cue.start()) - 1 for cue in CUE.finditer(text)})
+        plain: dict[tuple[int, int], tuple[bytes, int]] = {}
+        found = []
+        for wording in self.wordings:
+            for block in around(cues, 5 * len(wording.words) // 2, len(spans)):
+                if block not in plain:
+                    data = text[spans[block[0]][0]:spans[block[1] - 1][1]].encode("utf-8", "surrogatepass")
+                    plain[block] = data, len(self.plain.compress(data))
+                data, size = plain[block]
+                found.append((size - len(self.encoders[wording.text].compress(data)), wording, *block))
+        return sorted(found, key=lambda f: -f[0])
+
+    def confirmed(self, text: str, spans: list[tuple[int, int]]) -> list[Match]:
+        """The confirmed notices in their order.
+
+        Every ranked wording gets its turn, so a low rank costs a notice only words that a better one explains.
+        """
+        words = [text[a:b].lower() for a, b in spans]
+        notices = Notices()
+        ranked = self.ranked(text, spans)
+        first = 0
+        while first < len(ranked):
+            near = NEAR_BEST * ranked[first][0]
+            last = next((k for k in range(first + 1, len(ranked)) if 0 < near > ranked[k][0]), len(ranked))
+            notices.add(m for _, wording, start, end in ranked[first:last] for m in wording.search(words, start, end))
+            first = last
+        return sorted(notices.kept, key=lambda m: (m.start, m.end))
+
     def rows(self, text: str) -> Iterator[tuple[int, str | None, float | None, list[str], bool]]:
         if not CUE.search(text):
             return
         spans = [w.span() for w in WORD.finditer(text)]
         known = bytearray(len(text))
-        for m in notices_in(self.wordings, [text[a:b].lower() for a, b in spans]):
+        for m in self.confirmed(text, spans):
             start, end = spans[m.start][0], spans[m.end - 1][1]
             known[start:end] = b"\1" * (end - start)
             yield start, m.wording.license, self.saving(m.wording.text, text[start:end]), m.missing(), True

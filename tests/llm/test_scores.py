@@ -100,3 +100,20 @@ def test_license_texts_headers_and_tags(spark):
     for r in licenses.find_licenses(docs).filter("confirmed").collect():
         got[r.doc_id].add(r.license)
     assert list(got.values()) == [{name} for name, _ in known] * 2 + list(tags.values())
+
+
+def test_compression_ranks_the_wording_of_a_block_first():
+    known = licenses.known_texts()
+    scanner = licenses.Scanner(licenses.NOTICES, known)
+    rng = random.Random(5)
+    for name, text in known:
+        passage = f"{sentences(rng, 'xa', 30)} {text} {sentences(rng, 'xb', 30)}"
+        best, *others = scanner.ranked(passage, [w.span() for w in licenses.WORD.finditer(passage)])
+        near = [best, *(o for o in others if o[0] >= licenses.NEAR_BEST * best[0])]
+        assert best[0] > 0 and name in {wording.license for _, wording, _, _ in near}
+
+
+def test_licenses_of_an_empty_table_and_of_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License.", "x", "y")] * 2, "doc_id long, text string, license string, id string")
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
+    assert [(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT")] * 2

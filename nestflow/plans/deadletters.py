@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.functions.render import failure_log_message
+from nestflow.functions.render import failure_log_message, render_team_stats
 from nestflow.operators import sampling
 from nestflow.operators import teams as tm
 from nestflow.operators.asof import next_later
+from nestflow.operators.lookup import lookup
+from nestflow.operators.parsing import deserialize_rule, parse_team_lines
 from nestflow.operators.replay import parse_raw_team_text, parse_team_stats_text
-from nestflow.operators.routing import Rule, check
+from nestflow.operators.routing import FAILURE, Rule, check, failed
 from nestflow.plans.history import day_of
 from nestflow.schemas import FAILURE_COLUMNS
 from nestflow.sources.tables import read_table
@@ -152,6 +154,35 @@ FROM waits GROUP BY team
 """
 
 
+def trace_letters(letters: DataFrame, lines: DataFrame, slogans: DataFrame) -> DataFrame:
+    """Each distinct ``inputElement`` of the dead letters, with the feed line that it came from.
+
+    ``letters`` are stored dead letters; those of a run over ``lines`` are added to them. A line is
+    known by the text that its dead letter has or would have. Of several equal lines the earliest
+    received one counts as the source. Texts are matched by their SHA-256, so that the texts of good
+    lines are not shuffled.
+    """
+    parsed = check(parse_team_lines(lines, "line"), [deserialize_rule("line")])
+    current = tm.slogan_table(slogans).filter(F.col(tm.SLOGAN).isNotNull()).select("teamName")
+    tried = lookup(tm.compute_team_stats(parsed), current, "teamName", found="_has_slogan")
+    rendered = tried.select("line_id", "file_path", "line_no", "received_at", (failed() | ~F.col("_has_slogan")).alias("_letter"),
+                            F.coalesce(F.col(f"{FAILURE}.inputElement"), render_team_stats(F.col(tm.STATS))).alias("_text"))
+    source = F.struct("received_at", "line_id", "file_path", "line_no")
+    texts = rendered.select(F.sha2("_text", 256).alias("_digest"), F.when(F.col("_letter"), F.col("_text")).alias("inputElement"),
+                            F.col("_letter").cast("int").alias("_letters"), source.alias("_source"))
+    stored = letters.select(F.sha2("inputElement", 256).alias("_digest"), "inputElement", F.lit(1).alias("_letters"))
+    return (texts.unionByName(stored, allowMissingColumns=True).groupBy("_digest")
+            .agg(F.max("inputElement").alias("inputElement"), F.sum("_letters").alias("dead_letters"),
+                 F.count("_source").alias("source_lines"), F.min("_source").alias("_first"))
+            .filter(F.col("dead_letters") > 0)
+            .select("inputElement", "dead_letters", "source_lines", "_first.line_id", "_first.file_path", "_first.line_no"))
+
+
+def trace_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters of the failure table and of the feed, traced back to the feed's files and lines."""
+    return trace_letters(_failures(spark, folder), read_table(spark, folder, "team_feed"), read_table(spark, folder, "team_slogans"))
+
+
 def dedupe_failure_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct dead-letter row once, with how often it occurs."""
     return _failures(spark, folder).groupBy(*FAILURE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

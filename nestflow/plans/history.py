@@ -213,6 +213,55 @@ ORDER BY teamTotalGoals DESC, teamName LIMIT 20
 """
 
 
+def league_table(history: DataFrame) -> DataFrame:
+    """Each load day's table: every team known by then, ranked by the goals of its latest row.
+
+    Ranks come from counts per goal total, so no task orders all teams of a day. Rows without a name
+    or load time are left out.
+    """
+    loads = (history.filter(F.col("teamName").isNotNull() & F.col("ingestionDate").isNotNull())
+             .groupBy("teamName", day_of(F.col("ingestionDate")).alias("last_loaded"))
+             .agg(F.max(F.struct("ingestionDate", "teamTotalGoals")).alias("_last"))
+             .select("teamName", "last_loaded", F.col("_last.teamTotalGoals").alias("teamTotalGoals")))
+    # One row per calendar day with a load, numbered in order.
+    every = Window.orderBy("day")
+    days = (loads.select(F.col("last_loaded").alias("day")).distinct()
+            .select("day", F.row_number().over(every).alias("n"),
+                    F.count("day").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_days")))
+
+    # A load holds from its day until the day before the team's next one.
+    team = Window.partitionBy("teamName").orderBy("n")
+    until = F.coalesce(F.lead("n").over(team) - 1, F.col("_days")).cast("int")
+    standing = (loads.join(F.broadcast(days.withColumnRenamed("day", "last_loaded")), "last_loaded")
+                .withColumn("_until", until)
+                .select("teamName", "teamTotalGoals", "last_loaded", F.explode(F.sequence("n", "_until")).alias("n")))
+
+    ahead = Window.partitionBy("n").orderBy(F.col("_goals").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (standing.groupBy("n", F.col("teamTotalGoals").alias("_goals")).agg(F.count(F.lit(1)).alias("_teams"))
+              .select(F.col("n").alias("_n"), "_goals", (F.coalesce(F.sum("_teams").over(ahead), F.lit(0)) + 1).alias("rank")))
+    ranked = standing.join(totals, (F.col("n") == F.col("_n")) & F.col("teamTotalGoals").eqNullSafe(F.col("_goals")))
+    return (ranked.withColumn("rank_change", F.lag("rank").over(team) - F.col("rank"))
+            .join(F.broadcast(days.select("n", "day")), "n")
+            .select("day", "teamName", "teamTotalGoals", "last_loaded", "rank", "rank_change"))
+
+
+def league_table_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The league table as it stood after every load day, with how far each team climbed since the last."""
+    return league_table(_history(spark, folder))
+
+
+LEAGUE_TABLE_BY_DAY_SQL = """
+WITH h AS (SELECT teamName, teamTotalGoals, ingestionDate, CAST(timezone('UTC', ingestionDate) AS DATE) AS loaded
+           FROM stat_history WHERE teamName IS NOT NULL AND ingestionDate IS NOT NULL),
+days AS (SELECT DISTINCT loaded AS day FROM h),
+latest AS (SELECT day, teamName, teamTotalGoals, loaded AS last_loaded FROM days JOIN h ON h.loaded <= days.day
+           QUALIFY row_number() OVER (PARTITION BY day, teamName
+                                      ORDER BY ingestionDate DESC, teamTotalGoals DESC NULLS LAST) = 1),
+ranked AS (SELECT *, rank() OVER (PARTITION BY day ORDER BY teamTotalGoals DESC NULLS LAST) AS rank FROM latest)
+SELECT *, lag(rank) OVER (PARTITION BY teamName ORDER BY day) - rank AS rank_change FROM ranked
+"""
+
+
 def export_stats_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """Every stats row as compact JSON, nulls written, ISO-8601 UTC timestamps."""
     row = F.struct(*[F.col(c) for c in STATS_COLUMNS])

@@ -14,6 +14,7 @@ from nestflow.functions.times import utc_day
 from nestflow.operators import teams as tm
 from nestflow.session import path_exists, scratch_path
 from nestflow.sources.tables import read_table
+from nestflow.streaming import serving
 from nestflow.streaming import topic as st
 
 TEAM_COLUMNS_DDL = (
@@ -202,6 +203,22 @@ def stream_team_sessions(spark: SparkSession, folder: str, state: str | None = N
     return run_sessions(spark, _outcome_stream(spark, folder, state), out)
 
 
+SERVING_DDL = ("teamName STRING, teamScore INT, teamTotalGoals BIGINT, teamSlogan STRING, top_first_name STRING, "
+               "top_last_name STRING, top_goals INT, top_games INT, best_first_name STRING, best_last_name STRING, "
+               "best_assists INT, best_games INT, produced_at TIMESTAMP, topic STRING, partition_no INT, msg_offset BIGINT")
+
+
+def stream_current_team_stats(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The newest good report of every team, kept up to date from the topic.
+
+    A later call with the same ``state`` folder goes on from the table stored there.
+    """
+    out = f"{state}/current" if state else scratch_path(spark, "current")
+    serving.run_latest_per_key(_good(_outcome_stream(spark, folder, state)), ["teamName"],
+                               ["produced_at", "appended_at", "partition_no", "msg_offset", "topic"], out)
+    return serving.read_current(spark, out, SERVING_DDL)
+
+
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offset range, distinct offsets, missing offsets and redeliveries."""
     return (read_table(spark, folder, "topic_messages").groupBy("topic", "partition_no")

@@ -47,6 +47,7 @@ CASES = [
     (history.latest_team_stats, history.LATEST_TEAM_STATS_SQL),
     (history.league_goal_leaderboard, history.LEAGUE_GOAL_LEADERBOARD_SQL),
     (records.slogan_history, records.SLOGAN_HISTORY_SQL),
+    (history.league_table_by_day, history.LEAGUE_TABLE_BY_DAY_SQL),
 ]
 
 

@@ -69,6 +69,46 @@ def test_clauses_end_in_the_state_of_their_meaning():
         "aimed insult", "insult", "negated insult", "reported insult", "start", "aimed threat"]
 
 
+def test_denied_reported_and_harmless_clauses():
+    read = toxicity.Clauses(["blorg"], ["shoot"]).read
+    want = {"not only stupid but a blorg": "insult", "they destroy old houses": "start", "you kill it with that solo": "start",
+            "i'll shoot you": "aimed threat", "ich werde dich töten": "aimed threat", "i would never hurt you": "negated threat",
+            "she said he would kill you": "reported threat", "you are not a blorg but a blorg": "aimed insult", "we shoot a film": "start"}
+    assert {clause: read(clause) for clause in want} == want
+
+
+def test_composed_transducers_do_what_they_do_in_turn():
+    rng = random.Random(6)
+    parts = [toxicity.DENIALS, toxicity.REPORTS, toxicity.AIMS]
+    for _ in range(500):
+        states, state = [t.start for t in parts], toxicity.CLAUSE.start
+        for symbol in rng.choices(toxicity.SYMBOLS, k=8):
+            state, output = toxicity.CLAUSE.step(state, symbol)
+            for i, part in enumerate(parts):
+                states[i], symbol = part.step(states[i], symbol)
+            assert output == symbol
+
+
+def test_threats_and_short_insults_are_learned_from_labels(spark):
+    """Made up: "zorching" someone is a threat, zorching a garden is not, and "gix" is an insult."""
+    rng = random.Random(7)
+    kinds = [("I'll zorch you", 1), ("we zorch the garden", 0), ("I'll meet you", 0), ("a gix", 1), ("gixon", 0)]
+    rows = [(i, f"{sentences(rng, 'xb', 20)} {kinds[i % 5][0]}. {sentences(rng, 'xb', 20)}", kinds[i % 5][1]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    grammar = toxicity.learn(docs.select("doc_id", "text"), docs.filter("doc_id < 200").select("doc_id", "toxic"))
+    assert "zorc" in grammar.threats and "gix" in grammar.stems and "zorc" not in grammar.stems
+    got = {r.doc_id: r.score for r in toxicity.score(docs, grammar).collect()}
+    assert all((got[i] >= 0.3) == bool(toxic) for i, _, toxic in rows[200:])
+
+
+def test_toxicity_of_empty_tables_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "you blorg", "x", 2), (1, "you blorg", "x", 2), (2, None, None, None)], "doc_id long, text string, id string, score long")
+    labels = spark.createDataFrame([], "doc_id long, toxic long")
+    grammar = toxicity.learn(docs, labels)
+    assert toxicity.score(docs, grammar).count() == 3 and toxicity.score(docs.limit(0), grammar).count() == 0
+    assert toxicity.learn(docs.limit(0), labels).stems == []
+
+
 def test_license_notices(spark):
     texts = ["Intro.\nLicensed under the Apache License, Version 2.0.", "Licensed under CC BY-NC 4.0.", "My driving license is lost.",
              None, "", "This work is licensed under the GNU General Public License, version 2 - and more"]

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from nestflow.session import store
 from nestflow.schemas import FAILURE_TABLE_DDL, STATS_TABLE_DDL
 
+# Size of the files that a compacted day is written in: what Spark reads as one split.
+FILE_BYTES = 128 << 20
+
 
 class MissingTableError(RuntimeError):
     """A target table of an append does not exist."""
@@ -122,15 +125,20 @@ def append_missing(spark: SparkSession, table: str, rows: DataFrame, stamp: str)
     append_by_name(spark, table, store(rows.exceptAll(present.select(*rows.columns)), "missing"))
 
 
-def compact_day(spark: SparkSession, table: str, day: dt.date, files: int) -> None:
-    """Rewrite one ``ingestionDay`` partition of ``table`` as ``files`` files, keeping every row.
+def compact_day(spark: SparkSession, table: str, day: dt.date, files: int | None = None, *,
+                file_bytes: int = FILE_BYTES) -> None:
+    """Rewrite one ``ingestionDay`` partition of ``table`` into fewer files, keeping every row.
 
-    The partition's rows are checkpointed to the shared checkpoint folder
-    first: that cuts the read from the table, which Spark will not overwrite
-    while reading it.
+    The size of the partition sets their number, one for each ``file_bytes``, so that a task's share
+    stays the same however large the day is; ``files`` asks for a fixed number instead. The rows are
+    written to the shared folder first, as Spark will not overwrite a table while reading it.
     """
-    from nestflow.session import ensure_checkpoint_dir
     require_tables(spark, table)
-    ensure_checkpoint_dir(spark)
-    rows = spark.table(table).filter(F.col("ingestionDay") == F.lit(day)).checkpoint()
-    overwrite_day(spark, table, rows.repartition(files), day)
+    rows = store(spark.table(table).filter(F.col("ingestionDay") == F.lit(day)), "compaction")
+    if files is None:
+        stored = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+        size = stored.agg(F.sum("file_size")).first()[0] or 0
+        rows = rows.coalesce(max(1, -(-size // file_bytes)))
+    else:
+        rows = rows.repartition(files)
+    overwrite_day(spark, table, rows, day)

@@ -228,3 +228,25 @@ def test_compacting_a_day_keeps_every_row_in_fewer_files(spark, sf0001):
     assert sorted(map(str, before)) == sorted(map(str, after))
     day_files = glob.glob(f"{location.replace('file:', '')}/ingestionDay={day.isoformat()}/*.parquet")
     assert len(day_files) == 1
+
+
+def test_a_large_day_is_compacted_into_files_of_bounded_size(spark, sf0001):
+    import glob
+    import os
+
+    name = fresh_stats_table(spark)
+    day = dt.date(2027, 3, 1)
+    rows = read_table(spark, sf0001, "stat_history").withColumn("ingestionDay", F.lit(day))
+    tables.append_by_name(spark, name, rows.repartition(12))
+    before = sorted(map(str, spark.table(name).collect()))
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first().data_type
+
+    def sizes():
+        return [os.path.getsize(f) for f in glob.glob(f"{location.replace('file:', '')}/ingestionDay={day}/*.parquet")]
+
+    total = sum(sizes())
+    tables.compact_day(spark, name, day, file_bytes=total // 6)
+    assert 3 <= len(sizes()) <= 6 and max(sizes()) < total / 2
+    tables.compact_day(spark, name, day)
+    assert len(sizes()) == 1
+    assert sorted(map(str, spark.table(name).collect())) == before

@@ -33,8 +33,7 @@ def first_max_position(arr: Column | str, field: str) -> Column:
     stream ``max`` over the list returns. Null for a null or empty array.
     """
     values = F.transform(_col(arr), lambda x: int_or_zero(x[field]))
-    pos = F.array_position(values, F.array_max(values)).cast("int")
-    return F.when(pos > 0, pos)
+    return F.array_position(values, F.array_max(values)).cast("int")
 
 
 def first_max_by(arr: Column | str, field: str) -> Column:

@@ -15,6 +15,8 @@ update mode; ``final_state`` reads their latest value per key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -169,6 +171,21 @@ def run_topic_job(messages: DataFrame, slogan_map: DataFrame, out: str, checkpoi
     return _start(results.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let a few tasks list many files each, where Spark would start a task for every file.
+
+    A file stream looks up the files of every batch one by one, which takes far less time than a task.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_feed_file_stream(lines: DataFrame, slogan_map: DataFrame, out: str, checkpoint: str, *,
                          labels: RunLabels | None = None, available_now: bool = True):
     """Stats rows and dead letters from feed files as they arrive, one file batch at a time.
@@ -178,12 +195,12 @@ def run_feed_file_stream(lines: DataFrame, slogan_map: DataFrame, out: str, chec
     """
     from nestflow.plans.jobs import line_outcomes
 
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = line_outcomes(batch, "line", slogan_map)
         write_batch_outputs(tagged, out, batch_id, ["line_id", "file_path"], ["received_at"], labels or RunLabels())
 
-    return _start(lines.writeStream.foreachBatch(handle), checkpoint, available_now)
+    with few_listing_tasks(lines.sparkSession):
+        return _start(lines.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def _start(writer, checkpoint: str, available_now: bool):

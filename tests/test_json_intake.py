@@ -169,6 +169,16 @@ def test_forms_that_only_a_cast_reads_are_malformed(spark):
     assert got == [(True, None)] * 4 + [(False, 5), (False, 12), (False, 10)]
 
 
+def test_plain_ints_and_other_numbers_mix_in_a_line(spark):
+    texts = ['{"teamName": "A", "teamScore": 5, "scorers": [{"goals": 2}, null]}', '{"teamScore": 5.9}',
+             '{"teamScore": "x", "teamScore": 7}', '{"scorers": [{"goals": 1}, {"goals": "3"}]}',
+             '{"teamScore": 3000000000}', '{"teamName": "A"']
+    lines = spark.createDataFrame(list(enumerate(texts)), "id int, line string")
+    got = [(r.malformed, r.teamScore, r.scorers and [x and x.goals for x in r.scorers])
+           for r in parsing.parse_team_lines(lines, "line").orderBy("id").collect()]
+    assert got == [(False, 5, [2, None]), (False, 5, None), (False, 7, None), (False, 0, [1, 3]), (True, None, None), (True, None, None)]
+
+
 def test_one_bad_element_leaves_the_others(spark):
     body = '[1, {"teamName": "B", "scorers": []}, {"teamName": "C", "scorers": "x"}]'
     docs = spark.createDataFrame([(1, body)], "doc_id long, body string")

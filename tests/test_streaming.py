@@ -78,6 +78,24 @@ def test_file_stream_resumes_with_only_new_files(spark, sf0001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_batch_of_many_files_is_listed_by_few_tasks(spark):
+    landing, out = scratch_path(spark, "landing"), scratch_path(spark, "feed-stream")
+    # Made-up reports, one in each of 60 files.
+    feed = spark.range(60).select(
+        F.col("id").alias("line_id"), F.lit("feed/a.ndjson").alias("file_path"), F.lit(1).alias("line_no"),
+        F.lit('{"teamName": "A", "teamScore": 1, "scorers": []}').alias("line"), F.timestamp_seconds(F.lit(0)).alias("received_at"))
+    feed.repartitionByRange(60, "line_id").write.option("maxRecordsPerFile", 1).parquet(landing)
+    slogans = spark.createDataFrame([("A", "Go")], "teamName string, teamSlogan string")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    query = st.run_feed_file_stream(spark.readStream.schema(st.FEED_SCHEMA).parquet(landing), slogans, out, f"{out}/_ck")
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(i) for job in status.getJobIdsForGroup(str(query.runId)) for i in status.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting) == before
+    assert spark.read.parquet(f"{out}/outcomes").count() == 60
+
+
 def test_watermark_drops_late_messages_and_emits_closed_windows(spark):
     import datetime as dt
     import glob
